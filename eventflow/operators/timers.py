@@ -66,9 +66,11 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
                     out_k.append(key)
                     out_t.append(deadline)
                     deadline = t + timeout
-            yield pd.DataFrame({"k": out_k, "alert": pd.array(out_t, dtype="Int64")})
+            if out_k:
+                yield pd.DataFrame({"k": pd.Series(out_k, dtype="object"),
+                                    "alert": pd.Series(out_t, dtype="int64")})
         if deadline is not None and (close is None or deadline <= close):
-            yield pd.DataFrame({"k": [key], "alert": pd.array([deadline], dtype="Int64")})
+            yield pd.DataFrame({"k": pd.Series([key], dtype="object"), "alert": pd.Series([deadline], dtype="int64")})
 
     folded = (runs.repartition("k", "run")
                   .sortWithinPartitions("k", "run", "o")
