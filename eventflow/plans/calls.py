@@ -23,25 +23,25 @@ TIME_BLOCK_MS = 3_600_000    # scan block over epoch-ms event times: one hour
 CALL_COLUMNS = ["seq", *CALL_FIELDS]
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return call_deliveries(spark, data_dir)
+def _calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return call_deliveries(spark, data_dir, *columns)
 
 
 # ---------------------------------------------------------------- projections, filters, routing
 
 def station_filter(spark: SparkSession, data_dir: str, station: str = "BS-00017") -> DataFrame:
     """Calls of one base station (exact match on ``sid``)."""
-    return _calls(spark, data_dir).where(F.col("sid") == F.lit(station)).select(*CALL_COLUMNS)
+    return _calls(spark, data_dir, *CALL_COLUMNS).where(F.col("sid") == F.lit(station)).select(*CALL_COLUMNS)
 
 
 def station_call_time_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call mapped to its station and call time."""
-    return _calls(spark, data_dir).select("seq", "sid", "call_time")
+    return _calls(spark, data_dir, "sid", "call_time").select("seq", "sid", "call_time")
 
 
 def call_fields_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six text rows per call, positions 0-5: sid, call_in, call_out, call_time, call_type, duration."""
-    return transforms.flatten_fields(_calls(spark, data_dir), "seq",
+    return transforms.flatten_fields(_calls(spark, data_dir, *CALL_COLUMNS), "seq",
                                      ["sid", "call_in", "call_out", "call_time", "call_type", "duration"])
 
 
@@ -50,20 +50,20 @@ def call_side_output_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result is the union of the routes; ``transforms.split_routes`` gives each route as its own output.
     """
-    routed = transforms.route(_calls(spark, data_dir), F.col("call_type"), {"success": "success", "fail": "fail"})
+    routed = transforms.route(_calls(spark, data_dir, *CALL_COLUMNS), F.col("call_type"), {"success": "success", "fail": "fail"})
     return routed.where(F.col("route").isNotNull()).select("route", *CALL_COLUMNS)
 
 
 def fail_calls_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls with the first five fields renamed by position and ``duration`` dropped."""
     renamed = transforms.rename_by_position(
-        _calls(spark, data_dir).select(*CALL_FIELDS), ["id", "call_out", "call_in", "call_type", "call_time"])
+        _calls(spark, data_dir, *CALL_COLUMNS).select(*CALL_FIELDS), ["id", "call_out", "call_in", "call_type", "call_time"])
     return renamed.where(F.col("call_type") == "fail")
 
 
 def call_time_localize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timestamp of each call and its display texts in UTC and UTC+8."""
-    calls = _calls(spark, data_dir).withColumn("event_ts", millis_to_ts(F.col("call_time")))
+    calls = _calls(spark, data_dir, "call_time").withColumn("event_ts", millis_to_ts(F.col("call_time")))
     return calls.select("seq", "event_ts",
                         format_at_offset(F.col("event_ts"), "+00:00").alias("utc_text"),
                         format_at_offset(F.col("event_ts"), "+08:00").alias("utc8_text"))
@@ -75,7 +75,7 @@ def ingest_freshness_check(spark: SparkSession, data_dir: str, lag_ms: int = 500
     ``lag_ms`` is processing time (ms) minus call time; stale when above the lag. ``transforms.split_routes``
     delivers the stale rows as their own output.
     """
-    calls = _calls(spark, data_dir).withColumn(
+    calls = _calls(spark, data_dir, "sid", "call_time", "ingest_ts").withColumn(
         "lag_ms", F.unix_millis(F.col("ingest_ts")) - F.col("call_time"))
     return calls.select("seq", "sid", "lag_ms",
                         F.when(F.col("lag_ms") > lag_ms, "stale").otherwise("fresh").alias("route"))
@@ -85,14 +85,14 @@ def ingest_freshness_check(spark: SparkSession, data_dir: str, lag_ms: int = 500
 
 def running_duration_sum(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
     """Per station, the running sum of duration up to each call in arrival order."""
-    out = running_aggregates(_calls(spark, data_dir).select("seq", "sid", "duration"), ["sid"], ["seq"],
+    out = running_aggregates(_calls(spark, data_dir, "sid", "duration").select("seq", "sid", "duration"), ["sid"], ["seq"],
                              block_of("seq", block_width), [Running("running_duration", "sum", "duration")])
     return out.select("seq", "sid", "running_duration")
 
 
 def station_running_time_reduce(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
     """Per station, the running sum of call times as decimal(38,0), which cannot overflow."""
-    calls = _calls(spark, data_dir).select("seq", "sid", F.col("call_time").cast("decimal(38,0)").alias("t"))
+    calls = _calls(spark, data_dir, "sid", "call_time").select("seq", "sid", F.col("call_time").cast("decimal(38,0)").alias("t"))
     out = running_aggregates(calls, ["sid"], ["seq"], block_of("seq", block_width),
                              [Running("call_time_sum", "sum", "t")])
     return out.select("seq", "sid", F.col("call_time_sum").cast("decimal(38,0)").alias("call_time_sum"))
@@ -102,7 +102,7 @@ def count_window_average(spark: SparkSession, data_dir: str, size: int = 2,
                          block_width: int = SEQ_BLOCK) -> DataFrame:
     """Per station, the mean duration of each two consecutive calls; a leftover call emits nothing."""
     from eventflow.operators.windows import count_windows
-    calls = _calls(spark, data_dir).select("seq", "sid", "duration")
+    calls = _calls(spark, data_dir, "sid", "duration").select("seq", "sid", "duration")
     grouped = count_windows(calls, ["sid"], ["seq"], size, block_of("seq", block_width))
     out = (grouped.groupBy("sid", "window_no")
                   .agg(F.count("*").alias("n"), F.avg("duration").alias("avg_duration"))
@@ -112,14 +112,14 @@ def count_window_average(spark: SparkSession, data_dir: str, size: int = 2,
 
 def station_call_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls of every type per station (the final state of the continuously updated count)."""
-    return (_calls(spark, data_dir).groupBy(F.col("sid").alias("id"))
+    return (_calls(spark, data_dir, "sid").groupBy(F.col("sid").alias("id"))
             .agg(F.count(F.col("sid")).alias("log_count")))
 
 
 def station_count_retract_changelog(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
     """The per-station call count as a retract changelog: each later call retracts the old count, then
     inserts the new one."""
-    calls = _calls(spark, data_dir).select("seq", F.col("sid").alias("id"))
+    calls = _calls(spark, data_dir, "sid").select("seq", F.col("sid").alias("id"))
     counted = running_aggregates(calls, ["id"], ["seq"], block_of("seq", block_width),
                                  [Running("log_count", "count", F.lit(1))])
     return changelog.retract_rows(counted, "log_count").select("seq", "id", "is_insert", "log_count")
@@ -127,7 +127,7 @@ def station_count_retract_changelog(spark: SparkSession, data_dir: str, block_wi
 
 def station_max_upsert_changelog(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
     """Inserts of the per-station longest successful call: a row whenever the maximum rises."""
-    calls = _calls(spark, data_dir).where(F.col("call_type") == "success").select("seq", "sid", "duration")
+    calls = _calls(spark, data_dir, "sid", "call_type", "duration").where(F.col("call_type") == "success").select("seq", "sid", "duration")
     scanned = running_aggregates(calls, ["sid"], ["seq"], block_of("seq", block_width),
                                  [Running("_prior_max", "max", "duration", inclusive=False)])
     return changelog.new_maximum_rows(scanned, "duration", "_prior_max").select(
@@ -150,7 +150,7 @@ def batch_sql_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_sql_max_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest successful call per station by SQL over a view (the final state of the updating query;
     ``eventflow.streaming.calls.max_duration_stream`` runs it on a stream)."""
-    _calls(spark, data_dir).createOrReplaceTempView("station_calls")
+    _calls(spark, data_dir, "sid", "call_type", "duration").createOrReplaceTempView("station_calls")
     return spark.sql(MAX_DURATION_SQL)
 
 
@@ -160,7 +160,7 @@ MAX_DURATION_SQL = ("SELECT sid, max(duration) AS max_duration FROM station_call
 
 def station_hourly_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC hour of call time: counts by type and talk time of successful calls."""
-    calls = _calls(spark, data_dir).withColumn("ts", millis_to_ts(F.col("call_time")))
+    calls = _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").withColumn("ts", millis_to_ts(F.col("call_time")))
     t = F.col("call_type")
     known = t.isin("success", "busy", "fail", "barring")
     success_duration = F.when(t == "success", F.col("duration"))
@@ -177,7 +177,7 @@ def station_hourly_call_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def station_disorder_profile(spark: SparkSession, data_dir: str, late_ms: int = 10000) -> DataFrame:
     """Per station and UTC hour of call time: calls, late arrivals, clock-ahead calls and the worst delay."""
-    calls = (_calls(spark, data_dir)
+    calls = (_calls(spark, data_dir, "sid", "call_time", "ingest_ts")
              .withColumn("delay_ms", F.unix_millis(F.col("ingest_ts")) - F.col("call_time"))
              .withColumn("ts", millis_to_ts(F.col("call_time"))))
     return (calls.groupBy("sid", F.window("ts", "1 hour").start.alias("hour_start"))
@@ -193,7 +193,7 @@ def approx_distinct_callers_per_station(spark: SparkSession, data_dir: str, rsd:
     The sketch keeps memory per group fixed however large a station gets; ``rsd`` is its relative standard
     deviation.
     """
-    calls = _calls(spark, data_dir).withColumn("ts", millis_to_ts(F.col("call_time")))
+    calls = _calls(spark, data_dir, "sid", "call_out", "call_time").withColumn("ts", millis_to_ts(F.col("call_time")))
     return (calls.groupBy("sid", F.window("ts", "1 day").start.alias("day"))
                  .agg(F.count("*").alias("calls"),
                       F.approx_count_distinct("call_out", rsd).cast("double").alias("distinct_callers_est")))
@@ -204,7 +204,7 @@ def call_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group of copies aggregates map-side first, so even a very large group sends one partial row per task.
     """
-    return (_calls(spark, data_dir).groupBy(*CALL_FIELDS)
+    return (_calls(spark, data_dir, *CALL_COLUMNS, "ingest_ts").groupBy(*CALL_FIELDS)
             .agg(F.min("seq").alias("first_seq"),
                  F.min_by("ingest_ts", "seq").alias("first_ingest_ts"),
                  F.count("*").alias("copies"))
@@ -213,7 +213,7 @@ def call_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_tumble_call_count(spark: SparkSession, data_dir: str, size_s: int = 5) -> DataFrame:
     """Calls of every type per station per event-time window."""
-    calls = _calls(spark, data_dir).withColumn("ts", millis_to_ts(F.col("call_time")))
+    calls = _calls(spark, data_dir, "sid", "call_time").withColumn("ts", millis_to_ts(F.col("call_time")))
     return (calls.groupBy(time_window(F.col("ts"), size_s).alias("w"), "sid")
                  .agg(F.count("sid").alias("count"))
                  .select("sid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"))
@@ -221,13 +221,13 @@ def table_tumble_call_count(spark: SparkSession, data_dir: str, size_s: int = 5)
 
 def sql_tumble_success_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL sum of successful durations per station per 5 s event-time window, with bounds."""
-    _calls(spark, data_dir).createOrReplaceTempView("station_calls")
+    _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").createOrReplaceTempView("station_calls")
     return spark.sql(TUMBLE_SUM_SQL)
 
 
 def sql_hop_success_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL sum of successful durations per station over 10 s event-time windows every 5 s."""
-    _calls(spark, data_dir).createOrReplaceTempView("station_calls")
+    _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").createOrReplaceTempView("station_calls")
     return spark.sql(HOP_SUM_SQL)
 
 
@@ -242,7 +242,7 @@ HOP_SUM_SQL = _WINDOW_SUM_SQL.format(
 
 def station_window_duration_sum(spark: SparkSession, data_dir: str, size_s: int = 5) -> DataFrame:
     """Per station, the sum of durations in each processing-time window (by ``ingest_ts``)."""
-    return (_calls(spark, data_dir).groupBy("sid", time_window(F.col("ingest_ts"), size_s).alias("w"))
+    return (_calls(spark, data_dir, "sid", "duration", "ingest_ts").groupBy("sid", time_window(F.col("ingest_ts"), size_s).alias("w"))
             .agg(F.sum("duration").alias("duration_sum"))
             .select("sid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "duration_sum"))
@@ -250,14 +250,14 @@ def station_window_duration_sum(spark: SparkSession, data_dir: str, size_s: int
 
 def all_stations_longest_call_tumbling(spark: SparkSession, data_dir: str, size_s: int = 5) -> DataFrame:
     """The longest call over all stations per processing-time window, as a whole row (ties: later seq)."""
-    return windowed_top(_calls(spark, data_dir), [], "ingest_ts", size_s, None, CALL_COLUMNS,
+    return windowed_top(_calls(spark, data_dir, *CALL_COLUMNS, "ingest_ts"), [], "ingest_ts", size_s, None, CALL_COLUMNS,
                         ["duration", "seq"])
 
 
 def all_stations_sliding_duration_sum(spark: SparkSession, data_dir: str, size_s: int = 5,
                                       slide_s: int = 3) -> DataFrame:
     """Total call duration over all stations in sliding processing-time windows."""
-    return (_calls(spark, data_dir).groupBy(time_window(F.col("ingest_ts"), size_s, slide_s).alias("w"))
+    return (_calls(spark, data_dir, "duration", "ingest_ts").groupBy(time_window(F.col("ingest_ts"), size_s, slide_s).alias("w"))
             .agg(F.sum("duration").alias("duration_sum"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "duration_sum"))
 
@@ -267,7 +267,7 @@ def all_stations_sliding_duration_sum(spark: SparkSession, data_dir: str, size_s
 def call_disorder_audit(spark: SparkSession, data_dir: str, delay_ms: int = 10000,
                         block_width: int = SEQ_BLOCK) -> DataFrame:
     """Per call, the bounded-disorder watermark before it and how far behind that watermark it arrived."""
-    calls = _calls(spark, data_dir).select("seq", "sid", "call_time")
+    calls = _calls(spark, data_dir, "sid", "call_time").select("seq", "sid", "call_time")
     wm = with_watermark_before(calls, "call_time", delay_ms, block_width=block_width)
     behind = F.col("wm_before") - F.col("call_time")
     return wm.select("seq", "sid", "call_time", "wm_before",
@@ -297,19 +297,19 @@ def longest_success_call(calls: DataFrame, delay_ms: int, size_s: int, slide_s:
 def longest_success_call_tumbling(spark: SparkSession, data_dir: str, delay_ms: int = 10000,
                                   size_s: int = 20) -> DataFrame:
     """Longest successful call per station per 20 s event-time window, with 10 s of tolerated disorder."""
-    return longest_success_call(_calls(spark, data_dir), delay_ms, size_s, None)
+    return longest_success_call(_calls(spark, data_dir, *CALL_COLUMNS), delay_ms, size_s, None)
 
 
 def longest_success_call_sliding(spark: SparkSession, data_dir: str, delay_ms: int = 10000,
                                  size_s: int = 20, slide_s: int = 10) -> DataFrame:
     """As the tumbling job, over 20 s windows every 10 s."""
-    return longest_success_call(_calls(spark, data_dir), delay_ms, size_s, slide_s)
+    return longest_success_call(_calls(spark, data_dir, *CALL_COLUMNS), delay_ms, size_s, slide_s)
 
 
 def longest_success_call_sliding_ordered(spark: SparkSession, data_dir: str, size_s: int = 20,
                                          slide_s: int = 10) -> DataFrame:
     """The sliding job under the ascending-time watermark (largest time so far minus 1 ms)."""
-    return longest_success_call(_calls(spark, data_dir), 1, size_s, slide_s)
+    return longest_success_call(_calls(spark, data_dir, *CALL_COLUMNS), 1, size_s, slide_s)
 
 
 def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,20 +342,20 @@ def success_lateness(calls: DataFrame, delay_ms: int = 10000, lateness_ms: int =
 
 def success_call_lateness_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful call classified on time, late or dropped for its 20 s window."""
-    return success_lateness(_calls(spark, data_dir)).select("seq", "sid", "window_start", "route")
+    return success_lateness(_calls(spark, data_dir, *CALL_COLUMNS)).select("seq", "sid", "window_start", "route")
 
 
 def allowed_lateness_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls per station per 20 s window, counting on-time and late rows (the last count the
     window emits); dropped rows go to ``late_call_side_output``."""
-    routed = success_lateness(_calls(spark, data_dir))
+    routed = success_lateness(_calls(spark, data_dir, *CALL_COLUMNS))
     return (routed.where(F.col("route") != "dropped")
                   .groupBy("sid", "window_start", "window_end").agg(F.count("*").alias("call_count")))
 
 
 def late_call_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls too late even for the allowed lateness, unchanged."""
-    routed = success_lateness(_calls(spark, data_dir))
+    routed = success_lateness(_calls(spark, data_dir, *CALL_COLUMNS))
     return routed.where(F.col("route") == "dropped").select(*CALL_COLUMNS)
 
 
@@ -365,7 +365,7 @@ def callee_failure_timer_alert(spark: SparkSession, data_dir: str, timeout_ms: i
                                block_width: int = SEQ_BLOCK) -> DataFrame:
     """Per callee, alerts when a failed call is not followed by another call type within the timeout of
     processing time (``ingest_ts``)."""
-    calls = _calls(spark, data_dir)
+    calls = _calls(spark, data_dir, "call_in", "call_type", "ingest_ts")
     alerts = failure_timer_alerts(calls, "call_in", F.unix_micros(F.col("ingest_ts")), "seq",
                                   F.col("call_type") == "fail", timeout_ms * 1000, block_of("seq", block_width))
     return alerts.select("call_in", F.timestamp_micros(F.col("alert_us")).alias("alert_time"))
@@ -374,7 +374,7 @@ def callee_failure_timer_alert(spark: SparkSession, data_dir: str, timeout_ms: i
 def callee_triple_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 60000,
                                 block_ms: int = TIME_BLOCK_MS) -> DataFrame:
     """Per callee, three failed calls within 60 s of event time, other calls allowed in between."""
-    calls = _calls(spark, data_dir).select("seq", "call_in", "call_type", "call_time")
+    calls = _calls(spark, data_dir, "call_in", "call_type", "call_time").select("seq", "call_in", "call_type", "call_time")
     m = sequence_matches(calls, "call_in", "call_time", "seq", F.col("call_type") == "fail", 3, within_ms,
                          block_of("call_time", block_ms), ["seq", "call_time"])
     return m.select("call_in", "seq1", "seq2", "seq3", F.col("call_time1").alias("time1"),

@@ -45,14 +45,15 @@ def stream_view_positive_duration(spark: SparkSession, data_dir: str, view: str
 def union_call_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed call deliveries and parsed ok CSV lines merged into one feed, duplicates kept."""
     lines = parsed_lines(spark, data_dir).where(F.col("status") == "ok")
-    return transforms.union_feeds({"call_logs": call_deliveries(spark, data_dir), "call_log_lines": lines},
+    return transforms.union_feeds({"call_logs": call_deliveries(spark, data_dir, "seq", *CALL_FIELDS),
+                                   "call_log_lines": lines},
                                   CALL_FIELDS)
 
 
 def co_map_calls_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and requests mapped to one (source, seq, key, value) type and merged."""
     return transforms.co_map(
-        call_deliveries(spark, data_dir), request_deliveries(spark, data_dir),
+        call_deliveries(spark, data_dir, "sid", "duration"), request_deliveries(spark, data_dir, "api", "cost_time"),
         [F.lit("call").alias("source"), "seq", F.col("sid").alias("key"), F.col("duration").alias("value")],
         [F.lit("request").alias("source"), "seq", F.col("api").alias("key"),
          F.col("cost_time").cast("long").alias("value")])

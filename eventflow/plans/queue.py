@@ -20,13 +20,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_value_source(spark: SparkSession, data_dir: str, topic: str = "text-lines") -> DataFrame:
     """One topic's record values as UTF-8 text, one row per record (from the earliest offset)."""
-    recs = topic_records(_records(spark, data_dir), topic)
+    recs = topic_records(_records(spark, data_dir).select("topic", "partition", "offset", "value"), topic)
     return recs.select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
 def queue_kv_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's key and value as UTF-8 text; a missing side becomes the text 'null'."""
-    recs = _records(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
+    recs = _records(spark, data_dir).select("topic", "partition", "offset", "key", "value").distinct()
     return decode_key_value(recs).select("topic", "partition", "offset", "key", "value")
 
 
@@ -49,7 +49,7 @@ def queue_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_call_ingest(spark: SparkSession, data_dir: str, topic: str = "station-calls") -> DataFrame:
     """Call-log lines of the calls topic parsed into typed calls with a status; redeliveries dropped."""
-    recs = topic_records(_records(spark, data_dir), topic)
+    recs = topic_records(_records(spark, data_dir).select("topic", "partition", "offset", "value"), topic)
     lines = recs.select("partition", "offset", F.col("value").cast("string").alias("value"))
     return parse_call_lines(lines, keep=["partition", "offset"])
 
@@ -57,7 +57,8 @@ def queue_call_ingest(spark: SparkSession, data_dir: str, topic: str = "station-
 def queue_word_count_publish(spark: SparkSession, data_dir: str, topic: str = "text-lines") -> DataFrame:
     """Running lower-cased word counts of the text topic, as the compacted topic of updates: key = word,
     value = its final count as text."""
-    recs = topic_records(_records(spark, data_dir), topic).where(F.col("value").isNotNull())
+    recs = topic_records(_records(spark, data_dir).select("topic", "partition", "offset", "value"), topic)
+    recs = recs.where(F.col("value").isNotNull())
     words = recs.select(F.explode(lower_token_array(F.col("value").cast("string"))).alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     return counts.select(F.col("word").alias("key"), F.col("n").cast("string").alias("value"))

@@ -22,8 +22,9 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str, strea
 
 
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
-    """One row per record of ``topic``: redeliveries (same partition and offset) are collapsed."""
-    return records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"])
+    """One row per record of ``topic``: redeliveries (same partition and offset) are whole-row copies and
+    are collapsed by a hash aggregate."""
+    return records.where(F.col("topic") == F.lit(topic)).distinct()
 
 
 def decode_key_value(records: DataFrame) -> DataFrame:

@@ -40,22 +40,30 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def deliveries(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per delivery: rows repeating the delivery key (default ``seq``) are replays of one record.
+def deliveries(df: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+    """One row per delivery, keeping ``columns`` (default all): rows repeating the delivery ``keys`` are
+    replays of one record.
 
-    Replays are whole-row copies, so keeping any one of them is exact. This is a shuffle on the key,
-    which spreads evenly as delivery keys are unique per record.
+    Replays are whole-row copies, so the distinct rows of any projection that includes the keys are exactly
+    the deliveries. ``distinct`` plans as a hash aggregate with map-side combine (replays collapse before the
+    shuffle), and the projection is pushed into the scan, so only the needed columns are read and shuffled.
     """
-    return df.dropDuplicates(list(keys) or ["seq"])
+    cols = list(columns) if columns else list(df.columns)
+    cols = [k for k in keys if k not in cols] + cols
+    return df.select(*cols).distinct()
 
 
-def call_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries(read_table(spark, data_dir, "call_logs"))
+def call_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Call-log deliveries (one row per ``seq``) with the given columns (default all)."""
+    return deliveries(read_table(spark, data_dir, "call_logs"), ["seq"], list(columns) or None)
 
 
-def request_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries(read_table(spark, data_dir, "request_logs"))
+def request_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Request-log deliveries (one row per ``seq``) with the given columns (default all)."""
+    return deliveries(read_table(spark, data_dir, "request_logs"), ["seq"], list(columns) or None)
 
 
-def queue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries(read_table(spark, data_dir, "queue_records"), "topic", "partition", "offset")
+def queue_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Queue records (one row per topic, partition and offset) with the given columns (default all)."""
+    return deliveries(read_table(spark, data_dir, "queue_records"), ["topic", "partition", "offset"],
+                      list(columns) or None)

@@ -60,3 +60,14 @@ def assert_same(df, con, sql: str) -> None:
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
         assert a == b, (a, b)
+
+
+def same_multiset(a, b) -> bool:
+    """True when two DataFrames hold the same rows with the same multiplicities (nulls compare equal).
+
+    Computed by Spark: +1 for rows of ``a``, -1 for rows of ``b``, summed per distinct row.
+    """
+    from pyspark.sql import functions as F
+    cols = a.columns
+    signed = a.select(*cols, F.lit(1).alias("_w")).unionByName(b.select(*cols, F.lit(-1).alias("_w")))
+    return signed.groupBy(*cols).agg(F.sum("_w").alias("_d")).where("_d <> 0").limit(1).count() == 0
