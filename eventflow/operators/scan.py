@@ -8,9 +8,15 @@ the input then serialises the whole job. Here the order column is cut into block
 2. prefix-aggregate the blocks of each key over that small table (at most one row per block per key);
 3. join the block prefixes back on (key, block) and finish with a window partitioned by (key, block).
 
-The join and the final window share one hash partitioning on (key, block), so the large input is shuffled
-once, and no task holds more than one block of one key. The aggregate must be associative: sum, count, max
-and min are offered. The block expression must not decrease along the order.
+The input is hash-partitioned on (key, block) once; the block totals, the join and the final window all
+reuse that partitioning, so the large input is shuffled once and no task holds more than one block of one
+key. With ``distinct_rows`` the replayed copies of a delivery are collapsed inside that same partitioning
+(copies share their order value, hence their block), saving a separate shuffle. The aggregate must be
+associative: sum, count, max and min are offered. The block expression must not decrease along the order.
+
+``balanced_blocks`` sizes the blocks from the data: at least a few blocks per core, and a bounded number of
+order values per block, so the block table stays small (it is at most one row per block per key) while no
+block outgrows a task.
 """
 
 from __future__ import annotations
@@ -58,20 +64,51 @@ def block_of(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
-def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column,
-                       specs: list[Running]) -> DataFrame:
+def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = None,
+                    max_rows_per_block: int = 1 << 22) -> Column:
+    """Block expression over an integer order column, sized from the data with one small aggregate.
+
+    The order range is cut into ``max(target_blocks, rows / max_rows_per_block)`` equal ranges;
+    ``target_blocks`` defaults to four per core of the cluster.
+    """
+    if target_blocks is None:
+        target_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    r = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if r["n"] == 0 or r["lo"] is None:
+        return F.lit(0).cast("long")
+    blocks = max(1, target_blocks, -(-r["n"] // max_rows_per_block))
+    width = max(1, -(-(r["hi"] - r["lo"] + 1) // blocks))
+    return F.floor((F.col(order_col) - F.lit(r["lo"])) / F.lit(width)).cast("long")
+
+
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str,
+                       specs: list[Running], distinct_rows: bool = False, repartition: bool = True) -> DataFrame:
     """Add one column per spec holding its running aggregate per ``keys`` along ``order``.
 
     ``keys`` may be empty for a scan over the whole input (for example a global watermark); the prefix step
     then runs over the block table alone, whose size is bounded by the number of blocks. Key values must not
     be null (filter them first); ``order`` must be unique within a key for a deterministic result.
+
+    ``block`` is a block expression or the name of an existing block column (kept in the output).
+    ``distinct_rows`` first collapses identical rows (replayed deliveries). ``repartition=False`` skips the
+    hash partitioning when the input is already partitioned on (keys, block column), as after another scan
+    with the same keys and block column.
     """
     inputs = {f"_ef_x{i}": s.column() for i, s in enumerate(specs)}
-    d = df.withColumn(_BLK, block).withColumns(inputs)
-    group = [*keys, _BLK]
-    partial = d.groupBy(*group).agg(*[
+    blk = block if isinstance(block, str) else _BLK
+    base = df if isinstance(block, str) else df.withColumn(_BLK, block)
+    group = [*keys, blk]
+    # block totals straight from the scan, aggregated map-side; sums and counts see each delivery once
+    src = base.withColumns(inputs)
+    if distinct_rows and any(s.kind in ("sum", "count") for s in specs):
+        src = src.select(*group, *order, *inputs).distinct()
+    partial = src.groupBy(*group).agg(*[
         _PARTIAL[s.kind](F.col(f"_ef_x{i}")).alias(f"_ef_p{i}") for i, s in enumerate(specs)])
-    prior_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLK).rowsBetween(
+    d = base.repartition(*keys, blk) if repartition else base
+    if distinct_rows:
+        d = d.distinct()
+    d = d.withColumns(inputs)
+    prior_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(blk).rowsBetween(
         Window.unboundedPreceding, -1)
     prior = partial.select(*group, *[
         _PRIOR[s.kind](F.col(f"_ef_p{i}")).over(prior_w).alias(f"_ef_q{i}") for i, s in enumerate(specs)])
@@ -84,10 +121,11 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
             s.kind, F.col(f"_ef_q{i}"),
             _PARTIAL[s.kind](F.col(f"_ef_x{i}")).over(inclusive_w if s.inclusive else exclusive_w))
         for i, s in enumerate(specs)})
-    drop = [_BLK, *inputs, *[f"_ef_q{i}" for i in range(len(specs))]]
+    drop = [*inputs, *[f"_ef_q{i}" for i in range(len(specs))]] + ([] if isinstance(block, str) else [_BLK])
     return out.drop(*drop)
 
 
-def row_numbers(df: DataFrame, keys: list[str], order: list[str], block: Column, name: str = "rn") -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[str], order: list[str], block: Column | str, name: str = "rn",
+                distinct_rows: bool = False) -> DataFrame:
     """1-based position of each row within its key along ``order``: a blocked running count."""
-    return running_aggregates(df, keys, order, block, [Running(name, "count", F.lit(1))])
+    return running_aggregates(df, keys, order, block, [Running(name, "count", F.lit(1))], distinct_rows)

@@ -23,7 +23,7 @@ from eventflow.operators.scan import Running, running_aggregates
 
 
 def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str, is_fail: Column,
-                         timeout_us: int, block: Column) -> DataFrame:
+                         timeout_us: int, block: Column, distinct_rows: bool = False) -> DataFrame:
     """Firings of the failure timer: columns ``key`` and ``alert_us`` (deadline in epoch microseconds).
 
     ``clock_us`` is the processing-time clock of each event in epoch microseconds; ``order`` the event order
@@ -33,8 +33,8 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
                 .select(F.col(key).alias("k"), F.col(order).alias("o"), clock_us.alias("t"),
                         is_fail.alias("is_fail"), block.alias("_blk_src")))
     numbered = running_aggregates(
-        events, ["k"], ["o"], F.col("_blk_src"),
-        [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False)]
+        events, ["k"], ["o"], "_blk_src",
+        [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False)], distinct_rows
     ).withColumn("run", F.coalesce(F.col("run"), F.lit(0)))
     closes = numbered.where(~F.col("is_fail")).select("k", "run", F.col("t").alias("close"))
     fails = numbered.where(F.col("is_fail")).select("k", "run", "o", "t")

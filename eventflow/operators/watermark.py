@@ -15,16 +15,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventflow.operators.scan import Running, block_of, running_aggregates
-
-DEFAULT_ORDER_BLOCK = 1 << 24
+from eventflow.operators.scan import Running, balanced_blocks, block_of, running_aggregates
 
 
 def with_watermark_before(df: DataFrame, time_col: str, delay_ms: int, order_col: str = "seq",
-                          out: str = "wm_before", block_width: int = DEFAULT_ORDER_BLOCK) -> DataFrame:
-    """Add ``out``: the largest ``time_col`` among rows earlier in ``order_col``, minus ``delay_ms``."""
-    scanned = running_aggregates(df, [], [order_col], block_of(order_col, block_width),
-                                 [Running("_ef_prev_max", "max", time_col, inclusive=False)])
+                          out: str = "wm_before", block_width: int | None = None,
+                          distinct_rows: bool = False) -> DataFrame:
+    """Add ``out``: the largest ``time_col`` among rows earlier in ``order_col``, minus ``delay_ms``.
+
+    Blocks are sized from the data unless ``block_width`` is given; ``distinct_rows`` collapses replayed
+    copies inside the scan's partitioning.
+    """
+    block = block_of(order_col, block_width) if block_width else balanced_blocks(df, order_col)
+    scanned = running_aggregates(df, [], [order_col], block,
+                                 [Running("_ef_prev_max", "max", time_col, inclusive=False)], distinct_rows)
     return scanned.withColumn(out, F.col("_ef_prev_max") - F.lit(delay_ms)).drop("_ef_prev_max")
 
 

@@ -57,13 +57,14 @@ def windowed_top(df: DataFrame, keys: list[str], ts_col: str, size_s: float, sli
                       *[F.col(f"_ef_top.{f}").alias(f) for f in fields]))
 
 
-def count_windows(df: DataFrame, keys: list[str], order: list[str], size: int, block: Column) -> DataFrame:
+def count_windows(df: DataFrame, keys: list[str], order: list[str], size: int, block: Column,
+                  distinct_rows: bool = False) -> DataFrame:
     """Cut each key's rows, in ``order``, into consecutive groups of ``size`` rows.
 
     Adds ``window_no`` (1-based group number). Uses the blocked row numbering, so a hot key is split across
     tasks. Callers aggregate per (keys, window_no) and keep complete groups.
     """
-    numbered = row_numbers(df, keys, order, block, name="_ef_rn")
+    numbered = row_numbers(df, keys, order, block, name="_ef_rn", distinct_rows=distinct_rows)
     return numbered.withColumn("window_no", F.floor((F.col("_ef_rn") - 1) / F.lit(size)).cast("long") + 1) \
                    .drop("_ef_rn")
 

@@ -6,27 +6,36 @@ Replayed deliveries (rows repeating ``seq``) are collapsed first; ``seq`` is the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventflow.functions.timefmt import DISPLAY_FORMAT, format_at_offset, millis_to_ts
 from eventflow.operators import changelog, transforms
 from eventflow.operators.patterns import sequence_matches
-from eventflow.operators.scan import Running, block_of, running_aggregates
+from eventflow.operators.scan import Running, balanced_blocks, block_of, running_aggregates
 from eventflow.operators.timers import failure_timer_alerts
 from eventflow.operators.watermark import lateness, window_dropped, with_watermark_before
 from eventflow.operators.windows import time_window, with_window_bounds, windowed_top
 from eventflow.schemas import CALL_FIELDS
 from eventflow.sources.tables import call_deliveries, read_table
 
-SEQ_BLOCK = 1 << 24          # order-value width of a scan block over seq
-TIME_BLOCK_MS = 3_600_000    # scan block over epoch-ms event times: one hour
 CALL_COLUMNS = ["seq", *CALL_FIELDS]
 
 
 def _calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Call deliveries (replays collapsed) with the given columns."""
     return call_deliveries(spark, data_dir, *columns)
 
 
+def _raw_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Call rows with replays still in; jobs built on ordered scans collapse them inside the scan's shuffle."""
+    return read_table(spark, data_dir, "call_logs").select("seq", *[c for c in columns if c != "seq"])
+
+
+def _blocks(df: DataFrame, order_col: str, width: int | None) -> Column:
+    """Scan blocks over ``order_col``: fixed ``width`` when given, else sized from the data."""
+    return block_of(order_col, width) if width else balanced_blocks(df, order_col)
+
+
 # ---------------------------------------------------------------- projections, filters, routing
 
 def station_filter(spark: SparkSession, data_dir: str, station: str = "BS-00017") -> DataFrame:
@@ -83,27 +92,29 @@ def ingest_freshness_check(spark: SparkSession, data_dir: str, lag_ms: int = 500
 
 # ---------------------------------------------------------------- running aggregates and changelogs
 
-def running_duration_sum(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
+def running_duration_sum(spark: SparkSession, data_dir: str, block_width: int | None = None) -> DataFrame:
     """Per station, the running sum of duration up to each call in arrival order."""
-    out = running_aggregates(_calls(spark, data_dir, "sid", "duration").select("seq", "sid", "duration"), ["sid"], ["seq"],
-                             block_of("seq", block_width), [Running("running_duration", "sum", "duration")])
+    raw = _raw_calls(spark, data_dir, "sid", "duration")
+    out = running_aggregates(raw, ["sid"], ["seq"], _blocks(raw, "seq", block_width),
+                             [Running("running_duration", "sum", "duration")], distinct_rows=True)
     return out.select("seq", "sid", "running_duration")
 
 
-def station_running_time_reduce(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
+def station_running_time_reduce(spark: SparkSession, data_dir: str, block_width: int | None = None) -> DataFrame:
     """Per station, the running sum of call times as decimal(38,0), which cannot overflow."""
-    calls = _calls(spark, data_dir, "sid", "call_time").select("seq", "sid", F.col("call_time").cast("decimal(38,0)").alias("t"))
-    out = running_aggregates(calls, ["sid"], ["seq"], block_of("seq", block_width),
-                             [Running("call_time_sum", "sum", "t")])
+    raw = _raw_calls(spark, data_dir, "sid", "call_time")
+    calls = raw.select("seq", "sid", F.col("call_time").cast("decimal(38,0)").alias("t"))
+    out = running_aggregates(calls, ["sid"], ["seq"], _blocks(raw, "seq", block_width),
+                             [Running("call_time_sum", "sum", "t")], distinct_rows=True)
     return out.select("seq", "sid", F.col("call_time_sum").cast("decimal(38,0)").alias("call_time_sum"))
 
 
 def count_window_average(spark: SparkSession, data_dir: str, size: int = 2,
-                         block_width: int = SEQ_BLOCK) -> DataFrame:
+                         block_width: int | None = None) -> DataFrame:
     """Per station, the mean duration of each two consecutive calls; a leftover call emits nothing."""
     from eventflow.operators.windows import count_windows
-    calls = _calls(spark, data_dir, "sid", "duration").select("seq", "sid", "duration")
-    grouped = count_windows(calls, ["sid"], ["seq"], size, block_of("seq", block_width))
+    calls = _raw_calls(spark, data_dir, "sid", "duration")
+    grouped = count_windows(calls, ["sid"], ["seq"], size, _blocks(calls, "seq", block_width), distinct_rows=True)
     out = (grouped.groupBy("sid", "window_no")
                   .agg(F.count("*").alias("n"), F.avg("duration").alias("avg_duration"))
                   .where(F.col("n") == size))
@@ -116,20 +127,21 @@ def station_call_count(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.col("sid")).alias("log_count")))
 
 
-def station_count_retract_changelog(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
+def station_count_retract_changelog(spark: SparkSession, data_dir: str, block_width: int | None = None) -> DataFrame:
     """The per-station call count as a retract changelog: each later call retracts the old count, then
     inserts the new one."""
-    calls = _calls(spark, data_dir, "sid").select("seq", F.col("sid").alias("id"))
-    counted = running_aggregates(calls, ["id"], ["seq"], block_of("seq", block_width),
-                                 [Running("log_count", "count", F.lit(1))])
+    calls = _raw_calls(spark, data_dir, "sid").select("seq", F.col("sid").alias("id"))
+    counted = running_aggregates(calls, ["id"], ["seq"], _blocks(calls, "seq", block_width),
+                                 [Running("log_count", "count", F.lit(1))], distinct_rows=True)
     return changelog.retract_rows(counted, "log_count").select("seq", "id", "is_insert", "log_count")
 
 
-def station_max_upsert_changelog(spark: SparkSession, data_dir: str, block_width: int = SEQ_BLOCK) -> DataFrame:
+def station_max_upsert_changelog(spark: SparkSession, data_dir: str, block_width: int | None = None) -> DataFrame:
     """Inserts of the per-station longest successful call: a row whenever the maximum rises."""
-    calls = _calls(spark, data_dir, "sid", "call_type", "duration").where(F.col("call_type") == "success").select("seq", "sid", "duration")
-    scanned = running_aggregates(calls, ["sid"], ["seq"], block_of("seq", block_width),
-                                 [Running("_prior_max", "max", "duration", inclusive=False)])
+    calls = (_raw_calls(spark, data_dir, "sid", "call_type", "duration")
+             .where(F.col("call_type") == "success").select("seq", "sid", "duration"))
+    scanned = running_aggregates(calls, ["sid"], ["seq"], _blocks(calls, "seq", block_width),
+                                 [Running("_prior_max", "max", "duration", inclusive=False)], distinct_rows=True)
     return changelog.new_maximum_rows(scanned, "duration", "_prior_max").select(
         "seq", "sid", F.col("duration").alias("max_duration"))
 
@@ -265,10 +277,10 @@ def all_stations_sliding_duration_sum(spark: SparkSession, data_dir: str, size_s
 # ---------------------------------------------------------------- event time, watermarks and lateness
 
 def call_disorder_audit(spark: SparkSession, data_dir: str, delay_ms: int = 10000,
-                        block_width: int = SEQ_BLOCK) -> DataFrame:
+                        block_width: int | None = None) -> DataFrame:
     """Per call, the bounded-disorder watermark before it and how far behind that watermark it arrived."""
-    calls = _calls(spark, data_dir, "sid", "call_time").select("seq", "sid", "call_time")
-    wm = with_watermark_before(calls, "call_time", delay_ms, block_width=block_width)
+    calls = _raw_calls(spark, data_dir, "sid", "call_time")
+    wm = with_watermark_before(calls, "call_time", delay_ms, block_width=block_width, distinct_rows=True)
     behind = F.col("wm_before") - F.col("call_time")
     return wm.select("seq", "sid", "call_time", "wm_before",
                      F.when(F.col("wm_before").isNull(), F.lit(None))
@@ -276,14 +288,15 @@ def call_disorder_audit(spark: SparkSession, data_dir: str, delay_ms: int = 1000
 
 
 def longest_success_call(calls: DataFrame, delay_ms: int, size_s: int, slide_s: int | None,
-                         block_width: int = SEQ_BLOCK) -> DataFrame:
+                         block_width: int | None = None) -> DataFrame:
     """Longest successful call per station per event-time window under a bounded-disorder watermark.
 
     Every delivery moves the watermark (it is computed before the success filter); a success is dropped from
     a window whose last millisecond the watermark had reached before it arrived. Among the rest the longest
     call wins, ties going to the later arrival. Windows still open at the end are emitted.
     """
-    wm = with_watermark_before(calls.select(*CALL_COLUMNS), "call_time", delay_ms, block_width=block_width)
+    wm = with_watermark_before(calls.select(*CALL_COLUMNS), "call_time", delay_ms, block_width=block_width,
+                               distinct_rows=True)
     success = (wm.where(F.col("call_type") == "success")
                  .withColumn("ts", millis_to_ts(F.col("call_time"))))
     windows = with_window_bounds(success, "ts", size_s, slide_s)
@@ -297,19 +310,19 @@ def longest_success_call(calls: DataFrame, delay_ms: int, size_s: int, slide_s:
 def longest_success_call_tumbling(spark: SparkSession, data_dir: str, delay_ms: int = 10000,
                                   size_s: int = 20) -> DataFrame:
     """Longest successful call per station per 20 s event-time window, with 10 s of tolerated disorder."""
-    return longest_success_call(_calls(spark, data_dir, *CALL_COLUMNS), delay_ms, size_s, None)
+    return longest_success_call(_raw_calls(spark, data_dir, *CALL_FIELDS), delay_ms, size_s, None)
 
 
 def longest_success_call_sliding(spark: SparkSession, data_dir: str, delay_ms: int = 10000,
                                  size_s: int = 20, slide_s: int = 10) -> DataFrame:
     """As the tumbling job, over 20 s windows every 10 s."""
-    return longest_success_call(_calls(spark, data_dir, *CALL_COLUMNS), delay_ms, size_s, slide_s)
+    return longest_success_call(_raw_calls(spark, data_dir, *CALL_FIELDS), delay_ms, size_s, slide_s)
 
 
 def longest_success_call_sliding_ordered(spark: SparkSession, data_dir: str, size_s: int = 20,
                                          slide_s: int = 10) -> DataFrame:
     """The sliding job under the ascending-time watermark (largest time so far minus 1 ms)."""
-    return longest_success_call(_calls(spark, data_dir, *CALL_COLUMNS), 1, size_s, slide_s)
+    return longest_success_call(_raw_calls(spark, data_dir, *CALL_FIELDS), 1, size_s, slide_s)
 
 
 def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,13 +339,14 @@ def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def success_lateness(calls: DataFrame, delay_ms: int = 10000, lateness_ms: int = 20000, size_s: int = 20,
-                     block_width: int = SEQ_BLOCK) -> DataFrame:
+                     block_width: int | None = None) -> DataFrame:
     """Every successful delivery with its window and route ``on_time``, ``late`` or ``dropped``.
 
     One pass serves both outputs of an allowed-lateness window: the counts (rows not dropped) and the side
     output (dropped rows), so no row can be claimed by both.
     """
-    wm = with_watermark_before(calls.select(*CALL_COLUMNS), "call_time", delay_ms, block_width=block_width)
+    wm = with_watermark_before(calls.select(*CALL_COLUMNS), "call_time", delay_ms, block_width=block_width,
+                               distinct_rows=True)
     success = (wm.where(F.col("call_type") == "success")
                  .withColumn("ts", millis_to_ts(F.col("call_time"))))
     windows = with_window_bounds(success, "ts", size_s)
@@ -342,40 +356,41 @@ def success_lateness(calls: DataFrame, delay_ms: int = 10000, lateness_ms: int =
 
 def success_call_lateness_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful call classified on time, late or dropped for its 20 s window."""
-    return success_lateness(_calls(spark, data_dir, *CALL_COLUMNS)).select("seq", "sid", "window_start", "route")
+    return success_lateness(_raw_calls(spark, data_dir, *CALL_FIELDS)).select("seq", "sid", "window_start", "route")
 
 
 def allowed_lateness_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls per station per 20 s window, counting on-time and late rows (the last count the
     window emits); dropped rows go to ``late_call_side_output``."""
-    routed = success_lateness(_calls(spark, data_dir, *CALL_COLUMNS))
+    routed = success_lateness(_raw_calls(spark, data_dir, *CALL_FIELDS))
     return (routed.where(F.col("route") != "dropped")
                   .groupBy("sid", "window_start", "window_end").agg(F.count("*").alias("call_count")))
 
 
 def late_call_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls too late even for the allowed lateness, unchanged."""
-    routed = success_lateness(_calls(spark, data_dir, *CALL_COLUMNS))
+    routed = success_lateness(_raw_calls(spark, data_dir, *CALL_FIELDS))
     return routed.where(F.col("route") == "dropped").select(*CALL_COLUMNS)
 
 
 # ---------------------------------------------------------------- timers and patterns
 
 def callee_failure_timer_alert(spark: SparkSession, data_dir: str, timeout_ms: int = 5000,
-                               block_width: int = SEQ_BLOCK) -> DataFrame:
+                               block_width: int | None = None) -> DataFrame:
     """Per callee, alerts when a failed call is not followed by another call type within the timeout of
     processing time (``ingest_ts``)."""
-    calls = _calls(spark, data_dir, "call_in", "call_type", "ingest_ts")
+    calls = _raw_calls(spark, data_dir, "call_in", "call_type", "ingest_ts")
     alerts = failure_timer_alerts(calls, "call_in", F.unix_micros(F.col("ingest_ts")), "seq",
-                                  F.col("call_type") == "fail", timeout_ms * 1000, block_of("seq", block_width))
+                                  F.col("call_type") == "fail", timeout_ms * 1000,
+                                  _blocks(calls, "seq", block_width), distinct_rows=True)
     return alerts.select("call_in", F.timestamp_micros(F.col("alert_us")).alias("alert_time"))
 
 
 def callee_triple_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 60000,
-                                block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+                                block_ms: int | None = None) -> DataFrame:
     """Per callee, three failed calls within 60 s of event time, other calls allowed in between."""
-    calls = _calls(spark, data_dir, "call_in", "call_type", "call_time").select("seq", "call_in", "call_type", "call_time")
+    calls = _raw_calls(spark, data_dir, "call_in", "call_type", "call_time")
     m = sequence_matches(calls, "call_in", "call_time", "seq", F.col("call_type") == "fail", 3, within_ms,
-                         block_of("call_time", block_ms), ["seq", "call_time"])
+                         _blocks(calls, "call_time", block_ms), ["seq", "call_time"], distinct_rows=True)
     return m.select("call_in", "seq1", "seq2", "seq3", F.col("call_time1").alias("time1"),
                     F.col("call_time3").alias("time3"))

@@ -20,9 +20,15 @@ def attach_catalog(spark: SparkSession, name: str, impl: str, options: dict | No
 
 def register_external_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet",
                             catalog: str = SESSION_CATALOG) -> str:
-    """Create the database if missing and register the files at ``path`` as an external table in it."""
+    """Create the database if missing and register the files at ``path`` as an external table in it; an
+    existing entry of that name is pointed at ``path`` (no files are touched)."""
+    name = f"`{catalog}`.`{database}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog}`.`{database}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{catalog}`.`{database}`.`{table}` USING {fmt} LOCATION '{path}'")
+    if spark.catalog.tableExists(f"{catalog}.{database}.{table}"):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
     return f"{catalog}.{database}.{table}"
 
 
