@@ -65,23 +65,40 @@ def block_of(order_col: str, width: int) -> Column:
 
 
 def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = None,
-                    max_rows_per_block: int = 1 << 22) -> Column:
+                    max_rows_per_block: int = 1 << 22) -> Column | None:
     """Block expression over an integer order column, sized from the data with one small aggregate.
 
-    The order range is cut into ``max(target_blocks, rows / max_rows_per_block)`` equal ranges;
-    ``target_blocks`` defaults to four per core of the cluster.
+    Returns ``None`` when the whole input fits in one block (at most ``max_rows_per_block`` rows): then no
+    key can outgrow a task and a plain window per key is used. Otherwise the order range is cut into
+    ``max(target_blocks, rows / max_rows_per_block)`` equal ranges; ``target_blocks`` defaults to four per
+    core of the cluster.
     """
     if target_blocks is None:
         target_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
     r = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if r["n"] == 0 or r["lo"] is None:
-        return F.lit(0).cast("long")
+    if r["n"] <= max_rows_per_block or r["lo"] is None:
+        return None
     blocks = max(1, target_blocks, -(-r["n"] // max_rows_per_block))
     width = max(1, -(-(r["hi"] - r["lo"] + 1) // blocks))
     return F.floor((F.col(order_col) - F.lit(r["lo"])) / F.lit(width)).cast("long")
 
 
-def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str,
+def _single_block(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
+                  distinct_rows: bool, repartition: bool) -> DataFrame:
+    """Running aggregates with one window per key, for inputs that fit in one block."""
+    d = df
+    if repartition:
+        d = d.repartition(*keys) if keys else d.repartition(1)
+    if distinct_rows:
+        d = d.distinct()
+    base = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    frames = {True: base.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow),
+              False: base.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)}
+    out = d.withColumns({s.name: _PARTIAL[s.kind](s.column()).over(frames[s.inclusive]) for s in specs})
+    return out
+
+
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str | None,
                        specs: list[Running], distinct_rows: bool = False, repartition: bool = True) -> DataFrame:
     """Add one column per spec holding its running aggregate per ``keys`` along ``order``.
 
@@ -89,11 +106,14 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
     then runs over the block table alone, whose size is bounded by the number of blocks. Key values must not
     be null (filter them first); ``order`` must be unique within a key for a deterministic result.
 
-    ``block`` is a block expression or the name of an existing block column (kept in the output).
+    ``block`` is a block expression or the name of an existing block column (kept in the output); ``None``
+    (what ``balanced_blocks`` returns for inputs that fit in one block) runs one window per key.
     ``distinct_rows`` first collapses identical rows (replayed deliveries). ``repartition=False`` skips the
     hash partitioning when the input is already partitioned on (keys, block column), as after another scan
     with the same keys and block column.
     """
+    if block is None:
+        return _single_block(df, keys, order, specs, distinct_rows, repartition)
     inputs = {f"_ef_x{i}": s.column() for i, s in enumerate(specs)}
     blk = block if isinstance(block, str) else _BLK
     base = df if isinstance(block, str) else df.withColumn(_BLK, block)

@@ -10,9 +10,11 @@ Batch form:
 1. every non-fail event closes the key's current run, so runs are independent: a fail's run number is the
    count of earlier non-fail events of its key (a blocked running count, so hot keys spread out);
 2. each run's closing event is joined to its fails;
-3. the fails are hash-partitioned by (key, run), sorted, and folded in order by a small per-partition
-   function: a fail at or after the current deadline means the timer fired, and arms a new one. The fold
-   streams through sorted Arrow batches, so memory does not grow with a run's length.
+3. a run whose fails all lie within one timeout of its first fail arms a single timer, so its alert (if
+   any) follows from the run's first fail and closing event by aggregation;
+4. the fails of longer runs are hash-partitioned by (key, run), sorted, and folded in order by a small
+   per-partition function: a fail at or after the current deadline means the timer fired, and arms a new
+   one. The fold streams through sorted Arrow batches, so memory does not grow with a run's length.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from eventflow.operators.scan import Running, running_aggregates
 
 
 def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str, is_fail: Column,
-                         timeout_us: int, block: Column, distinct_rows: bool = False) -> DataFrame:
+                         timeout_us: int, block: Column | None, distinct_rows: bool = False) -> DataFrame:
     """Firings of the failure timer: columns ``key`` and ``alert_us`` (deadline in epoch microseconds).
 
     ``clock_us`` is the processing-time clock of each event in epoch microseconds; ``order`` the event order
@@ -31,14 +33,24 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
     """
     events = (df.where(F.col(key).isNotNull())
                 .select(F.col(key).alias("k"), F.col(order).alias("o"), clock_us.alias("t"),
-                        is_fail.alias("is_fail"), block.alias("_blk_src")))
+                        is_fail.alias("is_fail"),
+                        (block if block is not None else F.lit(0).cast("long")).alias("_blk_src")))
     numbered = running_aggregates(
-        events, ["k"], ["o"], "_blk_src",
+        events, ["k"], ["o"], "_blk_src" if block is not None else None,
         [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False)], distinct_rows
     ).withColumn("run", F.coalesce(F.col("run"), F.lit(0)))
     closes = numbered.where(~F.col("is_fail")).select("k", "run", F.col("t").alias("close"))
     fails = numbered.where(F.col("is_fail")).select("k", "run", "o", "t")
-    runs = fails.join(closes, on=["k", "run"], how="left")
+    # A run whose fails all lie within one timeout of its first fail arms one timer only: it fires at
+    # first + timeout unless the closing event comes earlier. Only longer runs need the ordered fold.
+    spans = (fails.groupBy("k", "run").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+                  .join(closes, on=["k", "run"], how="left"))
+    short = spans.where(F.col("last") - F.col("first") < F.lit(timeout_us))
+    short_alerts = (short.withColumn("alert", F.col("first") + F.lit(timeout_us))
+                         .where(F.col("close").isNull() | (F.col("alert") <= F.col("close")))
+                         .select("k", "alert"))
+    long_runs = spans.where(F.col("last") - F.col("first") >= F.lit(timeout_us)).select("k", "run", "close")
+    runs = fails.join(long_runs, on=["k", "run"], how="inner")
 
     def fold_runs(batches):
         import pandas as pd
@@ -76,4 +88,4 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
                   .sortWithinPartitions("k", "run", "o")
                   .select("k", "run", "t", "close")
                   .mapInPandas(fold_runs, schema="k string, alert long"))
-    return folded.select(F.col("k").alias(key), F.col("alert").alias("alert_us"))
+    return folded.unionByName(short_alerts).select(F.col("k").alias(key), F.col("alert").alias("alert_us"))
