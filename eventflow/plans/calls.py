@@ -160,13 +160,13 @@ def batch_sql_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_sql_max_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest successful call per station by SQL over a view (the final state of the updating query;
-    ``eventflow.streaming.calls.max_duration_stream`` runs it on a stream)."""
-    _calls(spark, data_dir, "sid", "call_type", "duration").createOrReplaceTempView("station_calls")
-    return spark.sql(MAX_DURATION_SQL)
+    """Longest successful call per station by SQL over the deliveries (the final state of the updating
+    query; ``eventflow.streaming.state`` and ``start_windowed_sql`` run such SQL on a stream)."""
+    return spark.sql(MAX_DURATION_SQL, calls=_calls(spark, data_dir, "sid", "call_type", "duration"))
 
 
-MAX_DURATION_SQL = ("SELECT sid, max(duration) AS max_duration FROM station_calls "
+# The query over a DataFrame passed as the ``calls`` argument of ``spark.sql`` (no view needed).
+MAX_DURATION_SQL = ("SELECT sid, max(duration) AS max_duration FROM {calls} "
                     "WHERE call_type = 'success' GROUP BY sid")
 
 

@@ -1,0 +1,22 @@
+"""Showing results: a labelled console view of a batch or streaming result."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def labelled(df: DataFrame, label: str | None) -> DataFrame:
+    return df if label is None else df.select(F.lit(label).alias("label"), *df.columns)
+
+
+def console(df: DataFrame, label: str | None = None, rows: int = 20, checkpoint: str | None = None,
+            output_mode: str = "append"):
+    """Print rows of ``df`` (``show`` for a batch; a console sink, returning its query, for a stream)."""
+    out = labelled(df, label)
+    if df.isStreaming:
+        w = out.writeStream.format("console").outputMode(output_mode).option("numRows", rows)
+        if checkpoint:
+            w = w.option("checkpointLocation", checkpoint)
+        return w.start()
+    out.show(rows, truncate=False)
+    return None

@@ -63,7 +63,9 @@ def write_hourly_call_lines(calls: DataFrame, path: str, time_col: str = "ingest
         if available_now:
             w = w.trigger(availableNow=True)
         return w.start()
-    lines.write.mode("overwrite").partitionBy("bucket").option("maxRecordsPerFile", n).text(path)
+    # rebalance on the bucket: few files per hour folder, while adaptive execution splits a hot hour
+    lines.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket") \
+         .option("maxRecordsPerFile", n).text(path)
     return None
 
 
