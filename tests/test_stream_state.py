@@ -74,3 +74,49 @@ def test_lateness_stream_equals_batch(spark, call_files, sf0001):
     assert same_multiset(side_output(spark, out), calls.late_call_side_output(spark, sf0001))
     updates = spark.read.parquet(f"{out}/counts")
     assert updates.select("batch_id").distinct().count() > 1
+
+
+@pytest.mark.parametrize("slide", [None, 10])
+def test_longest_stream_equals_batch(spark, call_files, sf0001, slide):
+    from eventflow.streaming.longest import results, start_longest_stream
+    s = spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(call_files).dropDuplicates(["seq"])
+    out, ckpt = tempfile.mkdtemp(prefix="long-out-"), tempfile.mkdtemp(prefix="long-ckpt-")
+    await_done(start_longest_stream(spark, s, out, ckpt, slide_s=slide))
+    want = (calls.longest_success_call_tumbling(spark, sf0001) if slide is None
+            else calls.longest_success_call_sliding(spark, sf0001))
+    assert same_multiset(results(spark, out).select(*want.columns), want)
+
+
+def test_queue_ingest_stream_with_restart(spark, sf0001):
+    from eventflow.plans.queue import queue_call_ingest
+    from eventflow.schemas import QUEUE_RECORD
+    from eventflow.streaming.queue import start_queue_ingest
+    from eventflow.streaming.runner import run_batches
+    src = os.path.join(tempfile.mkdtemp(prefix="q-src-"), "records")
+    recs = spark.read.parquet(f"{sf0001}/queue_records.parquet")
+    recs.repartition(3).write.parquet(src)
+    out, ckpt = tempfile.mkdtemp(prefix="q-out-"), tempfile.mkdtemp(prefix="q-ckpt-")
+    stream = lambda: spark.readStream.schema(QUEUE_RECORD).option("maxFilesPerTrigger", 1).parquet(src)
+    run_batches(start_queue_ingest(stream(), out, ckpt, available_now=False), 1)
+    recs.limit(40).write.mode("append").parquet(src)  # records delivered again after the restart
+    await_done(start_queue_ingest(stream(), out, ckpt))
+    want = queue_call_ingest(spark, sf0001)
+    got_ok = BatchTable(f"{out}/calls").read_all(spark).drop("batch_id")
+    assert same_multiset(got_ok, want.where("status = 'ok'").drop("status"))
+    got_bad = BatchTable(f"{out}/quarantine").read_all(spark)
+    assert got_bad.count() == want.where("status = 'rejected'").count()
+
+
+def test_windowed_sql_stream_with_restart(spark, call_files, sf0001):
+    from eventflow.plans.calls import TUMBLE_SUM_SQL
+    from eventflow.streaming.calls import latest_groups, start_windowed_sql
+    from eventflow.streaming.runner import run_batches
+    out, ckpt = tempfile.mkdtemp(prefix="w-out-"), tempfile.mkdtemp(prefix="w-ckpt-")
+    stream = lambda: (spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(call_files)
+                      .dropDuplicates(["seq"]))
+    keys = ["sid", "window_start"]
+    run_batches(start_windowed_sql(spark, stream(), TUMBLE_SUM_SQL, keys, out, ckpt, available_now=False), 2)
+    await_done(start_windowed_sql(spark, stream(), TUMBLE_SUM_SQL, keys, out, ckpt))
+    got = latest_groups(spark, out, keys)
+    assert same_multiset(got.select("sid", "duration_sum", "window_start", "window_end"),
+                         calls.sql_tumble_success_duration(spark, sf0001))
