@@ -87,4 +87,7 @@ JOBS = {
     # generators
     "synthetic_call_generation": generation.synthetic_call_generation,
     "synthetic_request_generation": generation.synthetic_request_generation,
+    # own reports
+    "station_daily_answer_ratio": calls.station_daily_answer_ratio,
+    "endpoint_slow_spells": requests.endpoint_slow_spells,
 }

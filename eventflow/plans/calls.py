@@ -394,3 +394,17 @@ def callee_triple_fail_sequence(spark: SparkSession, data_dir: str, within_ms: i
                          _blocks(calls, "call_time", block_ms), ["seq", "call_time"], distinct_rows=True)
     return m.select("call_in", "seq1", "seq2", "seq3", F.col("call_time1").alias("time1"),
                     F.col("call_time3").alias("time3"))
+
+
+def station_daily_answer_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day of call time: attempts, answered (``success``), failed (``fail``), the
+    answer-seizure ratio answered / attempts, and the mean talk time of answered calls (null if none)."""
+    calls = _calls(spark, data_dir, "sid", "call_type", "call_time", "duration") \
+        .withColumn("ts", millis_to_ts(F.col("call_time")))
+    t = F.col("call_type")
+    return (calls.groupBy("sid", F.window("ts", "1 day").start.alias("day"))
+                 .agg(F.count("*").alias("attempts"), F.count_if(t == "success").alias("answered"),
+                      F.count_if(t == "fail").alias("failed"),
+                      F.avg(F.when(t == "success", F.col("duration"))).alias("avg_talk_s"))
+                 .select("sid", "day", "attempts", "answered", "failed",
+                         (F.col("answered") / F.col("attempts")).alias("answer_ratio"), "avg_talk_s"))

@@ -1,0 +1,10 @@
+"""Typed rows from literals, with a declared schema (never inferred)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)

@@ -285,3 +285,29 @@ def test_call_line_parser(spark):
             assert r["status"] == "ok" and tuple(r[c] for c in
                                                  ["sid", "call_out", "call_in", "call_type", "call_time",
                                                   "duration"]) == want, PARSE_CASES[i]
+
+
+def test_mergeable_aggregate_equals_builtin(spark):
+    from eventflow.operators.aggregates import mergeable_aggregate
+    rng = random.Random(2)
+    rows = [(rng.choice(["hot", "hot", "a", "b"]), rng.randint(0, 9)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(7)
+    total = mergeable_aggregate(df, ["k"], "v", lambda: 0, lambda a, v: a + v, lambda a, b: a + b, lambda a: a, "long")
+    count = mergeable_aggregate(df, ["k"], "v", lambda: 0, lambda a, v: a + 1, lambda a, b: a + b, lambda a: a, "long")
+    want = {r["k"]: (r["s"], r["c"]) for r in df.groupBy("k").agg(F.sum("v").alias("s"), F.count("v").alias("c")).collect()}
+    got_s = {r["k"]: r["value"] for r in total.collect()}
+    got_c = {r["k"]: r["value"] for r in count.collect()}
+    assert {k: (got_s[k], got_c[k]) for k in got_s} == want
+
+
+def test_process_windows_sums_duration(spark):
+    from eventflow.operators.aggregates import process_windows
+    df = spark.createDataFrame([("s", 1, 3), ("s", 4, 5), ("s", 6, 7), ("t", 2, 1)], "sid string, t long, d long")
+    df = df.withColumn("ts", F.timestamp_seconds("t"))
+
+    def total(pdf):
+        return pdf[["sid", "window_start"]].head(1).assign(duration_sum=int(pdf["d"].sum()))
+
+    out = process_windows(df, ["sid"], "ts", 5, total, "sid string, window_start timestamp, duration_sum long")
+    got = sorted((r["sid"], int(r["window_start"].timestamp()), r["duration_sum"]) for r in out.collect())
+    assert got == [("s", 0, 8), ("s", 5, 7), ("t", 0, 1)]

@@ -76,6 +76,8 @@ JOBS = {
     "visitor_api_request_counts": requests.visitor_api_request_counts,
     "visitor_session_activity": requests.visitor_session_activity,
     "queue_redelivery_audit": queue.queue_redelivery_audit,
+    "station_daily_answer_ratio": calls.station_daily_answer_ratio,
+    "endpoint_slow_spells": requests.endpoint_slow_spells,
 }
 
 
