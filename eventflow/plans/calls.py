@@ -59,14 +59,16 @@ def call_side_output_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result is the union of the routes; ``transforms.split_routes`` gives each route as its own output.
     """
-    routed = transforms.route(_calls(spark, data_dir, *CALL_COLUMNS), F.col("call_type"), {"success": "success", "fail": "fail"})
+    routed = transforms.route(_calls(spark, data_dir, *CALL_COLUMNS), F.col("call_type"),
+                              {"success": "success", "fail": "fail"})
     return routed.where(F.col("route").isNotNull()).select("route", *CALL_COLUMNS)
 
 
 def fail_calls_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls with the first five fields renamed by position and ``duration`` dropped."""
     renamed = transforms.rename_by_position(
-        _calls(spark, data_dir, *CALL_COLUMNS).select(*CALL_FIELDS), ["id", "call_out", "call_in", "call_type", "call_time"])
+        _calls(spark, data_dir, *CALL_COLUMNS).select(*CALL_FIELDS),
+        ["id", "call_out", "call_in", "call_type", "call_time"])
     return renamed.where(F.col("call_type") == "fail")
 
 
@@ -172,7 +174,8 @@ MAX_DURATION_SQL = ("SELECT sid, max(duration) AS max_duration FROM {calls} "
 
 def station_hourly_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC hour of call time: counts by type and talk time of successful calls."""
-    calls = _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").withColumn("ts", millis_to_ts(F.col("call_time")))
+    calls = _calls(spark, data_dir, "sid", "call_type", "call_time", "duration") \
+        .withColumn("ts", millis_to_ts(F.col("call_time")))
     t = F.col("call_type")
     known = t.isin("success", "busy", "fail", "barring")
     success_duration = F.when(t == "success", F.col("duration"))
@@ -254,7 +257,8 @@ HOP_SUM_SQL = _WINDOW_SUM_SQL.format(
 
 def station_window_duration_sum(spark: SparkSession, data_dir: str, size_s: int = 5) -> DataFrame:
     """Per station, the sum of durations in each processing-time window (by ``ingest_ts``)."""
-    return (_calls(spark, data_dir, "sid", "duration", "ingest_ts").groupBy("sid", time_window(F.col("ingest_ts"), size_s).alias("w"))
+    calls = _calls(spark, data_dir, "sid", "duration", "ingest_ts")
+    return (calls.groupBy("sid", time_window(F.col("ingest_ts"), size_s).alias("w"))
             .agg(F.sum("duration").alias("duration_sum"))
             .select("sid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "duration_sum"))
@@ -262,14 +266,16 @@ def station_window_duration_sum(spark: SparkSession, data_dir: str, size_s: int
 
 def all_stations_longest_call_tumbling(spark: SparkSession, data_dir: str, size_s: int = 5) -> DataFrame:
     """The longest call over all stations per processing-time window, as a whole row (ties: later seq)."""
-    return windowed_top(_calls(spark, data_dir, *CALL_COLUMNS, "ingest_ts"), [], "ingest_ts", size_s, None, CALL_COLUMNS,
+    calls = _calls(spark, data_dir, *CALL_COLUMNS, "ingest_ts")
+    return windowed_top(calls, [], "ingest_ts", size_s, None, CALL_COLUMNS,
                         ["duration", "seq"])
 
 
 def all_stations_sliding_duration_sum(spark: SparkSession, data_dir: str, size_s: int = 5,
                                       slide_s: int = 3) -> DataFrame:
     """Total call duration over all stations in sliding processing-time windows."""
-    return (_calls(spark, data_dir, "duration", "ingest_ts").groupBy(time_window(F.col("ingest_ts"), size_s, slide_s).alias("w"))
+    calls = _calls(spark, data_dir, "duration", "ingest_ts")
+    return (calls.groupBy(time_window(F.col("ingest_ts"), size_s, slide_s).alias("w"))
             .agg(F.sum("duration").alias("duration_sum"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "duration_sum"))
 

@@ -6,19 +6,18 @@ import os
 import tempfile
 import uuid
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import calls, connectors, generation, lines, requests, streams, text
-from eventflow.schemas import CALL_LOG, TEXT_LINE
+from eventflow.schemas import CALL_LOG
 from eventflow.sinks.files import write_call_lines
 from eventflow.sinks.kv import merge_hash, write_hash
 from eventflow.sources.text import text_scan_charset
 from eventflow.streaming import calls as call_streams
 from eventflow.streaming.runner import await_done
-from eventflow.streaming.word_count import line_stream, start_word_count, word_count_with_restart
+from eventflow.streaming.word_count import word_count_with_restart
 from tests.compare import same_multiset
 from tests.test_operators import timer_model
 
@@ -97,7 +96,8 @@ def test_synthetic_requests(spark, sf0001):
     b = generation.synthetic_request_generation(spark, sf0001, n=3000, seed=1, start_ms=0, rate=100).toPandas()
     assert a.equals(b)
     assert sorted(a.seq) == list(range(3000))
-    assert a.message.is_unique and a.message.str.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}").all()
+    uuid4 = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
+    assert a.message.is_unique and a.message.str.fullmatch(uuid4).all()
     assert a.cost_time.between(0, 3198).all()
     base = (a.seq // 100) * 1000
     assert ((a.request_time >= base) & (a.request_time < base + 1000)).all()

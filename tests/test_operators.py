@@ -294,7 +294,8 @@ def test_mergeable_aggregate_equals_builtin(spark):
     df = spark.createDataFrame(rows, "k string, v long").repartition(7)
     total = mergeable_aggregate(df, ["k"], "v", lambda: 0, lambda a, v: a + v, lambda a, b: a + b, lambda a: a, "long")
     count = mergeable_aggregate(df, ["k"], "v", lambda: 0, lambda a, v: a + 1, lambda a, b: a + b, lambda a: a, "long")
-    want = {r["k"]: (r["s"], r["c"]) for r in df.groupBy("k").agg(F.sum("v").alias("s"), F.count("v").alias("c")).collect()}
+    agg = df.groupBy("k").agg(F.sum("v").alias("s"), F.count("v").alias("c"))
+    want = {r["k"]: (r["s"], r["c"]) for r in agg.collect()}
     got_s = {r["k"]: r["value"] for r in total.collect()}
     got_c = {r["k"]: r["value"] for r in count.collect()}
     assert {k: (got_s[k], got_c[k]) for k in got_s} == want

@@ -43,7 +43,8 @@ def _run(spark, call_files, kind, value, where=None):
 
 
 def test_running_sum_stream(spark, call_files, sf0001):
-    got = _run(spark, call_files, "running_sum", "duration").select("seq", "sid", F.col("total").alias("running_duration"))
+    got = _run(spark, call_files, "running_sum", "duration").select(
+        "seq", "sid", F.col("total").alias("running_duration"))
     assert same_multiset(got, calls.running_duration_sum(spark, sf0001))
 
 
