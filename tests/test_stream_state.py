@@ -121,3 +121,28 @@ def test_windowed_sql_stream_with_restart(spark, call_files, sf0001):
     got = latest_groups(spark, out, keys)
     assert same_multiset(got.select("sid", "duration_sum", "window_start", "window_end"),
                          calls.sql_tumble_success_duration(spark, sf0001))
+
+
+def test_failure_timer_stream_equals_batch(spark, call_files, sf0001):
+    from eventflow.streaming.timers import failure_timer_stream
+    src = os.path.join(tempfile.mkdtemp(prefix="tm-src-"), "calls")
+    files = sorted(f for f in os.listdir(call_files) if f.endswith(".parquet"))
+    import shutil
+    os.makedirs(src)
+    import time
+    for f in sorted(files, key=lambda f: os.path.getmtime(os.path.join(call_files, f))):
+        shutil.copy(os.path.join(call_files, f), os.path.join(src, f))
+        time.sleep(0.01)
+    # an event far past every deadline, so timers still pending at the end fire
+    sentinel = spark.createDataFrame([(10**12, "~end", None, "~end", "busy", 0, 0, None)], CALL_LOG) \
+        .withColumn("ingest_ts", F.lit("2100-01-01 00:00:00").cast("timestamp"))
+    sentinel.coalesce(1).write.mode("append").parquet(src)
+    s = (spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(src).dropDuplicates(["seq"])
+         .withColumn("is_fail", F.col("call_type") == "fail"))
+    alerts = failure_timer_stream(s, "call_in", "ingest_ts", "seq", "is_fail", 5000, sentinel_key="~end")
+    out, ckpt = tempfile.mkdtemp(prefix="tm-out-"), tempfile.mkdtemp(prefix="tm-ckpt-")
+    table = BatchTable(out)
+    await_done(alerts.writeStream.outputMode("append").option("checkpointLocation", ckpt)
+               .foreachBatch(table.write).trigger(availableNow=True).start())
+    got = table.read_all(spark).drop("batch_id")
+    assert same_multiset(got, calls.callee_failure_timer_alert(spark, sf0001))
