@@ -8,15 +8,17 @@ the input then serialises the whole job. Here the order column is cut into block
 2. prefix-aggregate the blocks of each key over that small table (at most one row per block per key);
 3. join the block prefixes back on (key, block) and finish with a window partitioned by (key, block).
 
-The input is hash-partitioned on (key, block) once; the block totals, the join and the final window all
-reuse that partitioning, so the large input is shuffled once and no task holds more than one block of one
-key. With ``distinct_rows`` the replayed copies of a delivery are collapsed inside that same partitioning
+The wide input is hash-partitioned on (key, block) once; the join and the final window reuse that
+partitioning, so the large input is shuffled once and no task holds more than one block of one key. The
+block totals are aggregated map-side from the scan, so only partial totals cross the network. With
+``distinct_rows`` the replayed copies of a delivery are collapsed inside the (key, block) partitioning
 (copies share their order value, hence their block), saving a separate shuffle. The aggregate must be
 associative: sum, count, max and min are offered. The block expression must not decrease along the order.
 
-``balanced_blocks`` sizes the blocks from the data: at least a few blocks per core, and a bounded number of
-order values per block, so the block table stays small (it is at most one row per block per key) while no
-block outgrows a task.
+``balanced_blocks`` sizes the blocks from the data: at least a few blocks per core and a bounded number of
+rows per block, so the block table stays small (at most one row per block per key) while no block outgrows
+a task. An input that fits in one block needs no blocks at all: one window per key is then bounded by the
+input size.
 """
 
 from __future__ import annotations

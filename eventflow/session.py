@@ -37,6 +37,15 @@ def build_session(master: str | None = None, app_name: str = "eventflow", conf:
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: the jobs read epoch fields as UTC instants and format times, hour
+    buckets and dates in UTC, which ``date_format`` does in the session zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    if zone not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        log.warning("setting spark.sql.session.timeZone to UTC (was %s)", zone)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.schemas import TABLE_SCHEMAS
+from eventflow.session import ensure_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,8 +15,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``data_dir`` by name, with its declared schema when it has one.
 
-    Column pruning and filters later in the plan are pushed into this scan by the optimizer.
+    Column pruning and filters later in the plan are pushed into this scan by the optimizer. The session
+    time zone is pinned to UTC (see ``eventflow.session.ensure_utc``).
     """
+    ensure_utc(spark)
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
@@ -24,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of the files under it (a folder of part files, or one file)."""
+    ensure_utc(spark)
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
