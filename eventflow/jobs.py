@@ -90,4 +90,5 @@ JOBS = {
     # own reports
     "station_daily_answer_ratio": calls.station_daily_answer_ratio,
     "endpoint_slow_spells": requests.endpoint_slow_spells,
+    "station_peak_concurrent_calls": calls.station_peak_concurrent_calls,
 }

@@ -414,3 +414,25 @@ def station_daily_answer_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.avg(F.when(t == "success", F.col("duration"))).alias("avg_talk_s"))
                  .select("sid", "day", "attempts", "answered", "failed",
                          (F.col("answered") / F.col("attempts")).alias("answer_ratio"), "avg_talk_s"))
+
+
+def station_peak_concurrent_calls(spark: SparkSession, data_dir: str, block_ms: int | None = None) -> DataFrame:
+    """Per station and UTC hour, the most answered calls in progress at once, counted at call starts within
+    the hour; a call of ``duration`` seconds occupies ``[call_time, call_time + duration * 1000)``.
+
+    Each answered call with a positive duration becomes a +1 event at its start and a -1 event at its end;
+    the running sum of events per station along (time, ends before starts, seq) is the number of calls in
+    progress. The running sum is a blocked scan, so the busiest station spreads over tasks.
+    """
+    calls = (_calls(spark, data_dir, "sid", "call_type", "call_time", "duration")
+             .where((F.col("call_type") == "success") & (F.col("duration") > 0)))
+    events = calls.select("sid", "seq", F.explode(F.array(
+        F.struct(F.col("call_time").alias("t"), F.lit(1).alias("delta")),
+        F.struct((F.col("call_time") + F.col("duration") * 1000).alias("t"), F.lit(-1).alias("delta")))).alias("e")
+    ).select("sid", "seq", "e.t", "e.delta")
+    block = block_of("t", block_ms) if block_ms else balanced_blocks(events, "t")
+    running = running_aggregates(events, ["sid"], ["t", "delta", "seq"], block,
+                                 [Running("in_progress", "sum", "delta")])
+    starts = running.where(F.col("delta") == 1).withColumn("ts", millis_to_ts(F.col("t")))
+    return (starts.groupBy("sid", F.window("ts", "1 hour").start.alias("hour_start"))
+                  .agg(F.count("*").alias("starts"), F.max("in_progress").cast("long").alias("peak_in_progress")))

@@ -268,3 +268,8 @@ def test_slow_spells_and_sequences_blocked(spark, odd):
                          requests.visitor_session_activity(spark, odd))
     assert same_multiset(calls.callee_failure_timer_alert(spark, odd, block_width=5_000),
                          calls.callee_failure_timer_alert(spark, odd))
+
+
+def test_peak_concurrency_blocked(spark, odd):
+    assert same_multiset(calls.station_peak_concurrent_calls(spark, odd, block_ms=3_600_000),
+                         calls.station_peak_concurrent_calls(spark, odd))

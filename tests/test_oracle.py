@@ -78,6 +78,7 @@ JOBS = {
     "queue_redelivery_audit": queue.queue_redelivery_audit,
     "station_daily_answer_ratio": calls.station_daily_answer_ratio,
     "endpoint_slow_spells": requests.endpoint_slow_spells,
+    "station_peak_concurrent_calls": calls.station_peak_concurrent_calls,
 }
 
 
