@@ -83,6 +83,8 @@ JOBS = {
     "rolling_call_file_sink": connectors.rolling_call_file_sink,
     "hourly_call_file_archive": connectors.hourly_call_file_archive,
     "stream_word_count": streams.stream_word_count,
+    "station_call_count_stream": streams.station_call_count_stream,
+    "max_duration_stream": streams.max_duration_stream,
     "exactly_once_call_sink": streams.exactly_once_call_sink,
     # generators
     "synthetic_call_generation": generation.synthetic_call_generation,

@@ -48,3 +48,27 @@ def csv_positive_duration_stream(spark: SparkSession, csv_path: str, table: str
          .foreachBatch(sink.write).trigger(availableNow=True).start())
     await_done(q)
     return sink.read_all(spark).drop("batch_id")
+
+
+STATION_COUNT_SQL = "SELECT sid AS id, count(sid) AS log_count FROM station_calls GROUP BY sid"
+
+
+def _updating_sql(spark: SparkSession, data_dir: str, sql: str, keys: list[str], name: str) -> DataFrame:
+    """Run a grouped SQL query over the call deliveries read as a stream (update mode, checkpointed) and
+    return the latest row of every group."""
+    out, ckpt = scratch_dir(spark, name), scratch_dir(spark, name + "-ckpt")
+    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
+    await_done(call_streams.start_windowed_sql(spark, calls, sql, keys, out, ckpt))
+    return call_streams.latest_groups(spark, out, keys)
+
+
+def station_call_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls of every type per station, continuously updated from the call stream; the final counts."""
+    return _updating_sql(spark, data_dir, STATION_COUNT_SQL, ["id"], "station-count")
+
+
+def max_duration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest successful call per station by SQL on the call stream, a new row whenever a station's maximum
+    changes; the final maxima."""
+    from eventflow.plans.calls import MAX_DURATION_SQL
+    return _updating_sql(spark, data_dir, MAX_DURATION_SQL.format(calls="station_calls"), ["sid"], "max-duration")

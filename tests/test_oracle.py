@@ -51,6 +51,8 @@ JOBS = {
     "rolling_call_file_sink": connectors.rolling_call_file_sink,
     "batch_word_count": text.batch_word_count,
     "stream_word_count": streams.stream_word_count,
+    "station_call_count_stream": streams.station_call_count_stream,
+    "max_duration_stream": streams.max_duration_stream,
     "running_word_count_rows": text.running_word_count_rows,
     "lower_tokens": text.lower_tokens,
     "raw_token_split": text.raw_token_split,
