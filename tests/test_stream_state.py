@@ -146,3 +146,32 @@ def test_failure_timer_stream_equals_batch(spark, call_files, sf0001):
                .foreachBatch(table.write).trigger(availableNow=True).start())
     got = table.read_all(spark).drop("batch_id")
     assert same_multiset(got, calls.callee_failure_timer_alert(spark, sf0001))
+
+
+def test_slow_request_stream_equals_batch(spark, sf001):
+    from eventflow.plans.requests import slow_request_sequence_match
+    from eventflow.schemas import REQUEST_LOG
+    from eventflow.streaming.patterns import slow_request_stream
+    src = os.path.join(tempfile.mkdtemp(prefix="sr-src-"), "requests")
+    req = spark.read.parquet(f"{sf001}/request_logs.parquet")
+    bounds = list(req.selectExpr("percentile(seq, array(0.25, 0.5, 0.75)) AS q").first()["q"])
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):  # seq ranges in arrival order, one file each
+        part = req
+        if lo is not None:
+            part = part.where(F.col("seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(src)
+    # a row past every event time, so buffered requests are released at the end
+    spark.createDataFrame([(10**12, "v", "ip", "~end", None, None, 4 * 10**12, 5000)], REQUEST_LOG) \
+        .coalesce(1).write.mode("append").parquet(src)
+    s = (spark.readStream.schema(REQUEST_LOG).option("maxFilesPerTrigger", 1).parquet(src)
+         .dropDuplicates(["seq"]))
+    out, ckpt = tempfile.mkdtemp(prefix="sr-out-"), tempfile.mkdtemp(prefix="sr-ckpt-")
+    table = BatchTable(out)
+    await_done(slow_request_stream(s, sentinel_key="~end").writeStream.outputMode("append")
+               .option("checkpointLocation", ckpt).foreachBatch(table.write).trigger(availableNow=True).start())
+    got = table.read_all(spark).drop("batch_id")
+    want = slow_request_sequence_match(spark, sf001)
+    assert want.count() > 0 and same_multiset(got, want)
