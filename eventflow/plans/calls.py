@@ -16,6 +16,7 @@ from eventflow.operators.timers import failure_timer_alerts
 from eventflow.operators.watermark import lateness, window_dropped, with_watermark_before
 from eventflow.operators.windows import time_window, with_window_bounds, windowed_top
 from eventflow.schemas import CALL_FIELDS
+from eventflow.session import view_name
 from eventflow.sources.tables import call_deliveries, read_table
 
 CALL_COLUMNS = ["seq", *CALL_FIELDS]
@@ -154,10 +155,11 @@ def batch_sql_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls per station, by SQL over a call-log table declared in DDL."""
     from eventflow.sources.csv_tables import declare_parquet_table
     from eventflow.schemas import CALL_LOG
-    declare_parquet_table(spark, "station_log", f"{data_dir.rstrip('/')}/call_logs.parquet", CALL_LOG)
+    table = view_name("station_log")
+    declare_parquet_table(spark, table, f"{data_dir.rstrip('/')}/call_logs.parquet", CALL_LOG)
     return spark.sql(
         "SELECT sid, count(1) AS sid_count "
-        "FROM (SELECT DISTINCT seq, sid, call_type FROM station_log) "
+        f"FROM (SELECT DISTINCT seq, sid, call_type FROM {table}) "
         "WHERE call_type = 'success' GROUP BY sid")
 
 
@@ -236,14 +238,16 @@ def table_tumble_call_count(spark: SparkSession, data_dir: str, size_s: int = 5)
 
 def sql_tumble_success_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL sum of successful durations per station per 5 s event-time window, with bounds."""
-    _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").createOrReplaceTempView("station_calls")
-    return spark.sql(TUMBLE_SUM_SQL)
+    view = view_name("station_calls")
+    _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").createOrReplaceTempView(view)
+    return spark.sql(TUMBLE_SUM_SQL.replace("station_calls", view))
 
 
 def sql_hop_success_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL sum of successful durations per station over 10 s event-time windows every 5 s."""
-    _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").createOrReplaceTempView("station_calls")
-    return spark.sql(HOP_SUM_SQL)
+    view = view_name("station_calls")
+    _calls(spark, data_dir, "sid", "call_type", "call_time", "duration").createOrReplaceTempView(view)
+    return spark.sql(HOP_SUM_SQL.replace("station_calls", view))
 
 
 _WINDOW_SUM_SQL = (

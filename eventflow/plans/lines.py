@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventflow.functions.parsing import parse_call_lines
 from eventflow.operators import transforms
 from eventflow.schemas import CALL_FIELDS
+from eventflow.session import view_name
 from eventflow.sources.tables import call_deliveries, read_table, request_deliveries
 
 
@@ -34,9 +35,10 @@ def ingest_call_lines(spark: SparkSession, lines: DataFrame, calls_out: str, qua
     return {"ok": counts.get("ok", 0), "rejected": counts.get("rejected", 0)}
 
 
-def stream_view_positive_duration(spark: SparkSession, data_dir: str, view: str = "parsed_calls") -> DataFrame:
+def stream_view_positive_duration(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
     """Parsed ok lines registered as a view, then ``duration > 0`` selected by SQL (batch form; the
     streaming form is ``eventflow.streaming.calls.positive_duration_stream``)."""
+    view = view or view_name("parsed_calls")
     parsed_lines(spark, data_dir).where(F.col("status") == "ok").drop("status", "path") \
         .createOrReplaceTempView(view)
     return spark.sql(f"SELECT offset, {', '.join(CALL_FIELDS)} FROM {view} WHERE duration > 0")

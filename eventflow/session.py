@@ -76,6 +76,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def view_name(prefix: str) -> str:
+    """A temporary view name unique to one run of a job, so concurrent jobs in a session never share one."""
+    return f"{prefix}_{uuid.uuid4().hex[:8]}"
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:")
 

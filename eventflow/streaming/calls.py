@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.parsing import parse_call_lines
 from eventflow.schemas import CALL_FIELDS, CALL_LOG, CALL_LOG_LINE
+from eventflow.session import view_name
 from eventflow.sinks.files import write_hourly_call_lines
 from eventflow.streaming.runner import BatchTable, await_done
 
@@ -38,9 +39,11 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
 def start_windowed_sql(spark: SparkSession, calls: DataFrame, sql: str, keys: list[str], output: str,
                        checkpoint: str, view: str = "station_calls", available_now: bool = True) -> StreamingQuery:
     """Run a grouped SQL query over a streaming view in update mode; each batch's updated groups go to
-    ``output`` idempotently, and the state and offsets to ``checkpoint``."""
-    calls.createOrReplaceTempView(view)
-    result = spark.sql(sql)
+    ``output`` idempotently, and the state and offsets to ``checkpoint``. ``sql`` names the view ``view``;
+    the stream is registered under a name unique to this run, substituted into the query."""
+    unique = view_name(view)
+    calls.createOrReplaceTempView(unique)
+    result = spark.sql(sql.replace(view, unique))
     table = BatchTable(output)
     w = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
@@ -57,6 +60,7 @@ def positive_duration_stream(spark: SparkSession, lines_path: str, output: str,
     rejected lines are counted per batch into ``output/rejected`` instead of failing the job."""
     lines = spark.readStream.schema(CALL_LOG_LINE).parquet(lines_path)
     parsed = parse_call_lines(lines, keep=["offset"])
+    view = view_name(view)
     parsed.createOrReplaceTempView(view + "_all")
     spark.sql(f"SELECT offset, {', '.join(CALL_FIELDS)} FROM {view}_all WHERE status = 'ok'") \
         .createOrReplaceTempView(view)
