@@ -85,6 +85,11 @@ JOBS = {
     "stream_word_count": streams.stream_word_count,
     "station_call_count_stream": streams.station_call_count_stream,
     "max_duration_stream": streams.max_duration_stream,
+    "hourly_call_file_archive_stream": streams.hourly_call_file_archive_stream,
+    "sql_tumble_success_duration_stream": streams.sql_tumble_success_duration_stream,
+    "queue_call_ingest_stream": streams.queue_call_ingest_stream,
+    "queue_value_source_stream": streams.queue_value_source_stream,
+    "queue_word_count_publish_stream": streams.queue_word_count_publish_stream,
     "exactly_once_call_sink": streams.exactly_once_call_sink,
     # generators
     "synthetic_call_generation": generation.synthetic_call_generation,

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from eventflow.functions.tokens import lower_token_array
+from eventflow.plans.calls import MAX_DURATION_SQL, TUMBLE_SUM_SQL
+from eventflow.schemas import CALL_FIELDS
 from eventflow.session import scratch_dir
+from eventflow.sinks.files import write_hourly_call_lines
+from eventflow.sinks.queue import keyed_messages
 from eventflow.sources.csv_tables import CALL_TABLE_DDL, declare_csv_table, declare_csv_table_sql
 from eventflow.sources.tables import table_stream
 from eventflow.streaming import calls as call_streams
 from eventflow.streaming import word_count
+from eventflow.streaming.queue import start_queue_ingest
 from eventflow.streaming.runner import BatchTable, await_done
 
 
@@ -70,5 +76,63 @@ def station_call_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_duration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest successful call per station by SQL on the call stream, a new row whenever a station's maximum
     changes; the final maxima."""
-    from eventflow.plans.calls import MAX_DURATION_SQL
     return _updating_sql(spark, data_dir, MAX_DURATION_SQL.format(calls="station_calls"), ["sid"], "max-duration")
+
+
+def hourly_call_file_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call deliveries from the call stream archived as text lines into hourly processing-time folders, with
+    a checkpoint; the lines read back with their hour bucket."""
+    out, ckpt = scratch_dir(spark, "call-archive"), scratch_dir(spark, "call-archive-ckpt")
+    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
+    await_done(write_hourly_call_lines(calls, out, checkpoint=ckpt, available_now=True))
+    return spark.read.text(out).select("bucket", F.col("value").alias("line"))
+
+
+def sql_tumble_success_duration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL sum of successful durations per station per 5 s event-time window over a registered streaming
+    view, checkpointed; the final sum of every window."""
+    return _updating_sql(spark, data_dir, TUMBLE_SUM_SQL, ["sid", "window_start"], "tumble-sum")
+
+
+def queue_call_ingest_stream(spark: SparkSession, data_dir: str, topic: str = "station-calls") -> DataFrame:
+    """Call-log lines of the calls topic consumed as a stream from the earliest offset, redeliveries dropped,
+    ok rows and quarantined payloads written per batch; both read back, with a status."""
+    out, ckpt = scratch_dir(spark, "queue-ingest"), scratch_dir(spark, "queue-ingest-ckpt")
+    await_done(start_queue_ingest(table_stream(spark, data_dir, "queue_records"), out, ckpt, topic))
+    ok = BatchTable(f"{out}/calls").read_all(spark).drop("batch_id").withColumn("status", F.lit("ok"))
+    bad = BatchTable(f"{out}/quarantine").read_all(spark).select(
+        "partition", "offset", *[F.lit(None).cast(t).alias(c) for c, t in
+                                 zip(CALL_FIELDS, ["string"] * 4 + ["bigint"] * 2)],
+        F.lit("rejected").alias("status"))
+    return ok.unionByName(bad)
+
+
+def queue_value_source_stream(spark: SparkSession, data_dir: str, topic: str = "text-lines") -> DataFrame:
+    """One topic's record values as text, consumed as a stream from the earliest offset with a checkpoint."""
+    out, ckpt = scratch_dir(spark, "queue-values"), scratch_dir(spark, "queue-values-ckpt")
+    recs = (table_stream(spark, data_dir, "queue_records").where(F.col("topic") == topic)
+            .select("partition", "offset", F.col("value").cast("string").alias("value"))
+            .dropDuplicates(["partition", "offset"]))
+    table = BatchTable(out)
+    await_done(recs.writeStream.option("checkpointLocation", ckpt).foreachBatch(table.write)
+               .trigger(availableNow=True).start())
+    return table.read_all(spark).drop("batch_id")
+
+
+def queue_word_count_publish_stream(spark: SparkSession, data_dir: str, topic: str = "text-lines") -> DataFrame:
+    """Running lower-cased word counts of the text topic, consumed as a stream; every update is published
+    keyed by word to a topic kept as per-batch files (``eventflow.sinks.queue.publish`` sends the same
+    messages to Kafka). The result is the topic compacted to the last value per key."""
+    out, ckpt = scratch_dir(spark, "word-topic"), scratch_dir(spark, "word-topic-ckpt")
+    recs = (table_stream(spark, data_dir, "queue_records")
+            .where((F.col("topic") == topic) & F.col("value").isNotNull())
+            .dropDuplicates(["partition", "offset"]))
+    words = recs.select(F.explode(lower_token_array(F.col("value").cast("string"))).alias("word"))
+    messages = keyed_messages(words.groupBy("word").agg(F.count("*").alias("n")), "word", "n")
+    table = BatchTable(out)
+    await_done(messages.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+               .foreachBatch(table.write).trigger(availableNow=True).start())
+    published = table.read_all(spark).select(F.col("key").cast("string").alias("key"),
+                                             F.col("value").cast("string").alias("value"), "batch_id")
+    last = Window.partitionBy("key").orderBy(F.col("batch_id").desc())
+    return published.withColumn("_rn", F.row_number().over(last)).where("_rn = 1").select("key", "value")
