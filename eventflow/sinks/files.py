@@ -58,7 +58,8 @@ def write_hourly_call_lines(calls: DataFrame, path: str, time_col: str = "ingest
     if calls.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming file sink requires a checkpoint location")
-        w = (lines.writeStream.format("text").partitionBy("bucket").option("path", path)
+        # one task per hour folder and micro-batch: few files, each bounded by the trigger size
+        w = (lines.repartition("bucket").writeStream.format("text").partitionBy("bucket").option("path", path)
              .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", n))
         if available_now:
             w = w.trigger(availableNow=True)
