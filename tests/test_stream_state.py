@@ -175,3 +175,27 @@ def test_slow_request_stream_equals_batch(spark, sf001):
     got = table.read_all(spark).drop("batch_id")
     want = slow_request_sequence_match(spark, sf001)
     assert want.count() > 0 and same_multiset(got, want)
+
+
+def test_count_trigger_stream_equals_batch(spark, sf0001):
+    from eventflow.functions.tokens import lower_token_array
+    from eventflow.plans.text import count_trigger_word_sum
+    from eventflow.schemas import TEXT_LINE
+    src = os.path.join(tempfile.mkdtemp(prefix="ct-src-"), "lines")
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet")
+    for lo, hi in ((None, 150), (150, 300), (300, None)):  # line ranges in feed order, one file each
+        part = lines if lo is None else lines.where(F.col("line_id") > lo)
+        part = part if hi is None else part.where(F.col("line_id") <= hi)
+        part.coalesce(1).write.mode("append").parquet(src)
+    words = (spark.readStream.schema(TEXT_LINE).option("maxFilesPerTrigger", 1).parquet(src)
+             .select("line_id", F.posexplode(lower_token_array(F.col("value"))).alias("pos", "word"))
+             .withColumn("one", F.lit(1).cast("long")))
+    out, ckpt = tempfile.mkdtemp(prefix="ct-out-"), tempfile.mkdtemp(prefix="ct-ckpt-")
+    table = BatchTable(out)
+    q = (keyed_fold(words, "word", ["line_id", "pos"], "one", "count_trigger", size=11).writeStream
+         .outputMode("append").option("checkpointLocation", ckpt).foreachBatch(table.write)
+         .trigger(availableNow=True).start())
+    await_done(q)
+    got = table.read_all(spark).select("word", F.col("window_no").alias("group_no"), F.col("total").alias("word_sum"))
+    want = count_trigger_word_sum(spark, sf0001)
+    assert want.count() > 0 and same_multiset(got, want)
