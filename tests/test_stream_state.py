@@ -199,3 +199,25 @@ def test_count_trigger_stream_equals_batch(spark, sf0001):
     got = table.read_all(spark).select("word", F.col("window_no").alias("group_no"), F.col("total").alias("word_sum"))
     want = count_trigger_word_sum(spark, sf0001)
     assert want.count() > 0 and same_multiset(got, want)
+
+
+def test_triple_fail_stream_equals_batch(spark, call_files, sf0001):
+    import shutil
+    import time
+    from eventflow.streaming.patterns import triple_fail_stream
+    src = os.path.join(tempfile.mkdtemp(prefix="tf-src-"), "calls")
+    os.makedirs(src)
+    files = [f for f in os.listdir(call_files) if f.endswith(".parquet")]
+    for f in sorted(files, key=lambda f: os.path.getmtime(os.path.join(call_files, f))):
+        shutil.copy(os.path.join(call_files, f), os.path.join(src, f))
+        time.sleep(0.01)
+    # a failed call past every event time, so buffered calls are released at the end
+    spark.createDataFrame([(10**12, "~end", None, "~end", "fail", 4 * 10**12, 0, None)], CALL_LOG) \
+        .coalesce(1).write.mode("append").parquet(src)
+    s = spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(src).dropDuplicates(["seq"])
+    out, ckpt = tempfile.mkdtemp(prefix="tf-out-"), tempfile.mkdtemp(prefix="tf-ckpt-")
+    table = BatchTable(out)
+    await_done(triple_fail_stream(s, sentinel_key="~end").writeStream.outputMode("append")
+               .option("checkpointLocation", ckpt).foreachBatch(table.write).trigger(availableNow=True).start())
+    want = calls.callee_triple_fail_sequence(spark, sf0001)
+    assert want.count() > 0 and same_multiset(table.read_all(spark).drop("batch_id"), want)
