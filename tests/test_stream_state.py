@@ -221,3 +221,45 @@ def test_triple_fail_stream_equals_batch(spark, call_files, sf0001):
                .option("checkpointLocation", ckpt).foreachBatch(table.write).trigger(availableNow=True).start())
     want = calls.callee_triple_fail_sequence(spark, sf0001)
     assert want.count() > 0 and same_multiset(table.read_all(spark).drop("batch_id"), want)
+
+
+@pytest.fixture(scope="module")
+def line_files(spark, sf0001):
+    from eventflow.schemas import TEXT_LINE
+    src = os.path.join(tempfile.mkdtemp(prefix="wl-src-"), "lines")
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet")
+    for lo, hi in ((None, 150), (150, 300), (300, None)):  # line ranges in feed order, one file each
+        part = lines if lo is None else lines.where(F.col("line_id") > lo)
+        part = part if hi is None else part.where(F.col("line_id") <= hi)
+        part.coalesce(1).write.mode("append").parquet(src)
+    # a line read long after the others, so every window and session closes
+    spark.createDataFrame([(10**9, "end", None, "")], TEXT_LINE) \
+        .withColumn("received_at", F.lit("2100-01-01 00:00:00").cast("timestamp")) \
+        .coalesce(1).write.mode("append").parquet(src)
+    return src
+
+
+def _window_stream(spark, line_files, build):
+    from eventflow.schemas import TEXT_LINE
+    lines = spark.readStream.schema(TEXT_LINE).option("maxFilesPerTrigger", 1).parquet(line_files)
+    out, ckpt = tempfile.mkdtemp(prefix="ws-out-"), tempfile.mkdtemp(prefix="ws-ckpt-")
+    table = BatchTable(out)
+    await_done(build(lines).writeStream.outputMode("append").option("checkpointLocation", ckpt)
+               .foreachBatch(table.write).trigger(availableNow=True).start())
+    return table.read_all(spark).drop("batch_id")
+
+
+def test_tumbling_and_sliding_word_streams(spark, line_files, sf0001):
+    from eventflow.plans import text
+    from eventflow.streaming.windows import windowed_word_count_stream
+    got = _window_stream(spark, line_files, lambda s: windowed_word_count_stream(s, 5))
+    assert same_multiset(got, text.tumbling_word_count(spark, sf0001))
+    got = _window_stream(spark, line_files, lambda s: windowed_word_count_stream(s, 10, 5))
+    assert same_multiset(got, text.sliding_word_count(spark, sf0001))
+
+
+def test_session_word_stream(spark, line_files, sf0001):
+    from eventflow.plans import text
+    from eventflow.streaming.windows import session_word_count_stream
+    got = _window_stream(spark, line_files, lambda s: session_word_count_stream(s, 10))
+    assert same_multiset(got, text.session_word_count(spark, sf0001))
