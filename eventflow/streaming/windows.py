@@ -32,3 +32,14 @@ def session_word_count_stream(lines: DataFrame, gap_s: int = 10, delay_s: float
     s = F.session_window(F.col("received_at"), seconds(gap_s))
     return (_words(lines, delay_s).groupBy("word", s.alias("s")).agg(F.count("*").alias("count"))
             .select("word", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "count"))
+
+
+def windowed_stream(events: DataFrame, keys: list[str], time_col: str, size_s: int, slide_s: int | None,
+                    aggs: list, delay_s: float = 0) -> DataFrame:
+    """Any aggregation per (keys, window of ``time_col``) on a stream, emitted once per closed window:
+    columns keys, window_start, window_end and the aggregates."""
+    w = time_window(F.col(time_col), size_s, slide_s)
+    grouped = events.withWatermark(time_col, seconds(delay_s)).groupBy(*keys, w.alias("w")).agg(*aggs)
+    values = [c for c in grouped.columns if c not in (*keys, "w")]
+    return grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          *values)

@@ -263,3 +263,41 @@ def test_session_word_stream(spark, line_files, sf0001):
     from eventflow.streaming.windows import session_word_count_stream
     got = _window_stream(spark, line_files, lambda s: session_word_count_stream(s, 10))
     assert same_multiset(got, text.session_word_count(spark, sf0001))
+
+
+def test_processing_time_call_window_streams(spark, call_files, sf0001):
+    import shutil
+    import time
+    from eventflow.plans.calls import CALL_COLUMNS
+    from eventflow.streaming.windows import windowed_stream
+    src = os.path.join(tempfile.mkdtemp(prefix="cw-src-"), "calls")
+    os.makedirs(src)
+    files = [f for f in os.listdir(call_files) if f.endswith(".parquet")]
+    for f in sorted(files, key=lambda f: os.path.getmtime(os.path.join(call_files, f))):
+        shutil.copy(os.path.join(call_files, f), os.path.join(src, f))
+        time.sleep(0.01)
+    # a delivery received long after the others, so every window closes; it is left out of the results
+    spark.createDataFrame([(10**12, "~end", None, None, "busy", 0, 0, None)], CALL_LOG) \
+        .withColumn("ingest_ts", F.lit("2100-01-01 00:00:00").cast("timestamp")).coalesce(1) \
+        .write.mode("append").parquet(src)
+
+    def run(build):
+        s = spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(src).dropDuplicates(["seq"])
+        out, ckpt = tempfile.mkdtemp(prefix="cw-out-"), tempfile.mkdtemp(prefix="cw-ckpt-")
+        table = BatchTable(out)
+        await_done(build(s).writeStream.outputMode("append").option("checkpointLocation", ckpt)
+                   .foreachBatch(table.write).trigger(availableNow=True).start())
+        return table.read_all(spark).drop("batch_id")
+
+    per_station = run(lambda s: windowed_stream(s, ["sid"], "ingest_ts", 5, None,
+                                                [F.sum("duration").alias("duration_sum")]))
+    assert same_multiset(per_station.where("sid <> '~end'"), calls.station_window_duration_sum(spark, sf0001))
+    top = F.max_by(F.struct(*CALL_COLUMNS), F.struct("duration", "seq")).alias("top")
+    longest = run(lambda s: windowed_stream(s, [], "ingest_ts", 5, None, [top]))
+    longest = longest.select("window_start", "window_end", *[F.col(f"top.{c}").alias(c) for c in CALL_COLUMNS])
+    assert same_multiset(longest.where("sid <> '~end'"), calls.all_stations_longest_call_tumbling(spark, sf0001))
+    # the closing delivery contributes no duration, so its own windows sum to null and are left out
+    kept_duration = F.sum(F.when(F.col("sid") != "~end", F.col("duration"))).alias("duration_sum")
+    sliding = run(lambda s: windowed_stream(s, [], "ingest_ts", 5, 3, [kept_duration]))
+    assert same_multiset(sliding.where("duration_sum IS NOT NULL"),
+                         calls.all_stations_sliding_duration_sum(spark, sf0001))
