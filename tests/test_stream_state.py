@@ -301,3 +301,35 @@ def test_processing_time_call_window_streams(spark, call_files, sf0001):
     sliding = run(lambda s: windowed_stream(s, [], "ingest_ts", 5, 3, [kept_duration]))
     assert same_multiset(sliding.where("duration_sum IS NOT NULL"),
                          calls.all_stations_sliding_duration_sum(spark, sf0001))
+
+
+def test_event_time_call_window_streams(spark, call_files, sf0001):
+    import shutil
+    import time
+    from eventflow.streaming.windows import windowed_stream
+    src = os.path.join(tempfile.mkdtemp(prefix="ew-src-"), "calls")
+    os.makedirs(src)
+    files = [f for f in os.listdir(call_files) if f.endswith(".parquet")]
+    for f in sorted(files, key=lambda f: os.path.getmtime(os.path.join(call_files, f))):
+        shutil.copy(os.path.join(call_files, f), os.path.join(src, f))
+        time.sleep(0.01)
+    # a call far past every event time, so every window closes; its own windows are left out
+    spark.createDataFrame([(10**12, "~end", None, None, "busy", 4 * 10**12, 0, None)], CALL_LOG) \
+        .coalesce(1).write.mode("append").parquet(src)
+
+    def run(build):
+        s = (spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(src).dropDuplicates(["seq"])
+             .withColumn("ts", F.timestamp_millis("call_time")))
+        out, ckpt = tempfile.mkdtemp(prefix="ew-out-"), tempfile.mkdtemp(prefix="ew-ckpt-")
+        table = BatchTable(out)
+        await_done(build(s).writeStream.outputMode("append").option("checkpointLocation", ckpt)
+                   .foreachBatch(table.write).trigger(availableNow=True).start())
+        return table.read_all(spark).drop("batch_id").where("sid <> '~end'")
+
+    delay = 7 * 3600  # above the calls' worst arrival delay, so no call is dropped as late
+    counts = run(lambda s: windowed_stream(s, ["sid"], "ts", 5, None, [F.count("sid").alias("count")], delay))
+    assert same_multiset(counts, calls.table_tumble_call_count(spark, sf0001))
+    hop = run(lambda s: windowed_stream(s.where("call_type = 'success' OR sid = '~end'"), ["sid"], "ts", 10, 5,
+                                        [F.sum("duration").alias("duration_sum")], delay))
+    assert same_multiset(hop.select("sid", "duration_sum", "window_start", "window_end"),
+                         calls.sql_hop_success_duration(spark, sf0001))
