@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from eventflow.schemas import CALL_FIELDS
 
-_STRIP = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# The characters the JVM's String.trim removes from both ends: U+0000 to U+0020.
+_CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
 def strip_control(c: Column) -> Column:
     """Strip leading and trailing characters U+0000-U+0020 (the JVM ``trim`` rule, tabs included)."""
-    return F.regexp_replace(c, _STRIP, "")
+    return F.btrim(c, F.lit(_CONTROL_AND_SPACE))
 
 
 def parsed_call_columns(value: Column) -> dict[str, Column]:
