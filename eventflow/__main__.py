@@ -5,6 +5,7 @@
     python -m eventflow wordcount --input TEXT_FILES --output OUT
     python -m eventflow ingest --input CALL_LINES_TABLE --output OUT
     python -m eventflow stream-wordcount --input LINE_FILES --output OUT --checkpoint CKPT
+    python -m eventflow lateness --input DATA_DIR --output OUT   (OUT/counts and OUT/dropped)
 
 ``DATA_DIR`` holds one Parquet table per name (``call_logs.parquet``, ``text_lines.parquet``, ...). Jobs that
 keep state or write sinks use ``spark.checkpoint.dir`` (set it to a shared folder on a cluster).
@@ -23,7 +24,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list")
     run = sub.add_parser("run")
     run.add_argument("job")
-    for sp in (run, sub.add_parser("wordcount"), sub.add_parser("ingest"), sub.add_parser("stream-wordcount")):
+    for sp in (run, sub.add_parser("wordcount"), sub.add_parser("ingest"), sub.add_parser("stream-wordcount"),
+               sub.add_parser("lateness")):
         sp.add_argument("--input", required=True)
         sp.add_argument("--output", required=True)
         sp.add_argument("--format", default="parquet")
@@ -53,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         counts = ingest_call_lines(spark, spark.read.parquet(args.input), f"{args.output}/calls",
                                    f"{args.output}/quarantine")
         print(json.dumps(counts))
+    elif args.cmd == "lateness":
+        from eventflow.plans.calls import write_lateness_outputs
+        print(json.dumps(write_lateness_outputs(spark, args.input, f"{args.output}/counts", f"{args.output}/dropped")))
     elif args.cmd == "stream-wordcount":
         from eventflow.streaming.runner import await_done
         from eventflow.streaming.word_count import line_stream, start_word_count

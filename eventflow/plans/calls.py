@@ -440,3 +440,18 @@ def station_peak_concurrent_calls(spark: SparkSession, data_dir: str, block_ms:
     starts = running.where(F.col("delta") == 1).withColumn("ts", millis_to_ts(F.col("t")))
     return (starts.groupBy("sid", F.window("ts", "1 hour").start.alias("hour_start"))
                   .agg(F.count("*").alias("starts"), F.max("in_progress").cast("long").alias("peak_in_progress")))
+
+
+def write_lateness_outputs(spark: SparkSession, data_dir: str, counts_out: str, side_out: str) -> dict:
+    """One classification pass serving both outputs of the allowed-lateness window: the per-window counts of
+    on-time and late successes to ``counts_out`` and the dropped successes to ``side_out``; returns their
+    row counts. ``eventflow.streaming.lateness`` is the streaming form."""
+    routed = success_lateness(_raw_calls(spark, data_dir, *CALL_FIELDS)).persist()
+    try:
+        counts = (routed.where(F.col("route") != "dropped")
+                        .groupBy("sid", "window_start", "window_end").agg(F.count("*").alias("call_count")))
+        counts.write.mode("overwrite").parquet(counts_out)
+        routed.where(F.col("route") == "dropped").select(*CALL_COLUMNS).write.mode("overwrite").parquet(side_out)
+    finally:
+        routed.unpersist()
+    return {"windows": spark.read.parquet(counts_out).count(), "dropped": spark.read.parquet(side_out).count()}

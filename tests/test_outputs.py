@@ -56,3 +56,12 @@ def test_command_line_runs_a_job(sf0001):
     assert r.returncode == 0, r.stderr[-2000:]
     import pyarrow.parquet as pq
     assert pq.read_table(out).num_rows > 0
+
+
+def test_lateness_outputs_written_separately(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="late-")
+    n = calls.write_lateness_outputs(spark, sf0001, f"{root}/counts", f"{root}/dropped")
+    from tests.compare import same_multiset
+    assert same_multiset(spark.read.parquet(f"{root}/counts"), calls.allowed_lateness_success_count(spark, sf0001))
+    assert same_multiset(spark.read.parquet(f"{root}/dropped"), calls.late_call_side_output(spark, sf0001))
+    assert n["windows"] > 0 and n["dropped"] > 0
