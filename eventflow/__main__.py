@@ -6,6 +6,7 @@
     python -m eventflow ingest --input CALL_LINES_TABLE --output OUT
     python -m eventflow stream-wordcount --input LINE_FILES --output OUT --checkpoint CKPT
     python -m eventflow lateness --input DATA_DIR --output OUT   (OUT/counts and OUT/dropped)
+    python -m eventflow routes JOB --input DATA_DIR --output OUT  (one folder per route, e.g. OUT/route=fail)
 
 ``DATA_DIR`` holds one Parquet table per name (``call_logs.parquet``, ``text_lines.parquet``, ...). Jobs that
 keep state or write sinks use ``spark.checkpoint.dir`` (set it to a shared folder on a cluster).
@@ -24,8 +25,10 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list")
     run = sub.add_parser("run")
     run.add_argument("job")
+    routes = sub.add_parser("routes")
+    routes.add_argument("job")
     for sp in (run, sub.add_parser("wordcount"), sub.add_parser("ingest"), sub.add_parser("stream-wordcount"),
-               sub.add_parser("lateness")):
+               sub.add_parser("lateness"), routes):
         sp.add_argument("--input", required=True)
         sp.add_argument("--output", required=True)
         sp.add_argument("--format", default="parquet")
@@ -39,14 +42,22 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from eventflow.session import build_session
-    conf = {"spark.checkpoint.dir": args.checkpoint} if args.checkpoint and args.cmd == "run" else {}
+    conf = {"spark.checkpoint.dir": args.checkpoint} if args.checkpoint and args.cmd in ("run", "routes") else {}
     spark = build_session(args.master, "eventflow-" + args.cmd, conf)
-    if args.cmd == "run":
+    if args.cmd in ("run", "routes"):
         from eventflow.jobs import JOBS
         if args.job not in JOBS:
             print(f"unknown job {args.job}; see `python -m eventflow list`", file=sys.stderr)
             return 2
-        JOBS[args.job](spark, args.input).write.mode("overwrite").format(args.format).save(args.output)
+        result = JOBS[args.job](spark, args.input)
+        if args.cmd == "routes":
+            from eventflow.operators.transforms import write_routes
+            if "route" not in result.columns:
+                print(f"{args.job} has no route column", file=sys.stderr)
+                return 2
+            write_routes(result, args.output, fmt=args.format)
+        else:
+            result.write.mode("overwrite").format(args.format).save(args.output)
     elif args.cmd == "wordcount":
         from eventflow.plans.text import word_count_files
         word_count_files(spark, args.input).write.mode("overwrite").format(args.format).save(args.output)
