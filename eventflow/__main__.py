@@ -1,7 +1,7 @@
 """Command line: run a named job over a folder of tables and write its result.
 
     python -m eventflow list
-    python -m eventflow run JOB --input DATA_DIR --output OUT [--format parquet] [--master local[8]]
+    python -m eventflow run JOB --input DATA_DIR --output OUT [--format parquet] [--master local[8]] [--table T]
     python -m eventflow wordcount --input TEXT_FILES --output OUT
     python -m eventflow ingest --input CALL_LINES_TABLE --output OUT
     python -m eventflow stream-wordcount --input LINE_FILES --output OUT --checkpoint CKPT
@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list")
     run = sub.add_parser("run")
     run.add_argument("job")
+    run.add_argument("--table", default=None, help="also save the result as this catalog table")
     routes = sub.add_parser("routes")
     routes.add_argument("job")
     for sp in (run, sub.add_parser("wordcount"), sub.add_parser("ingest"), sub.add_parser("stream-wordcount"),
@@ -56,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
                 print(f"{args.job} has no route column", file=sys.stderr)
                 return 2
             write_routes(result, args.output, fmt=args.format)
+        elif args.table:
+            result.write.mode("overwrite").format(args.format).option("path", args.output).saveAsTable(args.table)
         else:
             result.write.mode("overwrite").format(args.format).save(args.output)
     elif args.cmd == "wordcount":
