@@ -66,17 +66,25 @@ def block_of(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
+MAX_ROWS_PER_BLOCK_CONF = "spark.eventflow.scan.maxRowsPerBlock"
+DEFAULT_MAX_ROWS_PER_BLOCK = 1 << 22
+
+
 def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = None,
-                    max_rows_per_block: int = 1 << 22) -> Column | None:
+                    max_rows_per_block: int | None = None) -> Column | None:
     """Block expression over an integer order column, sized from the data with one small aggregate.
 
     Returns ``None`` when the whole input fits in one block (at most ``max_rows_per_block`` rows): then no
     key can outgrow a task and a plain window per key is used. Otherwise the order range is cut into
     ``max(target_blocks, rows / max_rows_per_block)`` equal ranges; ``target_blocks`` defaults to four per
-    core of the cluster.
+    core of the cluster. ``max_rows_per_block`` defaults to the session setting
+    ``spark.eventflow.scan.maxRowsPerBlock`` (4M rows when unset).
     """
+    spark = df.sparkSession
     if target_blocks is None:
-        target_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
+        target_blocks = 4 * spark.sparkContext.defaultParallelism
+    if max_rows_per_block is None:
+        max_rows_per_block = int(spark.conf.get(MAX_ROWS_PER_BLOCK_CONF, str(DEFAULT_MAX_ROWS_PER_BLOCK)))
     r = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if r["n"] <= max_rows_per_block or r["lo"] is None:
         return None
