@@ -9,6 +9,7 @@ The library is a set of plain functions over Spark DataFrames:
 * ``eventflow.sinks``     writers for text files, JDBC tables, key-value hashes, queues and idempotent tables
 * ``eventflow.streaming`` Structured Streaming forms of the jobs, with checkpoints and restarts
 * ``eventflow.plans``     the named jobs, each a function ``(spark, data_dir) -> DataFrame``
+* ``eventflow.jobs``      the catalogue of job names used by the command line (``python -m eventflow``)
 """
 
 __version__ = "0.1.0"
