@@ -11,16 +11,20 @@ from eventflow.schemas import TEXT_LINE
 from eventflow.streaming.runner import BatchTable, await_done, run_batches
 
 
-def line_stream(spark: SparkSession, path: str, fmt: str = "parquet", schema=TEXT_LINE,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, path: str | None, fmt: str = "parquet", schema=TEXT_LINE,
+                max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """An unbounded stream of text lines from files arriving under ``path`` (replayable: the checkpoint
-    records which files each batch read)."""
+    records which files each batch read). Other sources pass their settings as ``options``, for example
+    ``fmt="kafka"`` with ``subscribe`` and ``kafka.bootstrap.servers`` (then ``path`` is None); a socket
+    source is not replayable and suits only tries on one machine."""
     r = spark.readStream.format(fmt)
-    if fmt != "text":
+    if fmt not in ("text", "kafka", "socket", "rate"):
         r = r.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.load(path)
+    for k, v in options.items():
+        r = r.option(k, v)
+    return r.load(path) if path is not None else r.load()
 
 
 def running_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
