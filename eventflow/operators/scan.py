@@ -113,8 +113,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
     """Add one column per spec holding its running aggregate per ``keys`` along ``order``.
 
     ``keys`` may be empty for a scan over the whole input (for example a global watermark); the prefix step
-    then runs over the block table alone, whose size is bounded by the number of blocks. Key values must not
-    be null (filter them first); ``order`` must be unique within a key for a deterministic result.
+    then runs over the block table alone, whose size is bounded by the number of blocks. Key and order values
+    must not be null (filter such rows first: a null block joins nothing); ``order`` must be unique within a
+    key for a deterministic result.
 
     ``block`` is a block expression or the name of an existing block column (kept in the output); ``None``
     (what ``balanced_blocks`` returns for inputs that fit in one block) runs one window per key.
