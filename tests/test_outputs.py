@@ -65,3 +65,16 @@ def test_lateness_outputs_written_separately(spark, sf0001):
     assert same_multiset(spark.read.parquet(f"{root}/counts"), calls.allowed_lateness_success_count(spark, sf0001))
     assert same_multiset(spark.read.parquet(f"{root}/dropped"), calls.late_call_side_output(spark, sf0001))
     assert n["windows"] > 0 and n["dropped"] > 0
+
+
+def test_jdbc_rows_are_six_text_columns(spark, odd):
+    from eventflow.sinks.jdbc import VARCHAR_COLUMNS, as_text_columns
+    from eventflow.sources.tables import call_deliveries
+    calls_df = call_deliveries(spark, odd)
+    rows = as_text_columns(calls_df)
+    assert rows.dtypes == [(c, "string") for c in ["sid", "call_out", "call_in", "call_type", "call_time", "duration"]]
+    assert VARCHAR_COLUMNS.count("varchar(255)") == 6
+    assert rows.count() == calls_df.count()
+    # numbers as plain decimal text, nulls kept as nulls
+    assert rows.where(~F.col("call_time").rlike("^-?[0-9]+$")).count() == 0
+    assert rows.where(F.col("call_out").isNull()).count() == calls_df.where(F.col("call_out").isNull()).count()
