@@ -39,7 +39,10 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.cmd == "list":
         from eventflow.jobs import JOBS
-        print("\n".join(sorted(JOBS)))
+        width = max(map(len, JOBS))
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name.ljust(width)}  {doc}")
         return 0
 
     from eventflow.session import build_session

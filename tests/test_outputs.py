@@ -49,7 +49,8 @@ def test_command_line_runs_a_job(sf0001):
     env = {**os.environ, "PYTHONPATH": root}
     names = subprocess.run([sys.executable, "-m", "eventflow", "list"], capture_output=True, text=True, env=env,
                            cwd=root, timeout=120)
-    assert "longest_success_call_tumbling" in names.stdout.split()
+    listed = [line.split()[0] for line in names.stdout.splitlines() if line.strip()]
+    assert "longest_success_call_tumbling" in listed
     r = subprocess.run([sys.executable, "-m", "eventflow", "run", "station_filter", "--input", sf0001,
                         "--output", out, "--master", "local[2]"], capture_output=True, text=True, env=env,
                        cwd=root, timeout=300)
