@@ -41,8 +41,10 @@ def main(argv: list[str] | None = None) -> int:
         from eventflow.jobs import JOBS
         width = max(map(len, JOBS))
         for name in sorted(JOBS):
-            doc = (JOBS[name].__doc__ or "").strip().split("\n")[0]
-            print(f"{name.ljust(width)}  {doc}")
+            summary = " ".join((JOBS[name].__doc__ or "").strip().split("\n\n")[0].split())
+            if len(summary) > 110:
+                summary = summary[:107].rsplit(" ", 1)[0] + " ..."
+            print(f"{name.ljust(width)}  {summary}")
         return 0
 
     from eventflow.session import build_session
