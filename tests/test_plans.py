@@ -64,3 +64,14 @@ def test_keyed_scans_partition_by_key_and_block(spark, odd):
         p = plan(df)
         assert _windows_without_keys(p) == 0
         assert re.search(r"hashpartitioning\([^)]*_ef_blk", p)
+
+
+@pytest.mark.parametrize("job,schema", [
+    (calls.call_time_localize, "struct<seq:bigint,call_time:bigint>"),
+    (calls.running_duration_sum, "struct<seq:bigint,sid:string,duration:bigint>"),
+    (calls.station_call_count, "struct<seq:bigint,sid:string>"),
+    (requests.visitor_api_request_counts, "struct<seq:bigint,visitor:string,api:string,cost_time:int>"),
+    (text.batch_word_count, "struct<value:string>"),
+])
+def test_only_needed_columns_are_read(spark, sf0001, job, schema):
+    assert f"ReadSchema: {schema}" in plan(job(spark, sf0001))
