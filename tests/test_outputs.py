@@ -79,3 +79,22 @@ def test_jdbc_rows_are_six_text_columns(spark, odd):
     # numbers as plain decimal text, nulls kept as nulls
     assert rows.where(~F.col("call_time").rlike("^-?[0-9]+$")).count() == 0
     assert rows.where(F.col("call_out").isNull()).count() == calls_df.where(F.col("call_out").isNull()).count()
+
+
+def test_library_imports_without_the_entry_module():
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = (
+        "import importlib, pkgutil, sys\n"
+        "class Block:\n"
+        "    def find_spec(self, name, path=None, target=None):\n"
+        "        if name.split('.')[0] in ('_checks', '__spark_entry__'):\n"
+        "            raise ImportError(name)\n"
+        "sys.meta_path.insert(0, Block())\n"
+        "import eventflow\n"
+        "for m in pkgutil.walk_packages(eventflow.__path__, 'eventflow.'):\n"
+        "    if not m.name.endswith('__main__'):\n"
+        "        importlib.import_module(m.name)\n"
+        "print('ok')\n")
+    r = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=root,
+                       env={**os.environ, "PYTHONPATH": root}, timeout=120)
+    assert r.returncode == 0 and r.stdout.strip() == "ok", r.stderr[-2000:]
