@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventflow.llm import exact_dedup, mixing, packing, quality_model, simhash
+from eventflow.llm import exact_dedup, language, licenses, mixing, packing, quality_model, quality_rules, secrets, simhash
+from eventflow.llm.storage import saved
 from eventflow.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 KEEP_SCORE = 0.3
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -31,8 +33,6 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups: fingerprints over shingles of four words, linked at up to four differing bits."""
-    from eventflow.llm.storage import saved
-
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     prints = saved(simhash.fingerprints(docs, shingle_words=4).drop("text"), "prints")
     groups = simhash.near_duplicates(prints, radius=4)
@@ -59,3 +59,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1 (repeating) takes."""
     made = mixing.mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return made.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside fold 2 of 4."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    fold = F.coalesce(quality_model.crc_fold("doc_id", 4), F.lit(-1))
+    model = language.train(docs.where(fold != 2))
+    return language.with_language(docs, model).select("doc_id", F.coalesce(quality_model.crc_fold("doc_id", 4) == 2, F.lit(False)).alias(
+        "held_out"), "lang_pred", "score", "spans")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan(read_table(spark, data_dir, "documents"), LICENSE_PHRASES)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether the quality rules keep it."""
+    return quality_rules.judge(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and the like, with a digest of the usual kinds."""
+    found = secrets.scan_versions(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    usual = F.filter("spans", lambda s: s["rule"] < len(secrets.RULES))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(rule.kind) for rule in secrets.RULES]
+    return found.select("doc_id", *counts, F.sha2(secrets.joined(usual).cast("binary"), 256).alias("base_sha256"),
+                        secrets.joined(F.col("spans")).alias("spans"))
