@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventflow.llm import exact_dedup, language, licenses, mixing, packing, quality_model, quality_rules, secrets, simhash
+from eventflow.llm import (exact_dedup, language, licenses, mixing, packing, passages, quality_model, quality_rules, secrets,
+                           simhash)
 from eventflow.llm.storage import saved
 from eventflow.sources.tables import read_table
 
@@ -31,6 +32,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another, exactly or nearly."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups: fingerprints over shingles of four words, linked at up to four differing bits."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
