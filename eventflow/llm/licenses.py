@@ -76,9 +76,10 @@ class NoticeIndex:
                 postings[word].append((number, place))
         self.postings = dict(postings)
         self.idf = {w: math.log((1 + documents) / (1 + frequency.get(w, 0))) for w in postings}
-        # a text without any of these can't hold enough of a notice's words: every notice has one among its rarest
         self.words = np.sort(np.array(list(postings), np.uint64))
-        self.leads = np.array(sorted({max(words, key=lambda w: (self.idf[w], w)) for words in self.templates}), np.uint64)
+        # so many of a notice's rarest words that a text without any of them can't hold enough of the notice
+        self.leads = np.array(sorted({w for words in self.templates for w in sorted(words, key=lambda w: (-self.idf[w], w))[
+            :int((1 - LEAST_MATCH) * len(words)) + 1]}), np.uint64)
 
     def find(self, hashes: np.ndarray) -> dict[str, float]:
         """Labels of the notices in one text, each with the best share of its words that are in place."""

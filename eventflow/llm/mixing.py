@@ -4,12 +4,14 @@ A source that is to give r times its size is taken floor(r) times whole; the res
 the same inclusion probability. The cube method draws that sample so that its token and document totals stay at what the
 probabilities promise: while more units are undecided than there are totals to hold, some direction leaves all totals as
 they are, and moving along it decides at least one unit. Documents go through this in groups of bounded size; the two or
-so that stay undecided in each group meet in new groups, until a last pair remains and is decided by chance.
+so that stay undecided in each group meet in new groups. In a source's last group a dozen units are kept back for the
+landing, where the choice that comes nearest to both totals is taken.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,22 @@ def cube_flight(chance: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
     return np.where(chance < _SURE, 0.0, np.where(chance > 1 - _SURE, 1.0, chance))
 
 
+def land(chance: np.ndarray, size: np.ndarray, seed: int, kept_back: int = 12) -> np.ndarray:
+    """Decide all units: the cube method for most, then the best of all choices for some ``kept_back`` of all sizes and
+    those that the cube method leaves."""
+    open_ = np.flatnonzero((chance > _SURE) & (chance < 1 - _SURE))
+    by_size = open_[np.argsort(size[open_], kind="stable")]
+    last = by_size[np.linspace(0, len(by_size) - 1, kept_back).astype(int)] if len(by_size) > kept_back else by_size
+    made = chance.astype(float)
+    rest = np.setdiff1d(np.arange(len(chance)), last)
+    made[rest] = cube_flight(chance[rest], size[rest], seed)
+    last = np.flatnonzero((made > _SURE) & (made < 1 - _SURE))
+    choices = np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1
+    off = np.abs(choices @ size[last] - made[last] @ size[last]) + np.abs(choices.sum(1) - made[last].sum())
+    made[last] = choices[off.argmin()]
+    return np.round(made)
+
+
 def source_targets(sizes: dict[str | None, int], weights: list[float], most: float) -> dict[str | None, float]:
     """Share the total size among sources by weight, with no source above ``most`` times its own size.
 
@@ -89,11 +107,11 @@ def mix(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 11
     units = units.join(share, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
     units = units.withColumns({"whole": F.floor(ratio), "chance": ratio - F.floor(ratio)})
     decided = _decide(units.select("doc_id", "source", "size", "rows", "chance"), seed)
-    same = [units[c].eqNullSafe(decided[c]) for c in ("doc_id", "source", "size")]
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in ("doc_id", "source", "size")]
     copies = (F.col("whole") + F.col("taken")).cast("long").alias("copies")
     return units.join(decided, same[0] & same[1] & same[2]).select(
-        units["doc_id"], units["source"], units["size"], "source_size", "target", copies,
-        F.explode(F.sequence(F.lit(1), units["rows"])).alias("row")).drop("row")
+        "doc_id", "source", "size", "source_size", "target", copies,
+        F.explode(F.sequence(F.lit(1), "rows")).alias("row")).drop("row")
 
 
 def _targets(by_source: DataFrame, weights: list[float], most: float) -> DataFrame:
@@ -113,26 +131,22 @@ def _decide(units: DataFrame, seed: int) -> DataFrame:
     def balance(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "ascending"), ("doc_id", "ascending"), ("rows", "ascending")])
         weight = rows["size"].to_numpy() * rows["rows"].to_numpy()
-        chance = cube_flight(rows["chance"].to_numpy(), weight, seed + rows["part"][0].as_py())
+        decide = land if last else cube_flight
+        chance = decide(rows["chance"].to_numpy(), weight, seed + rows["part"][0].as_py())
         return rows.select(columns[:-1]).append_column("chance", pa.array(chance))
 
-    done, left, level = [], units, 0
-    largest = units.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    while largest:
-        parts = math.ceil(largest / GROUP_UNITS)
+    done, left, level, last = [], units, 0, False
+    while not last:
+        largest = left.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+        parts = max(1, math.ceil(largest / GROUP_UNITS))
+        last = parts == 1
         part = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed + level)), F.lit(parts)).alias("part")
         out = saved(left.select("*", part).groupBy("source", "part").applyInArrow(balance, units.schema), "balanced")
         done.append(out.where("chance in (0, 1)"))
         left, level = out.where("chance not in (0, 1)"), level + 1
-        if parts == 1:
-            break
-        largest = left.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    lucky = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30)) < F.col("chance")
-    done.append(left.withColumn("chance", lucky.cast("double")))
-    made = done[0]
-    for more in done[1:]:
-        made = made.union(more)
-    return made.select("doc_id", "source", "size", F.col("chance").cast("int").alias("taken"))
+    return reduce(DataFrame.union, done).select(
+        F.col("doc_id").alias("of_doc_id"), F.col("source").alias("of_source"), F.col("size").alias("of_size"),
+        F.col("chance").cast("int").alias("taken"))
 
 
 def sampled(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 11) -> DataFrame:

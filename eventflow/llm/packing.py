@@ -3,7 +3,7 @@
 Documents are tokenised, cut into pieces of at most one sequence, and dealt at random to groups of bounded size. Each
 group is packed on its own by first-fit decreasing: a tournament tree over the room left in the open sequences finds the
 first one that a piece fits in. Documents may be cut, so the emptiest sequences are then dissolved into the gaps of the
-others, which leaves at most one sequence with padding in a group.
+others, which leaves less than one sequence of padding in a group.
 """
 
 from __future__ import annotations
