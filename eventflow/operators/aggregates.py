@@ -1,11 +1,4 @@
-"""User-defined aggregation: per-window functions over all rows, and mergeable accumulators.
-
-``process_windows`` hands all rows of each key's time window to a pandas function (a group must fit in a
-task's memory; prefer built-in aggregates when they express the result). ``mergeable_aggregate`` runs an
-incremental accumulator as two steps: every task folds its own rows into one partial per key
-(``mapInPandas``), then the partials of each key are shuffled together and merged (``applyInPandas``). Only
-one partial per key and task crosses the network, so a hot key is pre-aggregated before the shuffle.
-"""
+"""Per-window functions over all rows of a window, for results that built-in aggregates can't express."""
 
 from __future__ import annotations
 
@@ -21,39 +14,8 @@ def process_windows(df: DataFrame, keys: list[str], ts_col: str, size_s: int,
                     fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                     slide_s: int | None = None) -> DataFrame:
     """Apply ``fn`` to the rows of every (keys, window); the frame passed in has ``window_start`` and
-    ``window_end`` columns besides the row's own."""
+    ``window_end`` columns besides the row's own. A window's rows must fit in a task's memory."""
     w = time_window(F.col(ts_col), size_s, slide_s)
     grouped = (df.withColumn("_ef_w", w).withColumn("window_start", F.col("_ef_w.start"))
                  .withColumn("window_end", F.col("_ef_w.end")).drop("_ef_w"))
     return grouped.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
-
-
-def mergeable_aggregate(df: DataFrame, keys: list[str], value: str, create: Callable[[], object],
-                        add: Callable[[object, object], object], merge: Callable[[object, object], object],
-                        result: Callable[[object], object], result_type: str) -> DataFrame:
-    """Aggregate ``value`` per ``keys`` with an accumulator (create, add, merge, result).
-
-    The accumulator travels between the steps as a pickled binary value.
-    """
-    import pickle
-
-    key_schema = ", ".join(f"`{k}` {t}" for k, t in df.select(*keys).dtypes)
-
-    def partials(batches):
-        accs: dict = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = tuple(getattr(row, c) for c in keys)
-                accs[k] = add(accs.get(k, create()), getattr(row, value))
-        if accs:
-            out = pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "_ef_acc"])
-            yield out
-
-    def merged(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = create()
-        for blob in pdf["_ef_acc"]:
-            acc = merge(acc, pickle.loads(blob))
-        return pd.DataFrame([[*pdf.iloc[0][keys].tolist(), result(acc)]], columns=[*keys, "value"])
-
-    part = df.select(*keys, value).mapInPandas(partials, f"{key_schema}, _ef_acc binary")
-    return part.groupBy(*keys).applyInPandas(merged, f"{key_schema}, value {result_type}")

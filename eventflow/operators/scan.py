@@ -15,14 +15,13 @@ block totals are aggregated map-side from the scan, so only partial totals cross
 (copies share their order value, hence their block), saving a separate shuffle. The aggregate must be
 associative: sum, count, max and min are offered. The block expression must not decrease along the order.
 
-``balanced_blocks`` sizes the blocks from the data: at least a few blocks per core and a bounded number of
-rows per block, so the block table stays small (at most one row per block per key) while no block outgrows
-a task. An input that fits in one block needs no blocks at all: one window per key is then bounded by the
-input size.
+``balanced_blocks`` takes the blocks' borders from quantiles of the order column: a few blocks per core with about equal
+rows, however far single values lie off.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -66,49 +65,30 @@ def block_of(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
-MAX_ROWS_PER_BLOCK_CONF = "spark.eventflow.scan.maxRowsPerBlock"
-DEFAULT_MAX_ROWS_PER_BLOCK = 1 << 22
+#: Cells for each block in the lookup table of block borders.
+_CELLS = 16
 
 
-def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = None,
-                    max_rows_per_block: int | None = None) -> Column | None:
-    """Block expression over an integer order column, sized from the data with one small aggregate.
+def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = None) -> Column:
+    """Block expression over an integer order column: ``target_blocks`` ranges (default four per core of the cluster)
+    that hold about equally many rows.
 
-    Returns ``None`` when the whole input fits in one block (at most ``max_rows_per_block`` rows): then no
-    key can outgrow a task and a plain window per key is used. Otherwise the order range is cut into
-    ``max(target_blocks, rows / max_rows_per_block)`` equal ranges; ``target_blocks`` defaults to four per
-    core of the cluster. ``max_rows_per_block`` defaults to the session setting
-    ``spark.eventflow.scan.maxRowsPerBlock`` (4M rows when unset).
+    The borders are approximate quantiles, found by one small aggregate. The span between the outermost borders is cut into
+    equal cells and a table tells the block of each, so a row finds its block in one step; values beyond it belong to the
+    first and the last block. Heavily repeated order values share a block.
     """
-    spark = df.sparkSession
-    if target_blocks is None:
-        target_blocks = 4 * spark.sparkContext.defaultParallelism
-    if max_rows_per_block is None:
-        max_rows_per_block = int(spark.conf.get(MAX_ROWS_PER_BLOCK_CONF, str(DEFAULT_MAX_ROWS_PER_BLOCK)))
-    r = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if r["n"] <= max_rows_per_block or r["lo"] is None:
-        return None
-    blocks = max(1, target_blocks, -(-r["n"] // max_rows_per_block))
-    width = max(1, -(-(r["hi"] - r["lo"] + 1) // blocks))
-    return F.floor((F.col(order_col) - F.lit(r["lo"])) / F.lit(width)).cast("long")
-
-
-def _single_block(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
-                  distinct_rows: bool, repartition: bool) -> DataFrame:
-    """Running aggregates with one window per key, for inputs that fit in one block."""
-    d = df
-    if repartition:
-        d = d.repartition(*keys) if keys else d.repartition(1)
-    if distinct_rows:
-        d = d.distinct()
-    base = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    frames = {True: base.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow),
-              False: base.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)}
-    out = d.withColumns({s.name: _PARTIAL[s.kind](s.column()).over(frames[s.inclusive]) for s in specs})
-    return out
-
-
-def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str | None,
+    blocks = max(2, target_blocks or 4 * df.sparkSession.sparkContext.defaultParallelism)
+    borders = df.agg(F.percentile_approx(order_col, [i / blocks for i in range(1, blocks)], 20 * blocks)).first()[0]
+    if not borders:
+        return F.lit(0).cast("long")
+    low, cells = borders[0], _CELLS * blocks
+    width = max(1, -(-(borders[-1] - low + 1) // cells))
+    table = [bisect_right(borders, low + i * width) for i in range(cells + 1)]
+    cell = F.least(F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)), F.lit(cells)).cast("int")
+    return F.when(F.col(order_col) < low, 0).otherwise(F.get(F.lit(table), cell)).cast("long")
+
+
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str,
                        specs: list[Running], distinct_rows: bool = False, repartition: bool = True) -> DataFrame:
     """Add one column per spec holding its running aggregate per ``keys`` along ``order``.
 
@@ -117,14 +97,11 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
     must not be null (filter such rows first: a null block joins nothing); ``order`` must be unique within a
     key for a deterministic result.
 
-    ``block`` is a block expression or the name of an existing block column (kept in the output); ``None``
-    (what ``balanced_blocks`` returns for inputs that fit in one block) runs one window per key.
+    ``block`` is a block expression or the name of an existing block column (kept in the output).
     ``distinct_rows`` first collapses identical rows (replayed deliveries). ``repartition=False`` skips the
     hash partitioning when the input is already partitioned on (keys, block column), as after another scan
     with the same keys and block column.
     """
-    if block is None:
-        return _single_block(df, keys, order, specs, distinct_rows, repartition)
     inputs = {f"_ef_x{i}": s.column() for i, s in enumerate(specs)}
     blk = block if isinstance(block, str) else _BLK
     base = df if isinstance(block, str) else df.withColumn(_BLK, block)

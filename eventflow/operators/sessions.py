@@ -18,19 +18,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from eventflow.operators.scan import Running, running_aggregates
 
 
-def assign_sessions(df: DataFrame, keys: list[str], time_col: str, order: list[str], gap: int, block: Column | None,
+def assign_sessions(df: DataFrame, keys: list[str], time_col: str, order: list[str], gap: int, block: Column,
                     out: str = "session_start", distinct_rows: bool = False) -> DataFrame:
     """Add ``out``: the start time of the session holding the row (same unit as ``time_col``).
 
     ``order`` breaks ties of equal times and must make (time, order) unique within a key.
     """
-    d = df.withColumn("_ef_sb", block if block is not None else F.lit(0).cast("long"))
+    d = df.withColumn("_ef_sb", block)
     along = [time_col, *order]
-    prev = running_aggregates(d, keys, along, "_ef_sb" if block is not None else None,
+    prev = running_aggregates(d, keys, along, "_ef_sb",
                               [Running("_ef_prev", "max", time_col, inclusive=False)], distinct_rows)
     starts = prev.withColumn("_ef_start", F.when(
         F.col("_ef_prev").isNull() | (F.col(time_col) - F.col("_ef_prev") > F.lit(gap)), F.col(time_col)))
     # same keys and block column: the second scan reuses the first one's partitioning
-    sessions = running_aggregates(starts, keys, along, "_ef_sb" if block is not None else None,
+    sessions = running_aggregates(starts, keys, along, "_ef_sb",
                                   [Running(out, "max", "_ef_start")], repartition=False)
     return sessions.drop("_ef_sb", "_ef_prev", "_ef_start")

@@ -25,7 +25,7 @@ from eventflow.operators.scan import Running, running_aggregates
 
 
 def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str, is_fail: Column,
-                         timeout_us: int, block: Column | None, distinct_rows: bool = False) -> DataFrame:
+                         timeout_us: int, block: Column, distinct_rows: bool = False) -> DataFrame:
     """Firings of the failure timer: columns ``key`` and ``alert_us`` (deadline in epoch microseconds).
 
     ``clock_us`` is the processing-time clock of each event in epoch microseconds; ``order`` the event order
@@ -34,16 +34,16 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
     events = (df.where(F.col(key).isNotNull())
                 .select(F.col(key).alias("k"), F.col(order).alias("o"), clock_us.alias("t"),
                         is_fail.alias("is_fail"),
-                        (block if block is not None else F.lit(0).cast("long")).alias("_blk_src")))
+                        block.alias("_blk_src")))
     numbered = running_aggregates(
-        events, ["k"], ["o"], "_blk_src" if block is not None else None,
+        events, ["k"], ["o"], "_blk_src",
         [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False)], distinct_rows
     ).withColumn("run", F.coalesce(F.col("run"), F.lit(0)))
     closes = numbered.where(~F.col("is_fail")).select("k", "run", F.col("t").alias("close"))
     fails = numbered.where(F.col("is_fail")).select("k", "run", "o", "t")
     # A run whose fails all lie within one timeout of its first fail arms one timer only: it fires at
     # first + timeout unless the closing event comes earlier. Only longer runs need the ordered fold.
-    spans = (fails.groupBy("k", "run").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    spans = (fails.groupBy("k", "run").agg(F.min_by("t", "o").alias("first"), F.max("t").alias("last"))
                   .join(closes, on=["k", "run"], how="left"))
     short = spans.where(F.col("last") - F.col("first") < F.lit(timeout_us))
     short_alerts = (short.withColumn("alert", F.col("first") + F.lit(timeout_us))

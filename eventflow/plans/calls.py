@@ -204,16 +204,16 @@ def station_disorder_profile(spark: SparkSession, data_dir: str, late_ms: int =
                       F.max("delay_ms").alias("max_delay_ms")))
 
 
-def approx_distinct_callers_per_station(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per station and UTC day: exact call count and a HyperLogLog++ estimate of distinct callers.
+def approx_distinct_callers_per_station(spark: SparkSession, data_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Per station and UTC day: exact call count and a HyperLogLog estimate of distinct callers.
 
-    The sketch keeps memory per group fixed however large a station gets; ``rsd`` is its relative standard
-    deviation.
+    The sketch keeps memory per group fixed however large a station gets. It is exact for small groups, and with
+    2^14 buckets its standard error is under 1% for large ones.
     """
     calls = _calls(spark, data_dir, "sid", "call_out", "call_time").withColumn("ts", millis_to_ts(F.col("call_time")))
     return (calls.groupBy("sid", F.window("ts", "1 day").start.alias("day"))
                  .agg(F.count("*").alias("calls"),
-                      F.approx_count_distinct("call_out", rsd).cast("double").alias("distinct_callers_est")))
+                      F.hll_sketch_estimate(F.hll_sketch_agg("call_out", log2_buckets)).cast("double").alias("distinct_callers_est")))
 
 
 def call_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,25 +421,28 @@ def station_daily_answer_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_peak_concurrent_calls(spark: SparkSession, data_dir: str, block_ms: int | None = None) -> DataFrame:
-    """Per station and UTC hour, the most answered calls in progress at once, counted at call starts within
-    the hour; a call of ``duration`` seconds occupies ``[call_time, call_time + duration * 1000)``.
+    """Per station and UTC hour, the most answered calls in progress at once, also in hours that no call starts in;
+    a call of ``duration`` seconds occupies ``[call_time, call_time + duration * 1000)``.
 
     Each answered call with a positive duration becomes a +1 event at its start and a -1 event at its end;
-    the running sum of events per station along (time, ends before starts, seq) is the number of calls in
-    progress. The running sum is a blocked scan, so the busiest station spreads over tasks.
+    a 0 event at every full hour between carries it into that hour. The running sum of events per station along
+    (time, ends before starts, seq) is the number of calls in progress. The running sum is a blocked scan, so the busiest station spreads over tasks.
     """
     calls = (_calls(spark, data_dir, "sid", "call_type", "call_time", "duration")
              .where((F.col("call_type") == "success") & (F.col("duration") > 0)))
-    events = calls.select("sid", "seq", F.explode(F.array(
+    end, hour = F.col("call_time") + F.col("duration") * 1000, 3_600_000
+    first, last = F.floor(F.col("call_time") / hour) + 1, F.floor((end - 1) / hour)
+    carried = F.when(first <= last, F.transform(F.sequence(first, last), lambda h: F.struct(
+        (h * hour).alias("t"), F.lit(0).alias("delta")))).otherwise(F.array())
+    events = calls.select("sid", "seq", F.explode(F.concat(F.array(
         F.struct(F.col("call_time").alias("t"), F.lit(1).alias("delta")),
-        F.struct((F.col("call_time") + F.col("duration") * 1000).alias("t"), F.lit(-1).alias("delta")))).alias("e")
-    ).select("sid", "seq", "e.t", "e.delta")
+        F.struct(end.alias("t"), F.lit(-1).alias("delta"))), carried)).alias("e")).select("sid", "seq", "e.t", "e.delta")
     block = block_of("t", block_ms) if block_ms else balanced_blocks(events, "t")
     running = running_aggregates(events, ["sid"], ["t", "delta", "seq"], block,
                                  [Running("in_progress", "sum", "delta")])
-    starts = running.where(F.col("delta") == 1).withColumn("ts", millis_to_ts(F.col("t")))
+    starts = running.where(F.col("delta") >= 0).withColumn("ts", millis_to_ts(F.col("t")))
     return (starts.groupBy("sid", F.window("ts", "1 hour").start.alias("hour_start"))
-                  .agg(F.count("*").alias("starts"), F.max("in_progress").cast("long").alias("peak_in_progress")))
+                  .agg(F.sum("delta").cast("long").alias("starts"), F.max("in_progress").cast("long").alias("peak_in_progress")))
 
 
 def write_lateness_outputs(spark: SparkSession, data_dir: str, counts_out: str, side_out: str) -> dict:

@@ -14,18 +14,16 @@ def _conform(generated: DataFrame, template: DataFrame) -> DataFrame:
     return generated.select(*[F.col(c).cast(types[c]).alias(c) for c in generated.columns if c in types])
 
 
-def synthetic_call_generation(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 7,
+def synthetic_call_generation(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 7,
                               start_ms: int = 1_772_409_600_000) -> DataFrame:
-    """A seeded synthetic call table shaped like ``call_logs`` (default size: as many rows as it has)."""
+    """A seeded synthetic call table shaped like ``call_logs``."""
     template = read_table(spark, data_dir, "call_logs").select("seq", "sid", "call_out", "call_in", "call_type",
                                                               "call_time", "duration")
-    n = n if n is not None else template.count()
     return _conform(generate_calls(spark, n, seed, start_ms), template)
 
 
-def synthetic_request_generation(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 7,
+def synthetic_request_generation(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 7,
                                  start_ms: int = 1_772_409_600_000, rate: int = 100) -> DataFrame:
-    """A seeded synthetic request table shaped like ``request_logs`` (default size: as many rows as it has)."""
+    """A seeded synthetic request table shaped like ``request_logs``."""
     template = read_table(spark, data_dir, "request_logs")
-    n = n if n is not None else template.count()
     return _conform(generate_requests(spark, n, seed, start_ms, rate), template)

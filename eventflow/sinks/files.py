@@ -28,15 +28,18 @@ def rows_per_file(max_bytes: int, max_line_bytes: int) -> int:
     return max(1, max_bytes // (max_line_bytes + 1))
 
 
-def write_call_lines(calls: DataFrame, path: str, max_file_bytes: int = GIB, max_line_bytes: int = 256,
+def longest_line(lines: DataFrame) -> int:
+    """Bytes of the longest line of a batch; 4 KiB for a stream."""
+    return 4096 if lines.isStreaming else lines.agg(F.max(F.octet_length("value"))).first()[0] or 1
+
+
+def write_call_lines(calls: DataFrame, path: str, max_file_bytes: int = GIB, max_line_bytes: int | None = None,
                      checkpoint: str | None = None, trigger_seconds: int | None = None):
     """Write call records as text lines to rolling part files under ``path`` (batch, or a stream that needs
-    ``checkpoint`` and returns its query). Lines longer than ``max_line_bytes`` fail the write so the size
-    bound holds."""
+    ``checkpoint`` and returns its query). A batch measures its longest line for the size bound; a stream can't, and takes
+    ``max_line_bytes`` (default 4 KiB)."""
     lines = calls.select(record_line().alias("value"))
-    lines = lines.select(F.when(F.octet_length("value") <= max_line_bytes, F.col("value"))
-                          .otherwise(F.raise_error(F.lit("line longer than max_line_bytes"))).alias("value"))
-    n = rows_per_file(max_file_bytes, max_line_bytes)
+    n = rows_per_file(max_file_bytes, max_line_bytes or longest_line(lines))
     if calls.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming file sink requires a checkpoint location")
@@ -50,16 +53,16 @@ def write_call_lines(calls: DataFrame, path: str, max_file_bytes: int = GIB, max
 
 
 def write_hourly_call_lines(calls: DataFrame, path: str, time_col: str = "ingest_ts", checkpoint: str | None = None,
-                            max_file_bytes: int = GIB, max_line_bytes: int = 256, available_now: bool = False):
+                            max_file_bytes: int = GIB, max_line_bytes: int | None = None, available_now: bool = False):
     """Write call lines into one folder per UTC hour of ``time_col`` (``bucket=yyyy-MM-dd--HH``)."""
     lines = calls.select(F.date_format(F.col(time_col), BUCKET_FORMAT).alias("bucket"),
                          record_line().alias("value"))
-    n = rows_per_file(max_file_bytes, max_line_bytes)
+    n = rows_per_file(max_file_bytes, max_line_bytes or longest_line(lines))
     if calls.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming file sink requires a checkpoint location")
-        # one task per hour folder and micro-batch: few files, each bounded by the trigger size
-        w = (lines.repartition("bucket").writeStream.format("text").partitionBy("bucket").option("path", path)
+        # a few tasks for each hour folder and micro-batch: few files, and no hour waits for one task
+        w = (lines.repartition("bucket", F.pmod(F.xxhash64("value"), F.lit(4))).writeStream.format("text").partitionBy("bucket").option("path", path)
              .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", n))
         if available_now:
             w = w.trigger(availableNow=True)

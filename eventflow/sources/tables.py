@@ -25,13 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files under it (a folder of part files, or one file)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Read a table as a stream of the files under it (a folder of part files, or one file), a bounded number of files in
+    each micro-batch."""
     ensure_utc(spark)
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])

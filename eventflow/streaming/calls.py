@@ -85,5 +85,5 @@ def archive_stream(spark: SparkSession, calls_path: str, output: str, checkpoint
                                    checkpoint=checkpoint, available_now=True)
 
 
-def run(query: StreamingQuery, timeout_s: float = 600) -> None:
-    await_done(query, timeout_s)
+def run(query: StreamingQuery) -> None:
+    await_done(query)

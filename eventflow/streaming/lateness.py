@@ -37,12 +37,10 @@ def start_lateness_stream(spark: SparkSession, calls: DataFrame, output: str, ch
     size_ms = size_s * 1000
 
     def previous_state(batch_id: int):
-        path = f"{state_path}/batch_id={batch_id - 1}"
-        try:
-            st = spark.read.parquet(path)
-            return st, st.agg(F.max("max_time")).first()[0]
-        except Exception:
+        if batch_id == 0:
             return None, None
+        st = spark.read.parquet(f"{state_path}/batch_id={batch_id - 1}")  # a later batch without it must fail, not restart
+        return st, st.agg(F.max("max_time")).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev, prev_max = previous_state(batch_id)

@@ -31,10 +31,9 @@ def start_longest_stream(spark: SparkSession, calls: DataFrame, output: str, che
     state_path = f"{output}/state"
 
     def previous(batch_id: int):
-        try:
-            st = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch_id={batch_id - 1}")
-        except Exception:
+        if batch_id == 0:
             return spark.createDataFrame([], STATE_SCHEMA), None
+        st = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch_id={batch_id - 1}")
         return st, st.agg(F.max("max_time")).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:

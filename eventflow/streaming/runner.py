@@ -11,22 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def await_done(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to finish (or stop it after ``timeout_s``), then raise its error."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def await_done(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long its input takes; raises the query's error."""
+    query.awaitTermination()
 
 
-def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 600) -> None:
+def run_batches(query: StreamingQuery, batches: int) -> None:
     """Let a running query complete ``batches`` more micro-batches, then stop it (a deliberate stop)."""
     import time
     start = query.lastProgress["batchId"] if query.lastProgress else -1
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    while True:
         p = query.lastProgress
         if p is not None and p["batchId"] - start >= batches:
             break

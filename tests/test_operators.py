@@ -287,20 +287,6 @@ def test_call_line_parser(spark):
                                                   "duration"]) == want, PARSE_CASES[i]
 
 
-def test_mergeable_aggregate_equals_builtin(spark):
-    from eventflow.operators.aggregates import mergeable_aggregate
-    rng = random.Random(2)
-    rows = [(rng.choice(["hot", "hot", "a", "b"]), rng.randint(0, 9)) for _ in range(500)]
-    df = spark.createDataFrame(rows, "k string, v long").repartition(7)
-    total = mergeable_aggregate(df, ["k"], "v", lambda: 0, lambda a, v: a + v, lambda a, b: a + b, lambda a: a, "long")
-    count = mergeable_aggregate(df, ["k"], "v", lambda: 0, lambda a, v: a + 1, lambda a, b: a + b, lambda a: a, "long")
-    agg = df.groupBy("k").agg(F.sum("v").alias("s"), F.count("v").alias("c"))
-    want = {r["k"]: (r["s"], r["c"]) for r in agg.collect()}
-    got_s = {r["k"]: r["value"] for r in total.collect()}
-    got_c = {r["k"]: r["value"] for r in count.collect()}
-    assert {k: (got_s[k], got_c[k]) for k in got_s} == want
-
-
 def test_process_windows_sums_duration(spark):
     from eventflow.operators.aggregates import process_windows
     df = spark.createDataFrame([("s", 1, 3), ("s", 4, 5), ("s", 6, 7), ("t", 2, 1)], "sid string, t long, d long")
@@ -312,3 +298,35 @@ def test_process_windows_sums_duration(spark):
     out = process_windows(df, ["sid"], "ts", 5, total, "sid string, window_start timestamp, duration_sum long")
     got = sorted((r["sid"], int(r["window_start"].timestamp()), r["duration_sum"]) for r in out.collect())
     assert got == [("s", 0, 8), ("s", 5, 7), ("t", 0, 1)]
+
+
+def test_blocks_stay_balanced_with_an_outlier(spark):
+    from eventflow.operators.scan import balanced_blocks
+    df = spark.range(10_000_000, 10_050_000).union(spark.range(1)).union(spark.createDataFrame([(1 << 50,)], "id long"))
+    rows = df.withColumn("b", balanced_blocks(df, "id", 16)).groupBy("b").agg({"id": "min", "*": "count"}).orderBy("b").collect()
+    assert len(rows) >= 15 and max(r["count(1)"] for r in rows) < 2 * 50_000 / 16
+    assert [r["min(id)"] for r in rows] == sorted(r["min(id)"] for r in rows)
+
+
+def test_failure_timer_starts_at_the_first_fail_in_order(spark):
+    from eventflow.operators.timers import failure_timer_alerts
+    df = spark.createDataFrame([("a", 1, 10), ("a", 2, 8)], "k string, o long, t long")
+    got = failure_timer_alerts(df, "k", F.col("t"), "o", F.lit(True), 5, F.lit(0).cast("long"))
+    assert [r.alert_us for r in got.collect()] == [15]
+
+
+def test_small_groups_of_callers_are_counted_exactly(spark, tmp_path):
+    from eventflow.plans.calls import approx_distinct_callers_per_station
+    rows = [(i, f"s{i % 300}", str(i), "x", "success", 0, 1) for i in range(3000)]
+    calls = spark.createDataFrame(rows, "seq long, sid string, call_out string, call_in string, call_type string, call_time long, duration long")
+    calls.withColumn("ingest_ts", F.timestamp_millis(F.lit(0))).write.parquet(f"{tmp_path}/call_logs.parquet")
+    assert {round(r.distinct_callers_est) for r in approx_distinct_callers_per_station(spark, str(tmp_path)).collect()} == {10}
+
+
+def test_long_call_lines_are_written(spark, tmp_path):
+    from eventflow.sinks.files import read_lines, write_call_lines
+    calls = spark.createDataFrame([("s" * 10_000, "1", "2", "fail", 0, 0)] * 5,
+                                  "sid string, call_out string, call_in string, call_type string, call_time long, duration long")
+    write_call_lines(calls.coalesce(1), f"{tmp_path}/out", max_file_bytes=25_000)
+    assert read_lines(spark, f"{tmp_path}/out").count() == 5
+    assert max(f.stat().st_size for f in (tmp_path / "out").glob("part-*")) <= 25_000

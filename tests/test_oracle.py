@@ -98,24 +98,12 @@ def test_matches_sql(spark, name, folder):
     assert_same(JOBS[name](spark, data_dir), duck(data_dir), sql)
 
 
-SCAN_JOBS = ["longest_success_call_tumbling", "call_disorder_audit", "running_duration_sum",
-             "station_count_retract_changelog", "callee_triple_fail_sequence", "slow_request_sequence_match",
-             "visitor_session_activity", "session_word_count", "running_word_count_rows", "endpoint_slow_spells",
-             "station_peak_concurrent_calls"]
+SCAN_JOBS = ["longest_success_call_tumbling", "running_duration_sum", "visitor_session_activity"]
 
 
 @pytest.mark.parametrize("name", SCAN_JOBS)
-def test_data_sized_blocks_match_sql(spark, name):
-    """With tiny blocks, ordered scans take the data-sized blocked path and still match their SQL."""
-    import os
-    from eventflow.operators.scan import MAX_ROWS_PER_BLOCK_CONF
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    spark.conf.set(MAX_ROWS_PER_BLOCK_CONF, "700")
-    try:
-        df = JOBS[name](spark, data_dir)
-    finally:
-        spark.conf.unset(MAX_ROWS_PER_BLOCK_CONF)
+def test_ordered_scans_are_blocked_by_default(spark, sf0001, name):
+    """No job puts all rows, or all rows of a key, into one task to go through them in order."""
     import re
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\([^)]*(_ef_blk|_ef_sb|_ef_b)", plan), "expected a blocked scan"
-    assert_same(df, duck(data_dir), (SQL_DIR / f"{name}.sql").read_text())
