@@ -85,6 +85,9 @@ JOBS = {
     "stream_word_count": streams.stream_word_count,
     "station_call_count_stream": streams.station_call_count_stream,
     "max_duration_stream": streams.max_duration_stream,
+    "fail_calls_renamed_stream": streams.fail_calls_renamed_stream,
+    "positive_duration_view_stream": streams.positive_duration_view_stream,
+    "token_publish_stream": streams.token_publish_stream,
     "hourly_call_file_archive_stream": streams.hourly_call_file_archive_stream,
     "sql_tumble_success_duration_stream": streams.sql_tumble_success_duration_stream,
     "queue_call_ingest_stream": streams.queue_call_ingest_stream,

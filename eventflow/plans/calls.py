@@ -67,9 +67,12 @@ def call_side_output_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fail_calls_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls with the first five fields renamed by position and ``duration`` dropped."""
-    renamed = transforms.rename_by_position(
-        _calls(spark, data_dir, *CALL_COLUMNS).select(*CALL_FIELDS),
-        ["id", "call_out", "call_in", "call_type", "call_time"])
+    return renamed_fails(_calls(spark, data_dir, *CALL_COLUMNS))
+
+
+def renamed_fails(calls: DataFrame) -> DataFrame:
+    renamed = transforms.rename_by_position(calls.select(*CALL_FIELDS),
+                                            ["id", "call_out", "call_in", "call_type", "call_time"])
     return renamed.where(F.col("call_type") == "fail")
 
 

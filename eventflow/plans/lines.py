@@ -37,7 +37,7 @@ def ingest_call_lines(spark: SparkSession, lines: DataFrame, calls_out: str, qua
 
 def stream_view_positive_duration(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
     """Parsed ok lines registered as a view, then ``duration > 0`` selected by SQL (batch form; the
-    streaming form is ``eventflow.streaming.calls.positive_duration_stream``)."""
+    streaming form is ``eventflow.plans.streams.positive_duration_view_stream``)."""
     view = view or view_name("parsed_calls")
     parsed_lines(spark, data_dir).where(F.col("status") == "ok").drop("status", "path") \
         .createOrReplaceTempView(view)

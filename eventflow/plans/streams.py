@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventflow.functions.tokens import lower_token_array
-from eventflow.plans.calls import MAX_DURATION_SQL, TUMBLE_SUM_SQL
+from eventflow.plans.calls import MAX_DURATION_SQL, TUMBLE_SUM_SQL, renamed_fails
 from eventflow.schemas import CALL_FIELDS
 from eventflow.session import scratch_dir
 from eventflow.sinks.files import write_hourly_call_lines
-from eventflow.sinks.queue import keyed_messages
+from eventflow.sinks.queue import keyed_messages, token_messages
 from eventflow.sources.csv_tables import CALL_TABLE_DDL, declare_csv_table, declare_csv_table_sql
 from eventflow.sources.tables import table_stream
 from eventflow.streaming import calls as call_streams
 from eventflow.streaming import word_count
 from eventflow.streaming.queue import start_queue_ingest
-from eventflow.streaming.runner import BatchTable, await_done
+from eventflow.streaming.runner import BatchTable, ChangedGroups, await_done
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +74,43 @@ def station_call_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_duration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest successful call per station by SQL on the call stream, a new row whenever a station's maximum
-    changes; the final maxima."""
-    return _updating_sql(spark, data_dir, MAX_DURATION_SQL.format(calls="station_calls"), ["sid"], "max-duration")
+    """Longest successful call per station by SQL on the call stream, a new row only when a station's maximum
+    changes; the final maxima. Repeated deliveries can't change a maximum, so none are remembered."""
+    out, ckpt = scratch_dir(spark, "max-duration"), scratch_dir(spark, "max-duration-ckpt")
+    maxima = spark.sql(MAX_DURATION_SQL, calls=table_stream(spark, data_dir, "call_logs"))
+    changed = ChangedGroups(out, ["sid"], "max_duration")
+    await_done(maxima.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+               .foreachBatch(changed.write).trigger(availableNow=True).start())
+    return changed.read_latest(spark)
+
+
+def fail_calls_renamed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed calls with their fields renamed by position, emitted as an append-only stream; the rows it emitted."""
+    out, ckpt = scratch_dir(spark, "failed-calls"), scratch_dir(spark, "failed-calls-ckpt")
+    failed = renamed_fails(table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"]))
+    table = BatchTable(out)
+    await_done(failed.writeStream.outputMode("append").option("checkpointLocation", ckpt)
+               .foreachBatch(table.write).trigger(availableNow=True).start())
+    return table.read_all(spark).drop("batch_id")
+
+
+def positive_duration_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call-log lines parsed as a stream and registered as a view, and its calls with a positive duration selected by
+    SQL. Rejected lines are counted beside the rows."""
+    out, ckpt = scratch_dir(spark, "positive-duration"), scratch_dir(spark, "positive-duration-ckpt")
+    call_streams.positive_duration_stream(table_stream(spark, data_dir, "call_log_lines"), out, ckpt)
+    return BatchTable(f"{out}/rows").read_all(spark).drop("batch_id")
+
+
+def token_publish_stream(spark: SparkSession, data_dir: str, topic: str = "tokens") -> DataFrame:
+    """Raw tokens of the text lines published from a stream to a named topic as keyless messages; the topic's
+    messages, with their value as text. The topic is kept as files by batch (``eventflow.sinks.queue.publish`` sends the
+    same messages to Kafka)."""
+    topics, ckpt = scratch_dir(spark, "topics"), scratch_dir(spark, "topics-ckpt")
+    published = BatchTable(f"{topics}/{topic}")
+    await_done(token_messages(table_stream(spark, data_dir, "text_lines")).writeStream
+               .option("checkpointLocation", ckpt).foreachBatch(published.write).trigger(availableNow=True).start())
+    return published.read_all(spark).select("key", F.col("value").cast("string").alias("value"))
 
 
 def hourly_call_file_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +166,5 @@ def queue_word_count_publish_stream(spark: SparkSession, data_dir: str, topic: s
     table = BatchTable(out)
     await_done(messages.writeStream.outputMode("update").option("checkpointLocation", ckpt)
                .foreachBatch(table.write).trigger(availableNow=True).start())
-    published = table.read_all(spark).select(F.col("key").cast("string").alias("key"),
-                                             F.col("value").cast("string").alias("value"), "batch_id")
-    last = Window.partitionBy("key").orderBy(F.col("batch_id").desc())
-    return published.withColumn("_rn", F.row_number().over(last)).where("_rn = 1").select("key", "value")
+    return table.read_latest(spark, ["key"]).select(F.col("key").cast("string").alias("key"),
+                                                    F.col("value").cast("string").alias("value"))

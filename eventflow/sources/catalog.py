@@ -19,29 +19,35 @@ def attach_catalog(spark: SparkSession, name: str, impl: str, options: dict | No
 
 
 def register_external_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet",
-                            catalog: str = SESSION_CATALOG) -> str:
-    """Create the database if missing and register the files at ``path`` as an external table in it; an
-    existing entry of that name is pointed at ``path`` (no files are touched)."""
+                            catalog: str = SESSION_CATALOG, replace: bool = False) -> str:
+    """Create the database if missing and register the files at ``path`` as an external table in it. An existing
+    entry of that name is an error, or is pointed at ``path`` with ``replace`` (no files are touched)."""
     name = f"`{catalog}`.`{database}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog}`.`{database}`")
-    if spark.catalog.tableExists(f"{catalog}.{database}.{table}"):
+    if not spark.catalog.tableExists(f"{catalog}.{database}.{table}"):
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    elif replace:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+        raise ValueError(f"{name} is registered already")
     return f"{catalog}.{database}.{table}"
 
 
 def select_from_catalog(spark: SparkSession, catalog: str, database: str, table: str, *columns: str) -> DataFrame:
-    """Switch to ``catalog`` and ``database`` and select columns of ``table`` resolved by its bare name."""
-    spark.catalog.setCurrentCatalog(catalog)
-    spark.catalog.setCurrentDatabase(database)
-    return spark.table(table).select(*columns)
+    """Switch to ``catalog`` and ``database``, select columns of ``table`` resolved by its bare name, and switch back."""
+    before = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+    try:
+        spark.catalog.setCurrentCatalog(catalog)
+        spark.catalog.setCurrentDatabase(database)
+        return spark.table(table).select(*columns)
+    finally:
+        spark.catalog.setCurrentCatalog(before[0])
+        spark.catalog.setCurrentDatabase(before[1])
 
 
 def list_catalog(spark: SparkSession, catalog: str, database: str, table: str) -> dict[str, DataFrame]:
     """Databases of the catalog, tables of one database and one table's schema, as DataFrames."""
-    spark.catalog.setCurrentCatalog(catalog)
     return {
         "databases": spark.sql(f"SHOW DATABASES IN `{catalog}`"),
         "tables": spark.sql(f"SHOW TABLES IN `{catalog}`.`{database}`"),

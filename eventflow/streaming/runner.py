@@ -7,7 +7,7 @@ of adding rows. Readers take, per key, the row of the latest batch (updating res
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -49,5 +49,35 @@ class BatchTable:
     def read_latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """Per key, the row of the latest batch (the final state of an updating result)."""
         rows = self.read_all(spark)
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
+        fields = [c for c in rows.columns if c != "batch_id"]
+        return (rows.groupBy(*keys).agg(F.max_by(F.struct(*fields), "batch_id").alias("_last"))
+                    .select(*[F.col(f"_last.{c}").alias(c) for c in fields]))
+
+
+class ChangedGroups:
+    """Group values that differ from the last ones emitted.
+
+    An update-mode query gives every group that a micro-batch touched. ``write`` puts those whose ``value`` is new into
+    ``changes`` and the latest value of every group into ``latest``, both by batch, so a batch that is run again reads
+    the same earlier values and writes the same files.
+    """
+
+    def __init__(self, path: str, keys: list[str], value: str):
+        self.changes, self.latest = BatchTable(f"{path}/changes"), BatchTable(f"{path}/latest")
+        self.keys, self.value = keys, value
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = (spark.read.parquet(f"{self.latest.path}/batch_id={batch_id - 1}") if batch_id
+                  else spark.createDataFrame([], batch.schema))
+        before = before.select(*self.keys, F.col(self.value).alias("_before"), F.lit(True).alias("_known"))
+        both = batch.withColumn("_now", F.lit(True)).join(before, self.keys, "full_outer").persist()
+        changed = F.col("_now") & (F.col("_known").isNull() | ~F.col(self.value).eqNullSafe(F.col("_before")))
+        self.changes.write(both.where(changed).select(*batch.columns), batch_id)
+        value = F.when(F.col("_now"), F.col(self.value)).otherwise(F.col("_before"))
+        self.latest.write(both.select(*self.keys, value.alias(self.value)), batch_id)
+        both.unpersist()
+
+    def read_latest(self, spark: SparkSession) -> DataFrame:
+        """Every group's value after the last batch."""
+        return self.changes.read_latest(spark, self.keys)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import calls, connectors, generation, lines, requests, streams, text
-from eventflow.schemas import CALL_LOG
+from eventflow.schemas import CALL_LOG, CALL_LOG_LINE
 from eventflow.sinks.files import write_call_lines
 from eventflow.sinks.kv import merge_hash, write_hash
 from eventflow.sources.text import text_scan_charset
@@ -154,14 +154,39 @@ def test_exactly_once_append_survives_restart_and_replays(spark, sf0001):
     want = calls_df.dropDuplicates(["seq"])
     assert got.count() == want.count()
     assert same_multiset(got.select(*CALL_LOG.names), want.select(*CALL_LOG.names))
+    # the whole input again under a new checkpoint
+    await_done(call_streams.start_exactly_once_append(call_streams.call_stream(spark, src, 1), target, _tmp("ckpt")))
+    assert call_streams.read_target(spark, target).count() == want.count()
+
+
+def test_a_maximum_is_emitted_only_when_it_changes(spark):
+    from eventflow.streaming.runner import ChangedGroups
+    out = ChangedGroups(_tmp("maxima"), ["k"], "m")
+    batches = [[("a", 3), ("b", None)], [("a", 3), ("b", 1), ("c", 2)], [("a", 5), ("c", 2)]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # every batch runs twice, as after a failure
+            out.write(spark.createDataFrame(rows, "k string, m long"), i)
+    changes = {(r.batch_id, r.k, r.m) for r in out.changes.read_all(spark).collect()}
+    assert changes == {(0, "a", 3), (0, "b", None), (1, "b", 1), (1, "c", 2), (2, "a", 5)}
+    assert sorted(map(tuple, out.read_latest(spark).collect())) == [("a", 5), ("b", 1), ("c", 2)]
+
+
+def test_a_registered_table_is_not_pointed_elsewhere_unasked(spark, sf0001, odd):
+    from eventflow.sources.catalog import register_external_table, select_from_catalog
+    before = spark.catalog.currentDatabase()
+    register_external_table(spark, "catalog_test", "calls", f"{sf0001}/call_logs.parquet")
+    with pytest.raises(ValueError):
+        register_external_table(spark, "catalog_test", "calls", f"{odd}/call_logs.parquet")
+    rows = select_from_catalog(spark, "spark_catalog", "catalog_test", "calls", "seq")
+    assert rows.count() == spark.read.parquet(f"{sf0001}/call_logs.parquet").count()
+    assert spark.catalog.currentDatabase() == before
 
 
 def test_stream_view_matches_batch(spark, sf0001):
     out, ckpt = _tmp("rows"), _tmp("ckpt")
     src = _tmp("lines")
     spark.read.parquet(f"{sf0001}/call_log_lines.parquet").write.parquet(src)
-    q = call_streams.positive_duration_stream(spark, src, out, ckpt)
-    await_done(q)
+    call_streams.positive_duration_stream(spark.readStream.schema(CALL_LOG_LINE).parquet(src), out, ckpt)
     got = spark.read.parquet(f"{out}/rows").drop("batch_id")
     want = lines.stream_view_positive_duration(spark, sf0001)
     assert got.count() == want.count() and same_multiset(got, want)

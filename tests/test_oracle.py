@@ -58,6 +58,9 @@ JOBS = {
     "queue_call_ingest_stream": streams.queue_call_ingest_stream,
     "queue_value_source_stream": streams.queue_value_source_stream,
     "queue_word_count_publish_stream": streams.queue_word_count_publish_stream,
+    "fail_calls_renamed_stream": streams.fail_calls_renamed_stream,
+    "positive_duration_view_stream": streams.positive_duration_view_stream,
+    "token_publish_stream": streams.token_publish_stream,
     "running_word_count_rows": text.running_word_count_rows,
     "lower_tokens": text.lower_tokens,
     "raw_token_split": text.raw_token_split,
@@ -89,12 +92,20 @@ JOBS = {
 }
 
 
+#: Stream forms that give what the statement of the batch job says.
+BATCH_FORMS = {
+    "fail_calls_renamed_stream": "fail_calls_renamed",
+    "positive_duration_view_stream": "stream_view_positive_duration",
+    "token_publish_stream": "queue_token_publish",
+}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, folder):
     import os
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    sql = (SQL_DIR / f"{name}.sql").read_text()
+    sql = (SQL_DIR / f"{BATCH_FORMS.get(name, name)}.sql").read_text()
     assert_same(JOBS[name](spark, data_dir), duck(data_dir), sql)
 
 
