@@ -7,21 +7,28 @@ timer. Timers still pending at the end of the input fire.
 
 Batch form:
 
-1. every non-fail event closes the key's current run, so runs are independent: a fail's run number is the
-   count of earlier non-fail events of its key (a blocked running count, so hot keys spread out);
-2. each run's closing event is joined to its fails;
-3. a run whose fails all lie within one timeout of its first fail arms a single timer, so its alert (if
-   any) follows from the run's first fail and closing event by aggregation;
-4. the fails of longer runs are hash-partitioned by (key, run), sorted, and folded in order by a small
-   per-partition function: a fail at or after the current deadline means the timer fired, and arms a new
-   one. The fold streams through sorted Arrow batches, so memory does not grow with a run's length.
+1. every non-fail event closes the key's current run: a run's number is the count of earlier non-fail events of its key;
+2. a fail that comes at least one timeout after every earlier fail of its key always arms a new timer, so it begins a new
+   stretch. Stretches don't depend on each other, and only the last of a run meets the closing event. Both numbers are
+   blocked running aggregates, so a key with nothing but fails spreads out;
+3. a stretch whose fails all lie within one timeout of its first arms a single timer, so its alert (if any) follows by
+   aggregation;
+4. longer stretches, which have a fail at least once per timeout throughout, are hash-partitioned, sorted and folded in
+   order by a small per-partition function. The fold streams through the sorted rows, so memory does not grow with them.
+
+The numbered events are checkpointed, as several steps read them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventflow.operators.scan import Running, running_aggregates
+from eventflow.session import checkpoint_root
+
+STRETCH = ["k", "run", "stretch"]
 
 
 def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str, is_fail: Column,
@@ -31,61 +38,54 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
     ``clock_us`` is the processing-time clock of each event in epoch microseconds; ``order`` the event order
     (unique per key); ``block`` a block expression over ``order`` for the run numbering.
     """
-    events = (df.where(F.col(key).isNotNull())
-                .select(F.col(key).alias("k"), F.col(order).alias("o"), clock_us.alias("t"),
-                        is_fail.alias("is_fail"),
-                        block.alias("_blk_src")))
-    numbered = running_aggregates(
-        events, ["k"], ["o"], "_blk_src",
-        [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False)], distinct_rows
-    ).withColumn("run", F.coalesce(F.col("run"), F.lit(0)))
-    closes = numbered.where(~F.col("is_fail")).select("k", "run", F.col("t").alias("close"))
-    fails = numbered.where(F.col("is_fail")).select("k", "run", "o", "t")
-    # A run whose fails all lie within one timeout of its first fail arms one timer only: it fires at
-    # first + timeout unless the closing event comes earlier. Only longer runs need the ordered fold.
-    spans = (fails.groupBy("k", "run").agg(F.min_by("t", "o").alias("first"), F.max("t").alias("last"))
-                  .join(closes, on=["k", "run"], how="left"))
-    short = spans.where(F.col("last") - F.col("first") < F.lit(timeout_us))
-    short_alerts = (short.withColumn("alert", F.col("first") + F.lit(timeout_us))
-                         .where(F.col("close").isNull() | (F.col("alert") <= F.col("close")))
-                         .select("k", "alert"))
-    long_runs = spans.where(F.col("last") - F.col("first") >= F.lit(timeout_us)).select("k", "run", "close")
-    runs = fails.join(long_runs, on=["k", "run"], how="inner")
-
-    def fold_runs(batches):
-        import pandas as pd
-        timeout = timeout_us
-        key = run = None
-        deadline = close = None
-        for pdf in batches:
-            out_k: list = []
-            out_t: list = []
-            keys = pdf["k"].tolist()
-            runs = pdf["run"].tolist()
-            times = pdf["t"].tolist()
-            closes = pdf["close"].tolist()
-            for i in range(len(keys)):
-                if keys[i] != key or runs[i] != run:
-                    if deadline is not None and (close is None or deadline <= close):
-                        out_k.append(key)
-                        out_t.append(deadline)
-                    key, run, deadline = keys[i], runs[i], None
-                    close = None if pd.isna(closes[i]) else int(closes[i])
-                t = int(times[i])
-                if deadline is None:
-                    deadline = t + timeout
-                elif t >= deadline:
-                    out_k.append(key)
-                    out_t.append(deadline)
-                    deadline = t + timeout
-            if out_k:
-                yield pd.DataFrame({"k": pd.Series(out_k, dtype="object"),
-                                    "alert": pd.Series(out_t, dtype="int64")})
-        if deadline is not None and (close is None or deadline <= close):
-            yield pd.DataFrame({"k": pd.Series([key], dtype="object"), "alert": pd.Series([deadline], dtype="int64")})
-
-    folded = (runs.repartition("k", "run")
-                  .sortWithinPartitions("k", "run", "o")
-                  .select("k", "run", "t", "close")
-                  .mapInPandas(fold_runs, schema="k string, alert long"))
-    return folded.unionByName(short_alerts).select(F.col("k").alias(key), F.col("alert").alias("alert_us"))
+    events = numbered_stretches(
+        df.where(F.col(key).isNotNull())
+          .select(F.col(key).alias("k"), F.col(order).alias("o"), clock_us.alias("t"), is_fail.alias("is_fail"),
+                  block.alias("block")), timeout_us, distinct_rows)
+    fail_t = F.when(F.col("is_fail"), F.col("t"))
+    spans = events.groupBy(*STRETCH).agg(
+        F.min_by(fail_t, F.when(F.col("is_fail"), F.col("o"))).alias("first"), F.max(fail_t).alias("last"),
+        F.max(F.when(~F.col("is_fail"), F.col("t"))).alias("close")).where(F.col("first").isNotNull())
+    one_timer = F.col("last") - F.col("first") < F.lit(timeout_us)
+    deadline = F.col("first") + F.lit(timeout_us)
+    single = (spans.where(one_timer & (F.col("close").isNull() | (deadline <= F.col("close"))))
+                   .select("k", deadline.alias("alert")))
+    several = (events.join(spans.where(~one_timer).select(*STRETCH), STRETCH, "left_semi")
+                     .repartition(*STRETCH).sortWithinPartitions(*STRETCH, "o").select(*STRETCH, "t", "is_fail")
+                     .mapInPandas(lambda batches: fold_stretches(batches, timeout_us), "k string, alert long"))
+    return several.unionByName(single).select(F.col("k").alias(key), F.col("alert").alias("alert_us"))
+
+
+def numbered_stretches(events: DataFrame, timeout_us: int, distinct_rows: bool) -> DataFrame:
+    """Add ``run`` and ``stretch``; the event that closes a run has the numbers of the run's last stretch."""
+    checkpoint_root(events.sparkSession)
+    runs = running_aggregates(
+        events, ["k"], ["o"], "block",
+        [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False),
+         Running("latest_fail", "max", F.when(F.col("is_fail"), F.col("t")), inclusive=False)], distinct_rows).checkpoint()
+    begins = F.col("is_fail") & (F.col("t") - F.col("latest_fail") >= F.lit(timeout_us))
+    return (running_aggregates(runs, ["k"], ["o"], "block", [Running("stretch", "sum", F.when(begins, 1).otherwise(0))])
+            .select("k", "o", "t", "is_fail", F.coalesce("run", F.lit(0)).alias("run"), "stretch").checkpoint())
+
+
+def fold_stretches(batches: Iterator, timeout_us: int) -> Iterator:
+    """The timer's rule row by row, over rows sorted by stretch and order."""
+    import pandas as pd
+    stretch = deadline = None
+    for pdf in batches:
+        fired = []
+        for k, run, number, t, is_fail in pdf.itertuples(index=False, name=None):
+            if (k, run, number) != stretch:
+                if deadline is not None:
+                    fired.append((stretch[0], deadline))
+                stretch, deadline = (k, run, number), None
+            if deadline is not None and t >= deadline:
+                fired.append((k, deadline))
+                deadline = None
+            if not is_fail:
+                deadline = None
+            elif deadline is None:
+                deadline = t + timeout_us
+        yield pd.DataFrame(fired, columns=["k", "alert"])
+    if deadline is not None:
+        yield pd.DataFrame([(stretch[0], deadline)], columns=["k", "alert"])

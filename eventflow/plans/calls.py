@@ -399,12 +399,11 @@ def callee_failure_timer_alert(spark: SparkSession, data_dir: str, timeout_ms: i
     return alerts.select("call_in", F.timestamp_micros(F.col("alert_us")).alias("alert_time"))
 
 
-def callee_triple_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 60000,
-                                block_ms: int | None = None) -> DataFrame:
+def callee_triple_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 60000) -> DataFrame:
     """Per callee, three failed calls within 60 s of event time, other calls allowed in between."""
     calls = _raw_calls(spark, data_dir, "call_in", "call_type", "call_time")
     m = sequence_matches(calls, "call_in", "call_time", "seq", F.col("call_type") == "fail", 3, within_ms,
-                         _blocks(calls, "call_time", block_ms), ["seq", "call_time"], distinct_rows=True)
+                         ["seq", "call_time"], distinct_rows=True)
     return m.select("call_in", "seq1", "seq2", "seq3", F.col("call_time1").alias("time1"),
                     F.col("call_time3").alias("time3"))
 

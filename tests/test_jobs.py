@@ -281,14 +281,9 @@ def test_blocked_jobs_independent_of_block_width(spark, odd):
     assert same_multiset(s1, text.session_word_count(spark, odd))
 
 
-def test_slow_spells_and_sequences_blocked(spark, odd):
+def test_slow_spells_sessions_and_timers_blocked(spark, odd):
     from eventflow.plans import requests as rq
     assert same_multiset(rq.endpoint_slow_spells(spark, odd, block_ms=600_000), rq.endpoint_slow_spells(spark, odd))
-    assert same_multiset(rq.slow_request_sequence_match(spark, odd),
-                         rq.slow_request_matches(spark.read.parquet(f"{odd}/request_logs.parquet"), block_ms=900_000)
-                           .select("api", "seq1", "seq2", "seq3",
-                                   *[F.col(f"request_time{i}").alias(f"time{i}") for i in (1, 2, 3)],
-                                   *[F.col(f"cost_time{i}").alias(f"cost{i}") for i in (1, 2, 3)]))
     assert same_multiset(requests.visitor_session_activity(spark, odd, block_ms=1_800_000),
                          requests.visitor_session_activity(spark, odd))
     assert same_multiset(calls.callee_failure_timer_alert(spark, odd, block_width=5_000),

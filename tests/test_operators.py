@@ -209,7 +209,7 @@ def test_sequence_golden(spark):
     rows = [("api", 0, 1, True), ("api", 10, 2, True), ("api", 15, 3, False), ("api", 20, 4, True),
             ("api", 30, 5, True), ("b", 0, 6, True), ("b", 30, 7, True), ("b", 60, 8, True)]
     df = spark.createDataFrame(rows, "k string, t long, o long, ok boolean")
-    m = sequence_matches(df, "k", "t", "o", F.col("ok"), 3, 60, block_of("t", 10), ["o"])
+    m = sequence_matches(df, "k", "t", "o", F.col("ok"), 3, 60, ["o"])
     assert sorted((r["k"], r["o1"], r["o2"], r["o3"]) for r in m.collect()) == [("api", 1, 2, 4), ("api", 2, 4, 5)]
 
 
@@ -217,8 +217,22 @@ def test_sequence_matches_model(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["hot", "hot", "x", "y"]), rng.randint(0, 300), i, rng.random() < 0.5) for i in range(400)]
     df = spark.createDataFrame(rows, "k string, t long, o long, ok boolean")
-    m = sequence_matches(df, "k", "t", "o", F.col("ok"), 3, 20, block_of("t", 7), ["o"])
-    assert sorted((r["k"], r["o1"], r["o2"], r["o3"]) for r in m.collect()) == sequence_model(rows, 3, 20)
+    for spans in (1, 3):  # matches across the edges of buckets come once, also where rows are delivered again
+        m = sequence_matches(df.union(df.where("o % 3 = 0")), "k", "t", "o", F.col("ok"), 3, 20, ["o"], True, spans)
+        assert sorted((r["k"], r["o1"], r["o2"], r["o3"]) for r in m.collect()) == sequence_model(rows, 3, 20)
+
+
+def test_a_callee_with_only_fails_is_split(spark):
+    from eventflow.operators.timers import numbered_stretches
+    rows = [("x", i, i * 7, True, i // 50) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, o long, t long, is_fail boolean, block long")
+    assert numbered_stretches(df, 5, False).select("run", "stretch").distinct().count() == 200
+
+
+def test_timer_with_a_clock_that_steps_back(spark):
+    rng = random.Random(4)
+    events = [(rng.choice(["hot", "hot", "a"]), i + rng.choice([0, 0, -6, 9]), rng.random() < 0.8) for i in range(600)]
+    assert _timer(spark, events, 5, width=13) == timer_model(events, 5)
 
 
 # ------------------------------------------------------------------ scalar functions
