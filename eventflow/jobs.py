@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventflow.plans import calls, connectors, generation, lines, queue, requests, streams, text
+from eventflow.plans import calls, connectors, generation, lines, network, queue, requests, streams, text
 
 JOBS = {
     # call log: projections, routing, merging
@@ -101,4 +101,10 @@ JOBS = {
     "station_daily_answer_ratio": calls.station_daily_answer_ratio,
     "endpoint_slow_spells": requests.endpoint_slow_spells,
     "station_peak_concurrent_calls": calls.station_peak_concurrent_calls,
+    "caller_station_moves": network.caller_station_moves,
+    "station_silent_spells": network.station_silent_spells,
+    "station_busy_hour_traffic": network.station_busy_hour_traffic,
+    "longest_success_call_stream": streams.longest_success_call_stream,
+    "allowed_lateness_count_updates": streams.allowed_lateness_count_updates,
+    "slow_request_sequence_stream": streams.slow_request_sequence_stream,
 }

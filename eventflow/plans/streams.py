@@ -13,7 +13,7 @@ from eventflow.sinks.queue import keyed_messages, token_messages
 from eventflow.sources.csv_tables import CALL_TABLE_DDL, declare_csv_table, declare_csv_table_sql
 from eventflow.sources.tables import table_stream
 from eventflow.streaming import calls as call_streams
-from eventflow.streaming import word_count
+from eventflow.streaming import bounded_delay, lateness, longest, word_count
 from eventflow.streaming.queue import start_queue_ingest
 from eventflow.streaming.runner import BatchTable, ChangedGroups, await_done
 
@@ -113,6 +113,41 @@ def token_publish_stream(spark: SparkSession, data_dir: str, topic: str = "token
     return published.read_all(spark).select("key", F.col("value").cast("string").alias("value"))
 
 
+def station_count_changes(calls: DataFrame) -> DataFrame:
+    """From a stream of call deliveries, the changed counts of every micro-batch: one row for each station that gained a
+    call in it."""
+    spark = calls.sparkSession
+    out, ckpt = scratch_dir(spark, "count-changes"), scratch_dir(spark, "count-changes-ckpt")
+    await_done(call_streams.start_windowed_sql(spark, calls.dropDuplicates(["seq"]), STATION_COUNT_SQL, ["id"], out, ckpt))
+    return BatchTable(out).read_all(spark).select(F.col("batch_id").cast("long").alias("batch_id"), "id", "log_count")
+
+
+def longest_success_call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest successful call per station and 20 s window as a stream emits it: closed windows while it runs, the rest in
+    a final flush."""
+    out, ckpt = scratch_dir(spark, "longest-calls"), scratch_dir(spark, "longest-calls-ckpt")
+    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
+    await_done(longest.start_longest_stream(spark, calls, out, ckpt))
+    return longest.results(spark, out).select("sid", "window_start", "window_end", *longest.TOP_FIELDS, "emitted")
+
+
+def allowed_lateness_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update of the successful-call counts with allowed lateness: a row for each call that counted, with its
+    window's count so far."""
+    out, ckpt = scratch_dir(spark, "late-counts"), scratch_dir(spark, "late-counts-ckpt")
+    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
+    await_done(lateness.start_lateness_stream(spark, calls, out, ckpt))
+    return BatchTable(f"{out}/counts").read_all(spark).select("seq", "sid", "window_start", "window_end", "route", "call_count")
+
+
+def slow_request_sequence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three slow requests to one endpoint within 60 s, from a stream whose requests may be up to 10 minutes late."""
+    out, ckpt = scratch_dir(spark, "slow-sequences"), scratch_dir(spark, "slow-sequences-ckpt")
+    requests = table_stream(spark, data_dir, "request_logs").dropDuplicates(["seq"])
+    await_done(bounded_delay.start_slow_sequences(spark, requests, out, ckpt))
+    return bounded_delay.results(spark, out)
+
+
 def hourly_call_file_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call deliveries from the call stream archived as text lines into hourly processing-time folders, with
     a checkpoint; the lines read back with their hour bucket."""

@@ -53,7 +53,7 @@ def start_lateness_stream(spark: SparkSession, calls: DataFrame, output: str, ch
         routed = success.withColumn("route", lateness(F.col("ws") + F.lit(size_ms), F.col("wm_before"),
                                                       lateness_ms)).persist()
         dropped.write(routed.where(F.col("route") == "dropped").select("seq", *CALL_FIELDS), batch_id)
-        kept = routed.where(F.col("route") != "dropped").select("seq", "sid", "ws")
+        kept = routed.where(F.col("route") != "dropped").select("seq", "sid", "ws", "route")
         carried = (prev.where(F.col("sid").isNotNull()).select("sid", "ws", F.col("n").alias("carried"))
                    if prev is not None else spark.createDataFrame([], "sid string, ws long, carried long"))
         w = Window.partitionBy("sid", "ws").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
@@ -61,7 +61,7 @@ def start_lateness_stream(spark: SparkSession, calls: DataFrame, output: str, ch
                        .withColumn("call_count", F.coalesce("carried", F.lit(0)) + F.count(F.lit(1)).over(w)))
         counts.write(updates.select("seq", "sid", F.timestamp_millis("ws").alias("window_start"),
                                     F.timestamp_millis(F.col("ws") + size_ms).alias("window_end"),
-                                    "call_count"), batch_id)
+                                    "route", "call_count"), batch_id)
         batch_max = rows.agg(F.max("call_time")).first()[0]
         seen = [x for x in (prev_max, batch_max) if x is not None]
         new_max = max(seen) if seen else None

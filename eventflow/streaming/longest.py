@@ -79,6 +79,7 @@ def flush(spark: SparkSession, output: str) -> DataFrame:
 
 
 def results(spark: SparkSession, output: str) -> DataFrame:
-    """Windows emitted while running plus the final flush."""
-    emitted = BatchTable(f"{output}/windows").read_all(spark).drop("batch_id")
-    return emitted.unionByName(flush(spark, output))
+    """Windows emitted while running (``emitted`` is ``closed``) and those of the final flush (``flushed``)."""
+    closed = BatchTable(f"{output}/windows").read_all(spark).drop("batch_id")
+    return (closed.withColumn("emitted", F.lit("closed"))
+                  .unionByName(flush(spark, output).withColumn("emitted", F.lit("flushed"))))

@@ -333,3 +333,40 @@ def test_event_time_call_window_streams(spark, call_files, sf0001):
                                         [F.sum("duration").alias("duration_sum")], delay))
     assert same_multiset(hop.select("sid", "duration_sum", "window_start", "window_end"),
                          calls.sql_hop_success_duration(spark, sf0001))
+
+
+def test_count_changes_are_emitted_per_batch(spark, call_files, sf0001):
+    from eventflow.plans.streams import station_count_changes
+    s = spark.readStream.schema(CALL_LOG).option("maxFilesPerTrigger", 1).parquet(call_files)
+    rows = station_count_changes(s).orderBy("batch_id").collect()
+    counts = {}
+    for r in rows:
+        assert r.log_count > counts.get(r.id, 0)
+        counts[r.id] = r.log_count
+    assert counts == {r.id: r.log_count for r in calls.station_call_count(spark, sf0001).collect()}
+    assert len({r.batch_id for r in rows}) == 4
+
+
+def test_slow_sequences_over_several_batches(spark, tmp_path):
+    """Made-up requests in four files, some later than the accepted delay: the matches are those of the accepted ones."""
+    import random
+
+    from eventflow.streaming.bounded_delay import matches_of, results, start_slow_sequences
+    rng, newest, rows, accepted = random.Random(5), None, [], []
+    for i in range(800):
+        t = i * 50 - rng.choice([0, 0, 100, 700, 1500])
+        row = (rng.choice("ab"), i, t, rng.choice([10, 5000, 5000, None]))
+        rows.append(row)
+        if (newest is None or t >= newest - 1000) and (row[3] or 0) > 3000:
+            accepted.append(row)
+        newest = t if newest is None else max(newest, t)
+    schema = "api string, seq long, request_time long, cost_time int"
+    for i in range(4):
+        spark.createDataFrame(rows[i * 200:i * 200 + 200], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    await_done(start_slow_sequences(spark, s, f"{tmp_path}/out", f"{tmp_path}/ckpt", 3000, 300, 1000))
+    want = matches_of(spark.createDataFrame(accepted, schema), 300)
+    assert want.count() > 50
+    assert same_multiset(results(spark, f"{tmp_path}/out", 300), want)
+    assert spark.read.parquet(f"{tmp_path}/out/too_late").count() == sum(
+        t < max((r[2] for r in rows[:i]), default=t) - 1000 for i, (_, _, t, _) in enumerate(rows))
