@@ -344,3 +344,18 @@ def test_long_call_lines_are_written(spark, tmp_path):
     write_call_lines(calls.coalesce(1), f"{tmp_path}/out", max_file_bytes=25_000)
     assert read_lines(spark, f"{tmp_path}/out").count() == 5
     assert max(f.stat().st_size for f in (tmp_path / "out").glob("part-*")) <= 25_000
+
+
+def test_sessions_run_over_any_number_of_blocks(spark):
+    from eventflow.operators.sessions import assign_sessions
+    rng = random.Random(8)
+    rows = [("long", t, t) for t in range(0, 60, 4)] + [(rng.choice("ab"), rng.randint(0, 400), 1000 + i) for i in range(150)]
+    want, last = {}, {}
+    for k, t, o in sorted(rows):
+        begun, before = last.get(k, (t, t))
+        last[k] = (begun if t - before <= 5 else t, t)
+        want[k, t, o] = last[k][0]
+    df = spark.createDataFrame(rows + rows[::3], "k string, t long, o long")  # some rows are delivered twice
+    for width in (3, 10, 1000):
+        got = assign_sessions(df, ["k"], "t", ["o"], 5, block_of("t", width), distinct_rows=True).collect()
+        assert len(got) == len(rows) and {(r.k, r.t, r.o): r.session_start for r in got} == want
