@@ -62,7 +62,7 @@ def numbered_stretches(events: DataFrame, timeout_us: int, distinct_rows: bool)
     runs = running_aggregates(
         events, ["k"], ["o"], "block",
         [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False),
-         Running("latest_fail", "max", F.when(F.col("is_fail"), F.col("t")), inclusive=False)], distinct_rows).checkpoint()
+         Running("latest_fail", "max", F.when(F.col("is_fail"), F.col("t")), inclusive=False)], distinct_rows)
     begins = F.col("is_fail") & (F.col("t") - F.col("latest_fail") >= F.lit(timeout_us))
     return (running_aggregates(runs, ["k"], ["o"], "block", [Running("stretch", "sum", F.when(begins, 1).otherwise(0))])
             .select("k", "o", "t", "is_fail", F.coalesce("run", F.lit(0)).alias("run"), "stretch").checkpoint())
