@@ -1,9 +1,10 @@
 """Licence notices in texts, by a positional index of their rare words.
 
-Every word of the licence templates has an inverse document frequency over the corpus. A text's rarest licence words are
-looked up in the templates' postings; each match of a word at position p of the text and q of a template votes for that
-template starting at p - q. The best starts are compared with the template word by word, and a licence counts only if its
-key phrases stand in the text around there.
+Every word of the licence templates has an inverse document frequency over the corpus. Each template has postings for its
+own rarest words, so many that a text which holds enough of the template has two of them in place, whatever else it holds.
+Each match of a word at position p of the text and q of a template votes for that template starting at p - q. Starts with
+two votes are compared with the template word by word, and a licence counts only if its key phrases stand in the text
+around there.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from eventflow.llm.text import Texts, Words, byte_set, lower_ascii, span_hashes,
 
 #: Bytes of words: digits, letters, and all that UTF-8 writes in several bytes.
 WORD_BYTES = byte_set(range(48, 58), range(65, 91), range(97, 123), range(128, 256))
-#: Rarest licence words that are looked up in each text.
-RARE_WORDS = 24
 #: Share of a template's words that must stand at their places.
 LEAST_MATCH = 0.6
 
@@ -65,28 +64,29 @@ def phrase_starts(hashes: np.ndarray, rows: np.ndarray, phrase: str) -> np.ndarr
 
 
 class NoticeIndex:
-    """Postings of the notices' words, rarest first."""
+    """Postings of every notice's rarest words."""
 
     def __init__(self, notices: list[Notice], frequency: dict[int, int], documents: int):
         self.notices = notices
         self.templates = [[word_hash(w) for w in n.words.split()] for n in notices]
-        postings = defaultdict(list)
+        self.idf = {w: math.log((1 + documents) / (1 + frequency.get(w, 0))) for words in self.templates for w in words}
+        postings, leads = defaultdict(list), set()
         for number, words in enumerate(self.templates):
-            for place, word in enumerate(words):
-                postings[word].append((number, place))
+            rarest = sorted(range(len(words)), key=lambda place: (-self.idf[words[place]], words[place]))
+            # so many words may be out of place, and one more than that can't all be
+            wrong = int((1 - LEAST_MATCH) * len(words))
+            leads.update(words[place] for place in rarest[:wrong + 1])
+            for place in rarest[:wrong + 2]:
+                postings[words[place]].append((number, place))
         self.postings = dict(postings)
-        self.idf = {w: math.log((1 + documents) / (1 + frequency.get(w, 0))) for w in postings}
         self.words = np.sort(np.array(list(postings), np.uint64))
-        # so many of a notice's rarest words that a text without any of them can't hold enough of the notice
-        self.leads = np.array(sorted({w for words in self.templates for w in sorted(words, key=lambda w: (-self.idf[w], w))[
-            :int((1 - LEAST_MATCH) * len(words)) + 1]}), np.uint64)
+        # a text without any of these can't hold enough of a notice
+        self.leads = np.array(sorted(leads), np.uint64)
 
     def find(self, hashes: np.ndarray) -> dict[str, float]:
         """Labels of the notices in one text, each with the best share of its words that are in place."""
-        places = np.flatnonzero(np.isin(hashes, self.words))
-        present = sorted(set(hashes[places].tolist()), key=lambda w: (-self.idf[w], w))[:RARE_WORDS]
         votes: Counter[tuple[int, int]] = Counter()
-        rare = places[np.isin(hashes[places], np.array(present, np.uint64))]
+        rare = np.flatnonzero(np.isin(hashes, self.words))
         for place, word in zip(rare.tolist(), hashes[rare].tolist(), strict=True):
             for number, at in self.postings[word]:
                 votes[number, place - at] += 1
