@@ -2,7 +2,8 @@
 
 Two histograms describe a text: its characters by class, and its words by the commonest words of the languages. The
 Jensen-Shannon distance between a text's histogram and the whole language's is 0 for equal ones and 1 for disjoint ones.
-Texts too short for a histogram are not judged by it. All of it is plain DataFrame expressions.
+Texts too short for a histogram are not judged by it, nor are those of a language with too little text to tell what is
+usual. All of it is plain DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ CLASSES = {
 #: Common words of English, German, French and Spanish.
 COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "that", "der", "die", "und", "den", "das", "zu", "ist", "le", "la", "les", "des",
                 "et", "une", "que", "el", "los", "las", "y", "por"]
-#: Languages with a smaller share of all characters give no reference, so there are at most 1,000.
-LEAST_LANGUAGE_SHARE = 0.001
+#: Characters it takes to tell what is usual in a language, however large the corpus is.
+LEAST_LANGUAGE_CHARACTERS = 20_000
+#: Each text is compared with its own language, and with so many of the largest in case its ``lang`` is wrong.
+LARGEST_LANGUAGES = 1_000
 #: Distances from the nearest language's histogram up to which a text is kept, and the characters and words it takes to measure.
 MOST_CLASS_DISTANCE, LEAST_CHARACTERS = 0.3, 200
 MOST_WORD_DISTANCE, LEAST_WORDS = 0.75, 100
@@ -98,16 +101,15 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
 
 
-def usual_shares(rows: DataFrame) -> list[dict[str, list[float]]]:
-    """The histograms of each language over all its texts, as shares."""
+def usual_shares(rows: DataFrame) -> DataFrame:
+    """The histograms of each language with enough text, over all its texts and as shares (``usual_classes``, ``usual_common``)."""
     def total(name: str, width: int) -> Column:
         return F.array(*[F.sum(F.col(name)[i]) for i in range(width)])
 
-    sums = rows.groupBy("lang").agg(total("classes", len(CLASSES) + 3).alias("classes"), total("common", len(COMMON_WORDS)).alias("common"),
-                                    F.sum("word_chars").alias("size"))
-    least = (rows.agg(F.sum("word_chars")).first()[0] or 0) * LEAST_LANGUAGE_SHARE
-    return [r.asDict() for r in sums.where((F.col("size") > 0) & (F.col("size") >= least)).select(
-        shares(F.col("classes")).alias("classes"), shares(F.col("common")).alias("common")).collect()]
+    sums = rows.groupBy(F.col("lang").alias("usual_lang")).agg(
+        total("classes", len(CLASSES) + 3).alias("classes"), total("common", len(COMMON_WORDS)).alias("common"), F.sum("word_chars").alias("size"))
+    return sums.where(F.col("size") >= LEAST_LANGUAGE_CHARACTERS).select(
+        "usual_lang", "size", shares(F.col("classes")).alias("usual_classes"), shares(F.col("common")).alias("usual_common"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -115,15 +117,20 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (under 50 words, or more than
     half of them in recurring windows of three), kept, class_distance and word_distance. Distances are null where a text is
-    too short to tell. Both are to the nearest language, so a wrong ``lang`` does no harm. Null texts count as empty.
+    too short to tell, or its language has too little text. Both are to the nearest language, so a wrong ``lang`` does no
+    harm. Null texts count as empty, and rows without ``lang`` as one more language.
     """
     rows = saved(measured(docs), "measured")
-    usual = usual_shares(rows)
+    usual = saved(usual_shares(rows), "usual")
+    largest = usual.orderBy(F.desc("size"), "usual_lang").limit(LARGEST_LANGUAGES).collect()
+    rows = rows.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
 
     def nearest(histogram: str) -> Column:
-        if not usual:  # no text at all
+        if not largest:
             return F.lit(None).cast("double")
-        return F.array_min(F.transform(F.lit([u[histogram] for u in usual]), lambda u: jensen_shannon(shares(F.col(histogram)), u)))
+        own, others = F.col(f"usual_{histogram}"), F.lit([u[f"usual_{histogram}"] for u in largest])
+        return F.when(own.isNotNull(), F.array_min(F.transform(
+            F.array_union(others, F.array(own)), lambda u: jensen_shannon(shares(F.col(histogram)), u))))
 
     seen = F.aggregate("common", F.lit(0.0), lambda a, b: a + b)
     class_distance = F.when(F.col("word_chars") >= LEAST_CHARACTERS, nearest("classes"))
