@@ -110,13 +110,18 @@ def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarra
     return path
 
 
+def lowered(texts: Texts) -> Texts:
+    """The texts in lower case, each on its own, as some letters then take more or fewer bytes."""
+    data, borders = texts.data.tobytes(), texts.offsets.tolist()
+    made = [data[a:b].decode().lower().encode() for a, b in zip(borders, borders[1:])]
+    return Texts(np.frombuffer(b"".join(made), np.uint8), np.cumsum([0, *map(len, made)]))
+
+
 def label(texts: Texts, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[Words, np.ndarray, np.ndarray]:
     """Words, the language of each, and the share of letters that each row has in each language."""
-    data = np.frombuffer(texts.data.tobytes().decode().lower().encode(), np.uint8)
-    if len(data) != len(texts.data):  # lower case of a few letters takes more or fewer bytes; keep those texts as they are
-        data = texts.data + ((texts.data >= 65) & (texts.data <= 90)).astype(np.uint8) * np.uint8(32)
-    words = split_words(Texts(data, texts.offsets), _LETTERS)
-    path = best_path(model.word_scores(data, words), words.row, penalty)
+    texts = lowered(texts)
+    words = split_words(texts, _LETTERS)
+    path = best_path(model.word_scores(texts.data, words), words.row, penalty)
     count = len(model.names)
     letters = np.bincount(words.row * count + path, words.end - words.start, texts.rows * count).reshape(-1, count)
     return words, path, letters / np.maximum(1, letters.sum(1))[:, None]
@@ -138,9 +143,8 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
             lang = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], np.int64)
             slots = np.vstack([slots, np.zeros((len(names) - len(slots), width))])
             for first, texts in text_chunks(batch.column("text")):
-                data = np.frombuffer(texts.data.tobytes().decode().lower().encode(), np.uint8)
-                data = data if len(data) == len(texts.data) else texts.data
-                words = split_words(Texts(data, texts.offsets), _LETTERS)
+                texts = lowered(texts)
+                data, words = texts.data, split_words(texts, _LETTERS)
                 of = lang[first + words.row] * width
                 for word, slot in sequences(data, words):
                     slots += np.bincount(of[word] + slot, minlength=slots.size).reshape(slots.shape)
