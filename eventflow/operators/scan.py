@@ -21,7 +21,6 @@ rows, however far single values lie off.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -65,27 +64,26 @@ def block_of(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
-#: Cells for each block in the lookup table of block borders.
-_CELLS = 16
-
-
 def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = None) -> Column:
     """Block expression over an integer order column: ``target_blocks`` ranges (default four per core of the cluster)
-    that hold about equally many rows.
+    that hold about equally many rows, however unevenly the values are spread.
 
-    The borders are approximate quantiles, found by one small aggregate. The span between the outermost borders is cut into
-    equal cells and a table tells the block of each, so a row finds its block in one step; values beyond it belong to the
-    first and the last block. Heavily repeated order values share a block.
+    The borders are approximate quantiles, found by one small aggregate. Every row finds its block by binary search among
+    them. Rows with equal order values share a block.
     """
     blocks = max(2, target_blocks or 4 * df.sparkSession.sparkContext.defaultParallelism)
     borders = df.agg(F.percentile_approx(order_col, [i / blocks for i in range(1, blocks)], 20 * blocks)).first()[0]
+    return borders_passed(F.col(order_col), sorted(set(borders or [])))
+
+
+def borders_passed(value: Column, borders: list[int]) -> Column:
+    """How many of the ascending ``borders`` are at most ``value``."""
     if not borders:
         return F.lit(0).cast("long")
-    low, cells = borders[0], _CELLS * blocks
-    width = max(1, -(-(borders[-1] - low + 1) // cells))
-    table = [bisect_right(borders, low + i * width) for i in range(cells + 1)]
-    cell = F.least(F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)), F.lit(cells)).cast("int")
-    return F.when(F.col(order_col) < low, 0).otherwise(F.get(F.lit(table), cell)).cast("long")
+    table = F.lit(borders)
+    steps = [1 << i for i in reversed(range(len(borders).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= value, at + step).otherwise(at)).cast("long")
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str,
