@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventflow.llm import (exact_dedup, language, licenses, mixing, packing, passages, quality_model, quality_rules, secrets,
+from eventflow.llm import (exact_dedup, importance, language, licenses, mixing, packing, passages, quality_model, quality_rules, secrets,
                            simhash)
 from eventflow.llm.storage import saved
 from eventflow.sources.tables import read_table
@@ -97,3 +97,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(rule.kind) for rule in secrets.RULES]
     return found.select("doc_id", *counts, F.sha2(secrets.joined(usual).cast("binary"), 256).alias("base_sha256"),
                         secrets.joined(F.col("spans")).alias("spans"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much likelier each document is under the benchmark texts than under the corpus, and a draw of 5% by that."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
