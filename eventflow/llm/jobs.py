@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventflow.llm import (exact_dedup, importance, language, licenses, mixing, packing, passages, quality_model, quality_rules, secrets,
-                           simhash)
+from eventflow.llm import (alignment, exact_dedup, importance, language, licenses, mixing, packing, passages, quality_model, quality_rules,
+                           secrets, simhash)
 from eventflow.llm.storage import saved
 from eventflow.sources.tables import read_table
 
@@ -102,3 +102,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much likelier each document is under the benchmark texts than under the corpus, and a draw of 5% by that."""
     return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer match up in every document."""
+    return alignment.align_corpus(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
