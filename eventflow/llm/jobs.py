@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventflow.llm import (alignment, exact_dedup, importance, language, licenses, mixing, packing, passages, quality_model, quality_rules,
-                           secrets, simhash)
+from eventflow.llm import (alignment, exact_dedup, importance, language, licenses, likelihood, mixing, packing, passages,
+                           quality_model, quality_rules, secrets, simhash)
 from eventflow.llm.storage import saved
 from eventflow.sources.tables import read_table
 
@@ -108,3 +108,11 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer match up in every document."""
     return alignment.align_corpus(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                   tokenizer_file("piece_bpe_32k.model"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a language model of those outside fold 1 of 5."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(quality_model.crc_fold("doc_id", 5) == 1, F.lit(False))
+    scored = likelihood.score_texts(docs, likelihood.train(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
