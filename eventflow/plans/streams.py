@@ -14,6 +14,7 @@ from eventflow.sources.csv_tables import CALL_TABLE_DDL, declare_csv_table, decl
 from eventflow.sources.tables import table_stream
 from eventflow.streaming import calls as call_streams
 from eventflow.streaming import bounded_delay, lateness, longest, word_count
+from eventflow.streaming.arrival import in_arrival_order
 from eventflow.streaming.queue import start_queue_ingest
 from eventflow.streaming.runner import BatchTable, ChangedGroups, await_done
 
@@ -126,8 +127,7 @@ def longest_success_call_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Longest successful call per station and 20 s window as a stream emits it: closed windows while it runs, the rest in
     a final flush."""
     out, ckpt = scratch_dir(spark, "longest-calls"), scratch_dir(spark, "longest-calls-ckpt")
-    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
-    await_done(longest.start_longest_stream(spark, calls, out, ckpt))
+    in_arrival_order(spark, data_dir, "call_logs").run(longest.longest_process(spark, out), ckpt)
     return longest.results(spark, out).select("sid", "window_start", "window_end", *longest.TOP_FIELDS, "emitted")
 
 
@@ -135,16 +135,15 @@ def allowed_lateness_count_updates(spark: SparkSession, data_dir: str) -> DataFr
     """Every update of the successful-call counts with allowed lateness: a row for each call that counted, with its
     window's count so far."""
     out, ckpt = scratch_dir(spark, "late-counts"), scratch_dir(spark, "late-counts-ckpt")
-    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
-    await_done(lateness.start_lateness_stream(spark, calls, out, ckpt))
+    in_arrival_order(spark, data_dir, "call_logs").run(lateness.lateness_process(spark, out), ckpt)
     return BatchTable(f"{out}/counts").read_all(spark).select("seq", "sid", "window_start", "window_end", "route", "call_count")
 
 
 def slow_request_sequence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three slow requests to one endpoint within 60 s, from a stream whose requests may be up to 10 minutes late."""
     out, ckpt = scratch_dir(spark, "slow-sequences"), scratch_dir(spark, "slow-sequences-ckpt")
-    requests = table_stream(spark, data_dir, "request_logs").dropDuplicates(["seq"])
-    await_done(bounded_delay.start_slow_sequences(spark, requests, out, ckpt))
+    requests = in_arrival_order(spark, data_dir, "request_logs", columns=["api", "seq", "request_time", "cost_time"])
+    requests.run(bounded_delay.slow_sequence_process(spark, out), ckpt)
     return bounded_delay.results(spark, out)
 
 

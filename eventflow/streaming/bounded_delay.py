@@ -6,11 +6,14 @@ is emitted once nothing that may still arrive can come before its last event; wh
 with ``results``. Between micro-batches the job keeps the qualifying events of the last span before that point, in files by
 batch, so a batch that runs again reads the same state and writes the same files.
 
-Deliveries must reach the stream in arrival order across micro-batches.
+Deliveries must come in arrival order across micro-batches: from ordered offsets, or through
+``eventflow.streaming.arrival``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +32,15 @@ def matches_of(events: DataFrame, within_ms: int) -> DataFrame:
 
 def start_slow_sequences(spark: SparkSession, requests: DataFrame, output: str, checkpoint: str, slow_ms: int = 3000,
                          within_ms: int = 60_000, delay_ms: int = 600_000) -> StreamingQuery:
+    """Start the job on request deliveries that arrive in order, each once; see ``slow_sequence_process``."""
+    return (requests.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(slow_sequence_process(spark, output, slow_ms, within_ms, delay_ms)).trigger(availableNow=True).start())
+
+
+def slow_sequence_process(spark: SparkSession, output: str, slow_ms: int = 3000, within_ms: int = 60_000,
+                          delay_ms: int = 600_000) -> Callable[[DataFrame, int], None]:
     """Three requests slower than ``slow_ms`` to one endpoint within ``within_ms``: matches to ``output/matches``, requests
-    that are too late to ``output/too_late``. ``requests`` has every delivery once."""
+    that are too late to ``output/too_late``."""
     matches, late, waiting = (BatchTable(f"{output}/{name}") for name in ("matches", "too_late", "waiting"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -56,8 +66,7 @@ def start_slow_sequences(spark: SparkSession, requests: DataFrame, output: str,
         rows.unpersist()
         batch.unpersist()
 
-    return (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-            .trigger(availableNow=True).start())
+    return process
 
 
 def results(spark: SparkSession, output: str, within_ms: int = 60_000) -> DataFrame:

@@ -12,11 +12,14 @@ time of all earlier deliveries minus the delay) with micro-batch processing in `
 * every success that is on time or late emits its window's updated count; dropped successes go to the side
   output; windows that can no longer change are dropped from the state.
 
-Deliveries must reach the stream in arrival order across micro-batches (files or offsets in order).
+Deliveries must come in arrival order across micro-batches: from ordered offsets, or through
+``eventflow.streaming.arrival``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,8 +33,17 @@ COUNT_SCHEMA = "sid string, window_start timestamp, window_end timestamp, call_c
 def start_lateness_stream(spark: SparkSession, calls: DataFrame, output: str, checkpoint: str,
                           delay_ms: int = 10_000, lateness_ms: int = 20_000, size_s: int = 20,
                           available_now: bool = True) -> StreamingQuery:
-    """Start the job on a stream of call deliveries. Writes ``output/counts`` (count updates, one per
-    counted success), ``output/dropped`` (side output) and ``output/state``."""
+    """Start the job on call deliveries that arrive in order; see ``lateness_process``."""
+    w = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lateness_process(spark, output, delay_ms, lateness_ms, size_s))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
+    return w.start()
+
+
+def lateness_process(spark: SparkSession, output: str, delay_ms: int = 10_000, lateness_ms: int = 20_000,
+                     size_s: int = 20) -> Callable[[DataFrame, int], None]:
+    """What the job does with each micro-batch. Writes ``output/counts`` (count updates, one per counted success),
+    ``output/dropped`` (side output) and ``output/state``."""
     counts, dropped = BatchTable(f"{output}/counts"), BatchTable(f"{output}/dropped")
     state_path = f"{output}/state"
     size_ms = size_s * 1000
@@ -76,9 +88,7 @@ def start_lateness_stream(spark: SparkSession, calls: DataFrame, output: str, ch
                .write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
         routed.unpersist()
 
-    w = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
-    return w.start()
+    return process
 
 
 def final_counts(spark: SparkSession, output: str) -> DataFrame:

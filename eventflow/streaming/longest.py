@@ -10,6 +10,8 @@ ends. Emitted plus flushed windows equal ``eventflow.plans.calls.longest_success
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +28,16 @@ STATE_SCHEMA = ("sid string, window_start timestamp, window_end timestamp, seq l
 def start_longest_stream(spark: SparkSession, calls: DataFrame, output: str, checkpoint: str,
                          delay_ms: int = 10_000, size_s: int = 20, slide_s: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the job; closed windows go to ``output/windows``, state to ``output/state``."""
+    """Start the job on call deliveries that arrive in order; see ``longest_process``."""
+    w = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        longest_process(spark, output, delay_ms, size_s, slide_s))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
+    return w.start()
+
+
+def longest_process(spark: SparkSession, output: str, delay_ms: int = 10_000, size_s: int = 20,
+                    slide_s: int | None = None) -> Callable[[DataFrame, int], None]:
+    """What the job does with each micro-batch: closed windows go to ``output/windows``, state to ``output/state``."""
     windows = BatchTable(f"{output}/windows")
     state_path = f"{output}/state"
 
@@ -65,9 +76,7 @@ def start_longest_stream(spark: SparkSession, calls: DataFrame, output: str, che
               .write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
         tops.unpersist()
 
-    w = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
-    return w.start()
+    return process
 
 
 def flush(spark: SparkSession, output: str) -> DataFrame:
