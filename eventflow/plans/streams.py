@@ -14,7 +14,7 @@ from eventflow.sources.csv_tables import CALL_TABLE_DDL, declare_csv_table, decl
 from eventflow.sources.tables import table_stream
 from eventflow.streaming import calls as call_streams
 from eventflow.streaming import bounded_delay, lateness, longest, word_count
-from eventflow.streaming.arrival import in_arrival_order
+from eventflow.streaming.arrival import each_once, in_arrival_order
 from eventflow.streaming.queue import start_queue_ingest
 from eventflow.streaming.runner import BatchTable, ChangedGroups, await_done
 
@@ -64,7 +64,7 @@ def _updating_sql(spark: SparkSession, data_dir: str, sql: str, keys: list[str],
     """Run a grouped SQL query over the call deliveries read as a stream (update mode, checkpointed) and
     return the latest row of every group."""
     out, ckpt = scratch_dir(spark, name), scratch_dir(spark, name + "-ckpt")
-    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
+    calls = each_once(spark, data_dir, "call_logs", columns=["seq", "sid", "call_type", "call_time", "duration"])
     await_done(call_streams.start_windowed_sql(spark, calls, sql, keys, out, ckpt))
     return call_streams.latest_groups(spark, out, keys)
 
@@ -88,7 +88,7 @@ def max_duration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fail_calls_renamed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls with their fields renamed by position, emitted as an append-only stream; the rows it emitted."""
     out, ckpt = scratch_dir(spark, "failed-calls"), scratch_dir(spark, "failed-calls-ckpt")
-    failed = renamed_fails(table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"]))
+    failed = renamed_fails(each_once(spark, data_dir, "call_logs", where=F.col("call_type") == "fail"))
     table = BatchTable(out)
     await_done(failed.writeStream.outputMode("append").option("checkpointLocation", ckpt)
                .foreachBatch(table.write).trigger(availableNow=True).start())
@@ -151,7 +151,7 @@ def hourly_call_file_archive_stream(spark: SparkSession, data_dir: str) -> DataF
     """Call deliveries from the call stream archived as text lines into hourly processing-time folders, with
     a checkpoint; the lines read back with their hour bucket."""
     out, ckpt = scratch_dir(spark, "call-archive"), scratch_dir(spark, "call-archive-ckpt")
-    calls = table_stream(spark, data_dir, "call_logs").dropDuplicates(["seq"])
+    calls = each_once(spark, data_dir, "call_logs")
     await_done(write_hourly_call_lines(calls, out, checkpoint=ckpt, available_now=True))
     return spark.read.text(out).select("bucket", F.col("value").alias("line"))
 
@@ -162,11 +162,17 @@ def sql_tumble_success_duration_stream(spark: SparkSession, data_dir: str) -> Da
     return _updating_sql(spark, data_dir, TUMBLE_SUM_SQL, ["sid", "window_start"], "tumble-sum")
 
 
+def topic_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """One topic's records as a stream, without the redelivered ones."""
+    return each_once(spark, data_dir, "queue_records", "offset", ["partition", "offset"],
+                     ["topic", "partition", "offset", "value"], where=F.col("topic") == topic)
+
+
 def queue_call_ingest_stream(spark: SparkSession, data_dir: str, topic: str = "station-calls") -> DataFrame:
     """Call-log lines of the calls topic consumed as a stream from the earliest offset, redeliveries dropped,
     ok rows and quarantined payloads written per batch; both read back, with a status."""
     out, ckpt = scratch_dir(spark, "queue-ingest"), scratch_dir(spark, "queue-ingest-ckpt")
-    await_done(start_queue_ingest(table_stream(spark, data_dir, "queue_records"), out, ckpt, topic))
+    await_done(start_queue_ingest(topic_records(spark, data_dir, topic), out, ckpt, topic, redelivered=False))
     ok = BatchTable(f"{out}/calls").read_all(spark).drop("batch_id").withColumn("status", F.lit("ok"))
     bad = BatchTable(f"{out}/quarantine").read_all(spark).select(
         "partition", "offset", *[F.lit(None).cast(t).alias(c) for c, t in
@@ -178,9 +184,7 @@ def queue_call_ingest_stream(spark: SparkSession, data_dir: str, topic: str = "s
 def queue_value_source_stream(spark: SparkSession, data_dir: str, topic: str = "text-lines") -> DataFrame:
     """One topic's record values as text, consumed as a stream from the earliest offset with a checkpoint."""
     out, ckpt = scratch_dir(spark, "queue-values"), scratch_dir(spark, "queue-values-ckpt")
-    recs = (table_stream(spark, data_dir, "queue_records").where(F.col("topic") == topic)
-            .select("partition", "offset", F.col("value").cast("string").alias("value"))
-            .dropDuplicates(["partition", "offset"]))
+    recs = topic_records(spark, data_dir, topic).select("partition", "offset", F.col("value").cast("string").alias("value"))
     table = BatchTable(out)
     await_done(recs.writeStream.option("checkpointLocation", ckpt).foreachBatch(table.write)
                .trigger(availableNow=True).start())
@@ -192,9 +196,7 @@ def queue_word_count_publish_stream(spark: SparkSession, data_dir: str, topic: s
     keyed by word to a topic kept as per-batch files (``eventflow.sinks.queue.publish`` sends the same
     messages to Kafka). The result is the topic compacted to the last value per key."""
     out, ckpt = scratch_dir(spark, "word-topic"), scratch_dir(spark, "word-topic-ckpt")
-    recs = (table_stream(spark, data_dir, "queue_records")
-            .where((F.col("topic") == topic) & F.col("value").isNotNull())
-            .dropDuplicates(["partition", "offset"]))
+    recs = topic_records(spark, data_dir, topic).where("value is not null")
     words = recs.select(F.explode(lower_token_array(F.col("value").cast("string"))).alias("word"))
     messages = keyed_messages(words.groupBy("word").agg(F.count("*").alias("n")), "word", "n")
     table = BatchTable(out)

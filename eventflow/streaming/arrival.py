@@ -6,6 +6,8 @@ the order column, larger than all before, in which no delivery is missing. All c
 range and collapse there, and what comes from below the last range is a replay of something handed on before. So no memory of
 single deliveries is needed: the state is one row for each micro-batch.
 
+``each_once`` runs that as a first stage and gives the deliveries as a stream again, for jobs that keep Spark's own state.
+
 Held deliveries lie in files by micro-batch and are read again only when their range is due. With files in order hardly
 anything is held; with fully mixed files, everything is until the last one has been read.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventflow.session import scratch_dir
 from eventflow.sources.tables import is_directory, read_table, table_stream
@@ -80,17 +82,33 @@ class ArrivalOrder:
 
 
 def in_arrival_order(spark: SparkSession, data_dir: str, name: str, order: str = "seq", keys: list[str] | None = None,
-                     columns: list[str] | None = None, path: str | None = None, max_files: int = 64) -> ArrivalOrder:
+                     columns: list[str] | None = None, path: str | None = None, max_files: int = 64,
+                     where: Column | None = None) -> ArrivalOrder:
     """A table of ``data_dir`` as a stream in arrival order: ``order`` rises with arrival, and rows equal in ``keys`` (default
-    ``order``) are copies of one delivery. Keep ``path`` with the stream's checkpoint over restarts."""
+    ``order``) are copies of one delivery. ``where`` leaves out rows. Keep ``path`` with the stream's checkpoint over
+    restarts."""
+    wanted = F.lit(True) if where is None else where
     file = F.col("_metadata.file_path").alias(_FILE)
-    stream = table_stream(spark, data_dir, name, max_files)
-    lows = read_table(spark, data_dir, name).select(order, file).groupBy(_FILE).agg(F.min(order).alias("low"))
+    stream = table_stream(spark, data_dir, name, max_files).where(wanted)
+    lows = read_table(spark, data_dir, name).where(wanted).select(order, file).groupBy(_FILE).agg(F.min(order).alias("low"))
     path = path or scratch_dir(spark, f"{name}-order")
     lows = saved_lows(lows, path)
     return ArrivalOrder(stream.select(*(columns or stream.columns), file), lows, order, keys or [order], path)
 
 
+def each_once(spark: SparkSession, data_dir: str, name: str, order: str = "seq", keys: list[str] | None = None,
+              columns: list[str] | None = None, path: str | None = None, max_files: int = 64,
+              where: Column | None = None) -> DataFrame:
+    """A table of ``data_dir`` as a stream that has every delivery once, in arrival order (arguments as for
+    ``in_arrival_order``). All files that are there now are first copied without replays to ``path``; the stream reads the
+    copy. After a stop, call this again before the stream goes on: an unfinished part of the copy is then written anew."""
+    ordered = in_arrival_order(spark, data_dir, name, order, keys, columns, path, max_files, where)
+    copy = BatchTable(f"{ordered.path}/once")
+    ordered.run(copy.write, f"{ordered.path}/once-ckpt")
+    rows = ordered.stream.drop(_FILE)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max_files).parquet(copy.path).select(rows.columns)
+
+
 def saved_lows(lows: DataFrame, path: str) -> DataFrame:
     """The files' smallest values, written down so that micro-batches don't read the table again for them."""
     spark = lows.sparkSession

@@ -17,13 +17,14 @@ from eventflow.streaming.runner import BatchTable
 
 
 def start_queue_ingest(records: DataFrame, output: str, checkpoint: str, topic: str = "station-calls",
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, redelivered: bool = True) -> StreamingQuery:
     """Ok calls go to ``output/calls`` and rejected payloads (partition, offset, value) to
-    ``output/quarantine``."""
+    ``output/quarantine``. ``redelivered`` says whether records may come again; each offset is then remembered."""
     ok, bad = BatchTable(f"{output}/calls"), BatchTable(f"{output}/quarantine")
     recs = (records.where(F.col("topic") == F.lit(topic))
-            .select("partition", "offset", F.col("value").cast("string").alias("value"))
-            .dropDuplicates(["partition", "offset"]))
+            .select("partition", "offset", F.col("value").cast("string").alias("value")))
+    if redelivered:
+        recs = recs.dropDuplicates(["partition", "offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_call_lines(batch, keep=["partition", "offset", "value"]).persist()

@@ -58,25 +58,43 @@ class ChangedGroups:
     """Group values that differ from the last ones emitted.
 
     An update-mode query gives every group that a micro-batch touched. ``write`` puts those whose ``value`` is new into
-    ``changes`` and the latest value of every group into ``latest``, both by batch, so a batch that is run again reads
+    ``changes``, by batch. The latest value of every group is kept in hash buckets: a batch reads and rewrites only the
+    buckets of its changed groups, and a small table tells which batch holds each bucket. A batch that is run again reads
     the same earlier values and writes the same files.
     """
 
-    def __init__(self, path: str, keys: list[str], value: str):
-        self.changes, self.latest = BatchTable(f"{path}/changes"), BatchTable(f"{path}/latest")
-        self.keys, self.value = keys, value
+    def __init__(self, path: str, keys: list[str], value: str, buckets: int = 256):
+        self.changes, self.latest, self.holders = (BatchTable(f"{path}/{name}") for name in ("changes", "latest", "holders"))
+        self.keys, self.value, self.buckets = keys, value, buckets
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = (spark.read.parquet(f"{self.latest.path}/batch_id={batch_id - 1}") if batch_id
-                  else spark.createDataFrame([], batch.schema))
-        before = before.select(*self.keys, F.col(self.value).alias("_before"), F.lit(True).alias("_known"))
-        both = batch.withColumn("_now", F.lit(True)).join(before, self.keys, "full_outer").persist()
-        changed = F.col("_now") & (F.col("_known").isNull() | ~F.col(self.value).eqNullSafe(F.col("_before")))
-        self.changes.write(both.where(changed).select(*batch.columns), batch_id)
-        value = F.when(F.col("_now"), F.col(self.value)).otherwise(F.col("_before"))
-        self.latest.write(both.select(*self.keys, value.alias(self.value)), batch_id)
-        both.unpersist()
+        spark, columns = batch.sparkSession, [*self.keys, self.value]
+        groups = batch.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))).persist()
+        touched = {r["bucket"] for r in groups.select("bucket").distinct().collect()}
+        held = dict(spark.read.parquet(f"{self.holders.path}/batch_id={batch_id - 1}").select("bucket", "holder").collect()) if batch_id else {}
+        before = self._buckets(spark, {b: held[b] for b in touched if b in held}, batch.select(columns))
+        before = before.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.col(self.value).alias("_before"), F.lit(True).alias("_known"))
+        same = F.lit(True)
+        for k in self.keys:
+            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        new = F.col("_known").isNull() | ~F.col(self.value).eqNullSafe(F.col("_before"))
+        changed = groups.join(before, same, "left").where(new).select(*batch.columns, "bucket").persist()
+        self.changes.write(changed.drop("bucket"), batch_id)
+        rewritten = {r["bucket"] for r in changed.select("bucket").distinct().collect()}
+        if rewritten:
+            rest = self._buckets(spark, {b: held[b] for b in rewritten if b in held}, batch.select(columns))
+            ours = changed.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+            kept = rest.join(ours, same, "left_anti").withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+            (changed.select(*columns, "bucket").unionByName(kept).hint("rebalance", "bucket").write.mode("overwrite")
+                .partitionBy("bucket").parquet(f"{self.latest.path}/batch_id={batch_id}"))
+        held |= dict.fromkeys(rewritten, batch_id)
+        self.holders.write(spark.createDataFrame([*held.items()], "bucket long, holder long"), batch_id)
+        changed.unpersist()
+        groups.unpersist()
+
+    def _buckets(self, spark: SparkSession, holders: dict[int, int], like: DataFrame) -> DataFrame:
+        paths = [f"{self.latest.path}/batch_id={holder}/bucket={bucket}" for bucket, holder in holders.items()]
+        return spark.read.schema(like.schema).parquet(*paths) if paths else spark.createDataFrame([], like.schema)
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
         """Every group's value after the last batch."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventflow.plans import calls, requests, streams
 from eventflow.schemas import CALL_LOG
 from eventflow.streaming.arrival import in_arrival_order
+from eventflow.streaming.runner import ChangedGroups
 from tests.compare import same_multiset
 
 
@@ -70,3 +71,27 @@ def test_ranges_rise_and_replays_add_nothing(spark, tmp_path):
     write("e", [0, 300, 1000], 10)
     write("f", [1100, 900], 11)
     assert run() == [1100]
+
+
+def test_append_and_counting_streams_over_mixed_files(spark, mixed_files):
+    """Nothing is lost or counted twice, and no query remembers single deliveries."""
+    count = streams.station_call_count_stream(spark, mixed_files)
+    assert same_multiset(count, calls.station_call_count(spark, mixed_files).select(count.columns))
+    fails = streams.fail_calls_renamed_stream(spark, mixed_files)
+    assert same_multiset(fails, calls.fail_calls_renamed(spark, mixed_files).select(fails.columns))
+
+
+def test_a_batch_rewrites_only_the_buckets_of_changed_groups(spark, tmp_path):
+    """Made-up maxima of a thousand groups, then batches that change one, none, and a null group."""
+    groups = ChangedGroups(str(tmp_path), ["sid"], "top", buckets=16)
+    batches = [[(f"s{i}", i) for i in range(1000)], [("s5", 7000), ("s6", 6)], [("s5", 7000)], [(None, 1), ("new", 2)]]
+    for i, rows in enumerate(batches):
+        groups.write(spark.createDataFrame(rows, "sid string, top long"), i)
+    written = [sorted(p.name for p in (tmp_path / "latest" / f"batch_id={i}").glob("bucket=*")) for i in range(4)]
+    assert [len(w) for w in written[:3]] == [16, 1, 0] and len(written[3]) in (1, 2)
+    assert [groups.changes.read_all(spark).where(f"batch_id = {i}").count() for i in range(4)] == [1000, 1, 0, 2]
+    want = dict(batches[0]) | dict(batches[1]) | dict(batches[3])
+    assert dict(map(tuple, groups.read_latest(spark).select("sid", "top").collect())) == want
+    held = {r.bucket: r.holder for r in groups.holders.read_all(spark).where("batch_id = 3").collect()}
+    latest = groups._buckets(spark, held, spark.createDataFrame([], "sid string, top long"))
+    assert dict(map(tuple, latest.collect())) == want
