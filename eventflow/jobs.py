@@ -94,6 +94,7 @@ JOBS = {
     "queue_value_source_stream": streams.queue_value_source_stream,
     "queue_word_count_publish_stream": streams.queue_word_count_publish_stream,
     "exactly_once_call_sink": streams.exactly_once_call_sink,
+    "jdbc_call_log_append_staged": streams.staged_call_append,
     # generators
     "synthetic_call_generation": generation.synthetic_call_generation,
     "synthetic_request_generation": generation.synthetic_request_generation,

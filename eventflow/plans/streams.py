@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventflow.functions.tokens import lower_token_array
 from eventflow.plans.calls import MAX_DURATION_SQL, TUMBLE_SUM_SQL, renamed_fails
 from eventflow.schemas import CALL_FIELDS
-from eventflow.session import scratch_dir
+from eventflow.session import scratch_dir, view_name
 from eventflow.sinks.files import write_hourly_call_lines
 from eventflow.sinks.queue import keyed_messages, token_messages
+from eventflow.sinks.staged import StagedStore, start_staged_append
 from eventflow.sources.csv_tables import CALL_TABLE_DDL, declare_csv_table, declare_csv_table_sql
 from eventflow.sources.tables import table_stream
 from eventflow.streaming import calls as call_streams
@@ -35,6 +36,16 @@ def exactly_once_call_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_streams.read_target(spark, target)
 
 
+def staged_call_append(spark: SparkSession, data_dir: str, load: str = "calls") -> DataFrame:
+    """Call deliveries appended from a stream to a table of six text columns through a staging folder for each batch; the
+    table afterwards. However often the job stops and starts again, a delivery is in it once."""
+    store, name = StagedStore(spark, scratch_dir(spark, "station-log")), view_name("t_station_log")
+    store.create_table(name)
+    await_done(start_staged_append(table_stream(spark, data_dir, "call_logs"), store, load, scratch_dir(spark, "station-log-ckpt")))
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 POSITIVE_DURATION_SQL = "SELECT * FROM {table} WHERE duration > 0"
 
 

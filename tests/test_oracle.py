@@ -92,6 +92,7 @@ JOBS = {
     "caller_station_moves": network.caller_station_moves,
     "station_silent_spells": network.station_silent_spells,
     "station_busy_hour_traffic": network.station_busy_hour_traffic,
+    "jdbc_call_log_append_staged": streams.staged_call_append,
     "longest_success_call_stream": streams.longest_success_call_stream,
     "allowed_lateness_count_updates": streams.allowed_lateness_count_updates,
     "slow_request_sequence_stream": streams.slow_request_sequence_stream,
