@@ -13,22 +13,27 @@ Batch form:
    blocked running aggregates, so a key with nothing but fails spreads out;
 3. a stretch whose fails all lie within one timeout of its first arms a single timer, so its alert (if any) follows by
    aggregation;
-4. longer stretches, which have a fail at least once per timeout throughout, are hash-partitioned, sorted and folded in
-   order by a small per-partition function. The fold streams through the sorted rows, so memory does not grow with them.
+4. longer stretches have a fail at least once per timeout throughout, and each timer that fires is followed by the one of
+   the next fail. They are cut into parts of ``PART`` timeouts. Each part tells, for the fails near its start that may arm
+   its first timer, which timer is the last in it. Timers soon fall in step, so that takes a few rows for each part, and
+   from these follows where every part really begins. Then all parts list their alerts side by side. Only fails later than
+   all before them in their stretch can arm a timer there after the first, so a clock that steps back does no harm.
 
 The numbered events are checkpointed, as several steps read them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventflow.operators.scan import Running, running_aggregates
 from eventflow.session import checkpoint_root
 
 STRETCH = ["k", "run", "stretch"]
+#: Timeouts in a part of a long stretch.
+PART = 720
 
 
 def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str, is_fail: Column,
@@ -50,9 +55,10 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
     deadline = F.col("first") + F.lit(timeout_us)
     single = (spans.where(one_timer & (F.col("close").isNull() | (deadline <= F.col("close"))))
                    .select("k", deadline.alias("alert")))
-    several = (events.join(spans.where(~one_timer).select(*STRETCH), STRETCH, "left_semi")
-                     .repartition(*STRETCH).sortWithinPartitions(*STRETCH, "o").select(*STRETCH, "t", "is_fail")
-                     .mapInPandas(lambda batches: fold_stretches(batches, timeout_us), "k string, alert long"))
+    fails = events.where("is_fail").join(spans.where(~one_timer).select(*STRETCH, "close"), STRETCH)
+    fails = running_aggregates(fails, STRETCH, ["o"], "block", [Running("highest", "max", "t", inclusive=False)]).where(
+        F.col("highest").isNull() | (F.col("t") > F.col("highest")))
+    several = chained_alerts(fails.select(*STRETCH, "t", "close"), timeout_us)
     return several.unionByName(single).select(F.col("k").alias(key), F.col("alert").alias("alert_us"))
 
 
@@ -65,27 +71,66 @@ def numbered_stretches(events: DataFrame, timeout_us: int, distinct_rows: bool)
          Running("latest_fail", "max", F.when(F.col("is_fail"), F.col("t")), inclusive=False)], distinct_rows)
     begins = F.col("is_fail") & (F.col("t") - F.col("latest_fail") >= F.lit(timeout_us))
     return (running_aggregates(runs, ["k"], ["o"], "block", [Running("stretch", "sum", F.when(begins, 1).otherwise(0))])
-            .select("k", "o", "t", "is_fail", F.coalesce("run", F.lit(0)).alias("run"), "stretch").checkpoint())
-
-
-def fold_stretches(batches: Iterator, timeout_us: int) -> Iterator:
-    """The timer's rule row by row, over rows sorted by stretch and order."""
-    import pandas as pd
-    stretch = deadline = None
-    for pdf in batches:
-        fired = []
-        for k, run, number, t, is_fail in pdf.itertuples(index=False, name=None):
-            if (k, run, number) != stretch:
-                if deadline is not None:
-                    fired.append((stretch[0], deadline))
-                stretch, deadline = (k, run, number), None
-            if deadline is not None and t >= deadline:
-                fired.append((k, deadline))
-                deadline = None
-            if not is_fail:
-                deadline = None
-            elif deadline is None:
-                deadline = t + timeout_us
-        yield pd.DataFrame(fired, columns=["k", "alert"])
-    if deadline is not None:
-        yield pd.DataFrame([(stretch[0], deadline)], columns=["k", "alert"])
+            .select("k", "o", "t", "is_fail", "block", F.coalesce("run", F.lit(0)).alias("run"), "stretch").checkpoint())
+
+
+def _next_timer(times: np.ndarray, timeout: int) -> np.ndarray:
+    """For each fail in ascending ``times``, the fail that arms the next timer if this one arms one; their number if none."""
+    return np.searchsorted(times, times + timeout)
+
+
+def last_timers(times: np.ndarray, timeout: int, until: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which timer is the last if a fail arms the first, for all fails up to the first one from ``until`` on.
+
+    Fails in a row with the same answer are one entry: the latest of them, and the last timer's start.
+    """
+    here = np.arange(len(times))
+    last = np.where((after := _next_timer(times, timeout)) < len(times), after, here)
+    while not np.array_equal(last, further := last[last]):
+        last = further
+    last = last[:np.searchsorted(times, until) + 1]
+    ends = np.flatnonzero(np.append(last[1:] != last[:-1], True))
+    return times[ends], times[last[ends]]
+
+
+def chained_alerts(fails: DataFrame, timeout_us: int) -> DataFrame:
+    """Deadlines (k, alert) of the timers that fire in stretches of fails (``STRETCH``, t, close). In order, the times rise;
+    ``close`` is when the stretch's closing event comes, if any, and cancels a last timer that is still pending."""
+    width = PART * timeout_us
+    parts = fails.withColumn("part", F.floor(F.col("t") / F.lit(width)))
+
+    def ends(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        until, last = last_timers(np.sort(table["t"].to_numpy()), timeout_us, part * width + timeout_us)
+        rows = table.select([*STRETCH, "part"]).take(pa.array([0] * len(until)))
+        return rows.append_column("until", pa.array(until)).append_column("last", pa.array(last))
+
+    def begin(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("part", "ascending"), ("until", "ascending")])
+        part, until, last = (table[c].to_numpy() for c in ("part", "until", "last"))
+        first, starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])), []
+        due = np.iinfo(np.int64).min
+        for a, b in zip(first, [*first[1:], len(part)], strict=True):
+            starts.append(due)
+            if until[b - 1] >= due:  # else no fail of this part arms a timer
+                due = int(last[a + np.searchsorted(until[a:b], due)]) + timeout_us
+        return table.select([*STRETCH, "part"]).take(pa.array(first)).append_column("due", pa.array(starts, pa.int64())).append_column(
+            "final", pa.array([due] * len(first), pa.int64()))
+
+    def alerts(rows: pa.Table, start: pa.Table) -> pa.Table:
+        times = np.sort(rows["t"].to_numpy())
+        after, at, armed = _next_timer(times, timeout_us), int(np.searchsorted(times, start["due"][0].as_py())), []
+        while at < len(times):
+            armed.append(at)
+            at = int(after[at])
+        deadlines, close = times[armed] + timeout_us, rows["close"][0].as_py()
+        if close is not None:
+            deadlines = deadlines[(deadlines <= close) | (deadlines != start["final"][0].as_py())]
+        return pa.table({"k": rows["k"].take(pa.array([0] * len(deadlines), pa.int64())), "alert": pa.array(deadlines, pa.int64())})
+
+    key = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fails.schema if f.name in STRETCH)
+    group = [*STRETCH, "part"]
+    begins = parts.groupBy(*group).applyInArrow(ends, f"{key}, part long, until long, last long").groupBy(*STRETCH).applyInArrow(
+        begin, f"{key}, part long, due long, final long")
+    return parts.groupBy(*group).cogroup(begins.groupBy(*group)).applyInArrow(
+        alerts, f"k {fails.schema['k'].dataType.simpleString()}, alert long")
