@@ -7,6 +7,7 @@ and joins the findings to all rows that hold the content. All of it is plain Dat
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -15,6 +16,8 @@ from eventflow.session import scratch_dir
 
 #: Change this whenever a rule changes: contents are then scanned anew.
 RULE_VERSION = "1"
+#: Matches whose spans are put together at a time: an array is copied whenever it grows, so long ones grow by blocks.
+BLOCK = 500
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,11 @@ MORE_RULES = [
 ]
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """The rule's matches as an array of structs: start, order, kind, end (code points, end exclusive).
 
@@ -61,7 +69,16 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(x["kept"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(
             state["spans"]).alias("spans"))
 
-    scanned = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+    def put_together(steps: Column) -> Column:
+        def add_block(state: Column, first: Column) -> Column:
+            block = F.aggregate(F.slice(steps, first, BLOCK), F.struct(state["at"].alias("at"), empty.alias("spans")), step)
+            return _with(block, lambda b: F.struct(b["at"].alias("at"), F.concat(state["spans"], F.array(b["spans"])).alias("spans")))
+
+        none = F.array().cast("array<array<struct<start:int,rule:int,kind:string,end:int>>>")
+        return F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("spans")),
+                           add_block, lambda s: F.flatten(s["spans"]))
+
+    scanned = _with(steps, put_together)
     return F.when(text.rlike(rule.hint), scanned).otherwise(empty)
 
 
