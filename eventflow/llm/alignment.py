@@ -32,9 +32,9 @@ from eventflow.llm.storage import saved
 from eventflow.llm.text import text_chunks
 
 #: Text bytes aligned at a time, and text bytes for each partition of pairs.
-CHUNK_BYTES, PART_BYTES = 4 << 20, 512 << 20
+CHUNK_BYTES, PART_BYTES = 2 << 20, 512 << 20
 #: Words whose alignment a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Values of a run that go back in one row.
 RUN_BLOCK = 1 << 15
 
