@@ -10,7 +10,7 @@ from eventflow.functions.parsing import parse_call_lines
 from eventflow.functions.tokens import explode_tokens, lower_token_array, raw_token_array
 from eventflow.operators.changelog import retract_rows
 from eventflow.operators.patterns import sequence_matches
-from eventflow.operators.scan import Running, block_of, running_aggregates
+from eventflow.operators.scan import Running, balanced_blocks, block_of, running_aggregates
 from eventflow.operators.sessions import assign_sessions
 from eventflow.operators.timers import failure_timer_alerts
 from eventflow.operators.watermark import lateness, with_watermark_before
@@ -315,7 +315,6 @@ def test_process_windows_sums_duration(spark):
 
 
 def test_blocks_stay_balanced_with_an_outlier(spark):
-    from eventflow.operators.scan import balanced_blocks
     df = spark.range(10_000_000, 10_050_000).union(spark.range(1)).union(spark.createDataFrame([(1 << 50,)], "id long"))
     rows = df.withColumn("b", balanced_blocks(df, "id", 16)).groupBy("b").agg({"id": "min", "*": "count"}).orderBy("b").collect()
     assert len(rows) >= 15 and max(r["count(1)"] for r in rows) < 2 * 50_000 / 16
@@ -359,3 +358,14 @@ def test_sessions_run_over_any_number_of_blocks(spark):
     for width in (3, 10, 1000):
         got = assign_sessions(df, ["k"], "t", ["o"], 5, block_of("t", width), distinct_rows=True).collect()
         assert len(got) == len(rows) and {(r.k, r.t, r.o): r.session_start for r in got} == want
+
+
+@pytest.mark.parametrize("values", ["if(id % 50 = 0, 0, 1700000000000 + id * 37)", "if(id % 2 = 0, id, 9000000000000000 + id)",
+                                    "cast(exp(id / 3000) as long)"])
+def test_blocks_hold_about_equal_rows_however_values_are_spread(spark, values):
+    """A few far-off values, two ranges far apart, and values that grow ever faster."""
+    rows = spark.range(100_000).selectExpr(f"{values} AS v")
+    sizes = rows.groupBy(balanced_blocks(rows, "v", 64).alias("b")).agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("b").collect()
+    repeated = rows.groupBy("v").count().agg(F.max("count")).first()[0]
+    assert max(s.n for s in sizes) <= 2 * 100_000 / 64 + repeated
+    assert all(a.high < b.low for a, b in zip(sizes, sizes[1:]))
