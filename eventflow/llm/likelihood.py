@@ -52,8 +52,9 @@ def tokens(texts: Texts) -> Tokens:
     data, words = lower_ascii(texts.data), split_words(texts)
     ending = (data[words.end - 1].astype(int) * 31 + np.where(words.end - words.start > 1, data[words.end - 2], 0)) % CLASSES
     close = np.cumsum(words.per_row(texts.rows))
-    made = [np.insert(x, close, e) for x, e in ((span_hashes(data, words.start, words.end), _END), (words.start, 0), (words.end, 0),
-                                                (ending, 0), (words.row, np.arange(texts.rows)))]
+    small = np.int32 if len(data) < 1 << 31 else np.int64  # the tokens of a whole batch are held together
+    made = [np.insert(x, close, e) for x, e in ((span_hashes(data, words.start, words.end), _END), *[
+        (x.astype(small), e) for x, e in ((words.start, 0), (words.end, 0), (ending, 0), (words.row, np.arange(texts.rows)))])]
     return Tokens(*made, data)
 
 
@@ -185,7 +186,7 @@ class LanguageModel:
     def sequence(self, made: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every token's event, the one before it, and the one before that; an end stands before a text's first token."""
         at = np.minimum(np.searchsorted(self.words, made.hash), len(self.words) - 1)
-        event = np.where(self.words[at] == made.hash, self.events[at], FREQUENT + made.ending)
+        event = np.where(self.words[at] == made.hash, self.events[at], FREQUENT + made.ending).astype(np.int64)
         last, before = np.concatenate([[0], event[:-1]]), np.concatenate([[0, 0], event[:-2]])[:len(event)]
         before[np.flatnonzero(last == 0)] = 0
         return event, last, before
@@ -270,7 +271,7 @@ def _score_rows(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for first, made, after in zip(firsts, parts, [*firsts[1:], batch.num_rows], strict=True):
                 rows = after - first
                 log = np.bincount(made.row, scorer.log_probability(*kept.sequence(made)), rows) / np.log(10)
-                held, times = np.unique(made.row * len(hashes) + np.searchsorted(hashes, made.hash), return_counts=True)
+                held, times = np.unique(made.row.astype(np.int64) * len(hashes) + np.searchsorted(hashes, made.hash), return_counts=True)
                 row, held = np.divmod(held, len(hashes))
                 border = np.searchsorted(row, np.arange(rows + 1))
                 cut = list(zip(border[:-1], border[1:], strict=True))
