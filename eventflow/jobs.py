@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventflow.plans import calls, connectors, generation, lines, network, queue, requests, streams, text
+from eventflow.plans import calls, capacity, connectors, generation, lines, network, numbers, queue, requests, streams, text
 
 JOBS = {
     # call log: projections, routing, merging
@@ -105,6 +105,10 @@ JOBS = {
     "caller_station_moves": network.caller_station_moves,
     "station_silent_spells": network.station_silent_spells,
     "station_busy_hour_traffic": network.station_busy_hour_traffic,
+    "station_channels_needed": capacity.station_channels_needed,
+    "cloned_number_alerts": numbers.cloned_number_alerts,
+    "station_traffic_forecast": network.station_traffic_forecast,
+    "api_latency_shifts": requests.api_latency_shifts,
     "longest_success_call_stream": streams.longest_success_call_stream,
     "allowed_lateness_count_updates": streams.allowed_lateness_count_updates,
     "slow_request_sequence_stream": streams.slow_request_sequence_stream,

@@ -89,3 +89,25 @@ def station_busy_hour_traffic(spark: SparkSession, data_dir: str, topic: str = "
              .unionByName(parsed.where(F.col("status") == "ok").select(*CALL_FIELDS)))
     busiest_hours(calls).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+def station_traffic_forecast(spark: SparkSession, data_dir: str, day: str = "2026-03-08", history_days: int = 7) -> DataFrame:
+    """Per station and hour of ``day`` (UTC), the calls to expect from what had arrived before that day, beside those that came.
+
+    The forecast is a station's mean in that hour over the last ``history_days`` days, or since its first call if that is
+    later. Deliveries shrink to one row for each station and hour of the day in one aggregate. Stations of which nothing had
+    arrived have no rows.
+    """
+    midnight = F.unix_millis(F.lit(day).cast("timestamp"))
+    rows = read_table(spark, data_dir, "call_logs").select("seq", "sid", "call_time", "ingest_ts").distinct()
+    hour = F.floor(F.col("call_time") / HOUR_MS) - F.floor(midnight / HOUR_MS)
+    known = F.unix_millis("ingest_ts") < midnight
+    past = known & hour.between(-24 * history_days, -1)
+    hourly = rows.groupBy("sid", F.pmod(hour, F.lit(24)).alias("hour")).agg(
+        F.count_if(past).alias("known"), F.count_if(hour.between(0, 23)).alias("calls"), F.max(known).alias("seen"),
+        F.min(F.when(past, hour)).alias("first"))
+    stations = (hourly.groupBy("sid").agg(F.ceil(-F.min("first") / 24).alias("days"), F.max("seen").alias("seen")).where("seen")
+                      .select("sid", "days", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))).alias("hour")))
+    return stations.join(hourly, ["sid", "hour"], "left").select(
+        "sid", millis_to_ts(midnight + F.col("hour") * HOUR_MS).alias("hour_start"),
+        F.coalesce(F.col("known") / F.col("days"), F.lit(0.0)).alias("forecast"), F.coalesce("calls", F.lit(0)).alias("calls"))

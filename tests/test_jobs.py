@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import calls, connectors, generation, lines, requests, streams, text
+from eventflow.plans import calls, connectors, generation, lines, network, requests, streams, text
 from eventflow.schemas import CALL_LOG, CALL_LOG_LINE
 from eventflow.sinks.files import write_call_lines
 from eventflow.sinks.kv import merge_hash, write_hash
@@ -293,3 +293,13 @@ def test_slow_spells_sessions_and_timers_blocked(spark, odd):
 def test_peak_concurrency_blocked(spark, odd):
     assert same_multiset(calls.station_peak_concurrent_calls(spark, odd, block_ms=3_600_000),
                          calls.station_peak_concurrent_calls(spark, odd))
+
+
+def test_forecast_beats_repeating_the_day_before(spark, sf001):
+    rows = network.station_traffic_forecast(spark, sf001).selectExpr("sid", "hour(hour_start) AS hour", "forecast", "calls").toPandas()
+    repeat = spark.read.parquet(f"{sf001}/call_logs.parquet").where(
+        "ingest_ts < timestamp'2026-03-08' and to_date(timestamp_millis(call_time)) = '2026-03-07'").groupBy(
+        "sid", F.expr("hour(timestamp_millis(call_time))").alias("hour")).agg(F.count_distinct("seq").alias("repeated")).toPandas()
+    both = rows.merge(repeat, "left", ["sid", "hour"]).fillna({"repeated": 0})
+    assert len(rows) == 24 * rows["sid"].nunique() and (rows["forecast"] >= 0).all()
+    assert ((both["forecast"] - both["calls"]) ** 2).sum() <= 0.75 * ((both["repeated"] - both["calls"]) ** 2).sum()

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -301,13 +302,33 @@ def test_call_line_parser(spark):
                                                   "duration"]) == want, PARSE_CASES[i]
 
 
+def test_process_windows_gives_rows_in_order_and_in_parts(spark):
+    from eventflow.operators.aggregates import process_windows
+    df = spark.range(5000).select("id", F.lit("s").alias("sid"), (F.col("id") * 7 % 5000).alias("place"),
+                                  F.timestamp_seconds(F.col("id") % 2 * 10).alias("ts")).repartition(5)
+
+    def check(key, frames):
+        parts = [f["place"].tolist() for f in frames]
+        places = [p for part in parts for p in part]
+        yield pd.DataFrame({"n": [len(places)], "most": [max(map(len, parts))], "sorted": [places == sorted(places)]})
+
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 100)
+    try:
+        got = process_windows(df, ["sid"], "ts", 10, check, "n long, most long, sorted boolean", order=["place"]).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [tuple(r) for r in got] == [(2500, 100, True)] * 2
+
+
 def test_process_windows_sums_duration(spark):
     from eventflow.operators.aggregates import process_windows
     df = spark.createDataFrame([("s", 1, 3), ("s", 4, 5), ("s", 6, 7), ("t", 2, 1)], "sid string, t long, d long")
     df = df.withColumn("ts", F.timestamp_seconds("t"))
 
-    def total(pdf):
-        return pdf[["sid", "window_start"]].head(1).assign(duration_sum=int(pdf["d"].sum()))
+    def total(key, frames):
+        yield pd.DataFrame({"sid": [key[0]], "window_start": [key[1]], "duration_sum": [sum(int(f["d"].sum()) for f in frames)]})
 
     out = process_windows(df, ["sid"], "ts", 5, total, "sid string, window_start timestamp, duration_sum long")
     got = sorted((r["sid"], int(r["window_start"].timestamp()), r["duration_sum"]) for r in out.collect())

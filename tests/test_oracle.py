@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from eventflow.plans import calls, connectors, lines, network, queue, requests, streams, text
+from eventflow.plans import calls, connectors, lines, network, numbers, queue, requests, streams, text
 from tests.compare import assert_same, duck
 
 SQL_DIR = Path(calls.__file__).parent / "sql"
@@ -92,6 +92,9 @@ JOBS = {
     "caller_station_moves": network.caller_station_moves,
     "station_silent_spells": network.station_silent_spells,
     "station_busy_hour_traffic": network.station_busy_hour_traffic,
+    "cloned_number_alerts": numbers.cloned_number_alerts,
+    "station_traffic_forecast": network.station_traffic_forecast,
+    "api_latency_shifts": requests.api_latency_shifts,
     "jdbc_call_log_append_staged": streams.staged_call_append,
     "longest_success_call_stream": streams.longest_success_call_stream,
     "allowed_lateness_count_updates": streams.allowed_lateness_count_updates,
