@@ -2,15 +2,18 @@
 
 Every word of the licence templates has an inverse document frequency over the corpus. Each template has postings for its
 own rarest words, so many that a text which holds enough of the template has two of them in place, whatever else it holds.
-Each match of a word at position p of the text and q of a template votes for that template starting at p - q. Starts with
-two votes are compared with the template word by word, and a licence counts only if its key phrases stand in the text
-around there.
+Each match of a word at position p of the text and q of a template votes for that template starting at p - q. Words that
+were put in or left out, such as a comment marker on every line, move the starts of what follows, so votes a few words apart
+count together. Where two do, the text is aligned with the template, and a licence counts only if its key phrases stand
+there, with nothing in between but words that no notice has.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +25,10 @@ from eventflow.llm.text import Texts, Words, byte_set, lower_ascii, span_hashes,
 
 #: Bytes of words: digits, letters, and all that UTF-8 writes in several bytes.
 WORD_BYTES = byte_set(range(48, 58), range(65, 91), range(97, 123), range(128, 256))
-#: Share of a template's words that must stand at their places.
+#: Share of a template's words that must stand in the text in their order.
 LEAST_MATCH = 0.6
+#: Words that may be put in or left out: one, and one more for so many words of a template.
+WORDS_PER_SLIP = 5
 
 
 @dataclass(frozen=True)
@@ -63,45 +68,73 @@ def phrase_starts(hashes: np.ndarray, rows: np.ndarray, phrase: str) -> np.ndarr
     return found[rows[found] == rows[found + len(words) - 1]]
 
 
+def notices_of(table: DataFrame) -> list[Notice]:
+    """Notices from a table with the columns ``label``, ``text`` and ``phrases`` (an array of strings, or null).
+
+    Texts and phrases are written as people write them; case and punctuation don't matter. Rows without a label or a word
+    are left out. Every task holds all notices, so the table should list licences, not files.
+    """
+    def plain(text: str | None) -> str:
+        small = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+        return " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", small))
+
+    rows = table.select("label", "text", "phrases").where("label is not null").distinct().collect()
+    made = [Notice(r["label"], plain(r["text"]), tuple(filter(None, map(plain, r["phrases"] or [])))) for r in rows]
+    return sorted((n for n in made if n.words), key=lambda n: (n.label, n.words, n.phrases))
+
+
+def words_in_order(places: dict[int, list[int]], part: list[int]) -> int:
+    """How many words of a template stand in ``part`` in the template's order. ``places`` has each word's, last one first."""
+    ends: list[int] = []
+    for word in part:
+        for place in places.get(word, ()):
+            k = bisect_left(ends, place)
+            ends[k:k + 1] = [place]
+    return len(ends)
+
+
 class NoticeIndex:
     """Postings of every notice's rarest words."""
 
     def __init__(self, notices: list[Notice], frequency: dict[int, int], documents: int):
         self.notices = notices
         self.templates = [[word_hash(w) for w in n.words.split()] for n in notices]
+        self.vocabulary = np.unique(np.array([w for words in self.templates for w in words], np.uint64))
         self.idf = {w: math.log((1 + documents) / (1 + frequency.get(w, 0))) for words in self.templates for w in words}
-        postings, leads = defaultdict(list), set()
-        for number, words in enumerate(self.templates):
+        self.postings, self.places, leads = [], [], set()
+        for words in self.templates:
             rarest = sorted(range(len(words)), key=lambda place: (-self.idf[words[place]], words[place]))
-            # so many words may be out of place, and one more than that can't all be
+            # so many words may be missing, and one more than that can't all be
             wrong = int((1 - LEAST_MATCH) * len(words))
             leads.update(words[place] for place in rarest[:wrong + 1])
-            for place in rarest[:wrong + 2]:
-                postings[words[place]].append((number, place))
-        self.postings = dict(postings)
-        self.words = np.sort(np.array(list(postings), np.uint64))
+            self.postings.append([(np.uint64(words[place]), place) for place in rarest[:wrong + 2]])
+            places = defaultdict(list)
+            for place in range(len(words) - 1, -1, -1):
+                places[words[place]].append(place)
+            self.places.append(dict(places))
         # a text without any of these can't hold enough of a notice
         self.leads = np.array(sorted(leads), np.uint64)
 
     def find(self, hashes: np.ndarray) -> dict[str, float]:
-        """Labels of the notices in one text, each with the best share of its words that are in place."""
-        votes: Counter[tuple[int, int]] = Counter()
-        rare = np.flatnonzero(np.isin(hashes, self.words))
-        for place, word in zip(rare.tolist(), hashes[rare].tolist(), strict=True):
-            for number, at in self.postings[word]:
-                votes[number, place - at] += 1
+        """Labels of the notices in one text, each with the best share of its words that stand there in order."""
+        known = np.flatnonzero(np.isin(hashes, self.vocabulary))
+        words = hashes[known]
         found: dict[str, float] = {}
-        same = np.zeros(len(hashes), int)
-        for (number, start), count in votes.items():
-            template, notice = self.templates[number], self.notices[number]
-            if count < min(2, len(template)):
-                continue
-            part = hashes[max(0, start):start + len(template)]
-            match = float((part == np.array(template[max(0, -start):max(0, -start) + len(part)], np.uint64)).mean() * len(part) / len(template))
-            if match >= LEAST_MATCH and match > found.get(notice.label, 0):
-                around = hashes[max(0, start - 5):start + len(template) + 5]
-                if all(phrase_starts(around, same, p).size for p in notice.phrases):
-                    found[notice.label] = match
+        for notice, template, postings, places in zip(self.notices, self.templates, self.postings, self.places, strict=True):
+            size, slip = len(template), 1 + len(template) // WORDS_PER_SLIP
+            starts = np.sort(np.concatenate([known[words == word] - place for word, place in postings]))
+            votes = np.searchsorted(starts, starts + slip, "right") - np.arange(len(starts))
+            starts = np.unique(starts[votes >= min(2, size)])
+            # the part of the text that a notice with such a start lies in, as a range of its known words
+            first, last = np.searchsorted(known, starts - slip), np.searchsorted(known, starts + size + slip)
+            own = np.concatenate([[0], np.cumsum(np.isin(words, np.array(template, np.uint64)))])
+            enough = own[last] - own[first] >= LEAST_MATCH * size
+            for a, b in sorted(set(zip(first[enough].tolist(), last[enough].tolist(), strict=True))):
+                match = words_in_order(places, words[a:b].tolist()) / size
+                if match >= LEAST_MATCH and match > found.get(notice.label, 0):
+                    part = words[a:b]
+                    if all(phrase_starts(part, np.zeros(len(part), int), p).size for p in notice.phrases):
+                        found[notice.label] = match
         return found
 
 
@@ -132,10 +165,11 @@ def word_frequencies(docs: DataFrame, notices: list[Notice]) -> dict[int, int]:
 def scan(docs: DataFrame, phrases: dict[str, str], notices: list[Notice] | None = None) -> DataFrame:
     """Licence labels of every row.
 
-    ``phrases`` maps phrases to labels; each place where a phrase's words stand together counts. Notices add labels.
+    ``phrases`` maps phrases to labels; each place where a phrase's words stand together counts. Notices (default
+    ``NOTICES``; ``notices_of`` reads others from a table) add labels.
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (their smallest and largest first word,
     else null), base_labels, labels (both distinct, sorted and comma-joined) and score: 1 with a phrase, else the best
-    notice's share of words in place. Null and empty texts have no words and no labels.
+    notice's share of words in order. Null and empty texts have no words and no labels.
     """
     notices = notices or NOTICES
     index = NoticeIndex(notices, word_frequencies(docs, notices), docs.count())
