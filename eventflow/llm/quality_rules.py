@@ -3,7 +3,8 @@
 Two histograms describe a text: its characters by class, and its words by the commonest words of the languages. The
 Jensen-Shannon distance between a text's histogram and the whole language's is 0 for equal ones and 1 for disjoint ones.
 Texts too short for a histogram are not judged by it, nor are those of a language with too little text to tell what is
-usual. All of it is plain DataFrame expressions.
+usual. A text is compared with the language that it is said to be in, and only if it is far from that with all others, in
+case the ``lang`` is wrong. All of it is plain DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "that", "der", "die", "und
                 "et", "une", "que", "el", "los", "las", "y", "por"]
 #: Characters it takes to tell what is usual in a language, however large the corpus is.
 LEAST_LANGUAGE_CHARACTERS = 20_000
-#: Each text is compared with its own language, and with so many of the largest in case its ``lang`` is wrong.
-LARGEST_LANGUAGES = 1_000
+#: Languages whose histograms lie in one row, so that a row has a bounded size.
+BLOCK_LANGUAGES = 1_000
 #: Distances from the nearest language's histogram up to which a text is kept, and the characters and words it takes to measure.
 MOST_CLASS_DISTANCE, LEAST_CHARACTERS = 0.3, 200
 MOST_WORD_DISTANCE, LEAST_WORDS = 0.75, 100
@@ -50,9 +51,15 @@ def repeated_window_words(words: Column, window: int = 3) -> Column:
     def hashed(number: Column) -> Column:
         return F.call_function("shiftright", number, bits)
 
+    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def equal(x: Column, y: Column) -> Column:
+        # in very long texts few bits are left for the hash, so the words decide
+        a, b = x.bitwiseAND(low).cast("int"), y.bitwiseAND(low).cast("int")
+        return reduce(Column.__and__, [F.get(words, a + k) == F.get(words, b + k) for k in range(window)], hashed(x) == hashed(y))
+
     def recurring(order: Column) -> Column:
-        same = F.filter(order, lambda x, j: (hashed(x) == hashed(F.get(order, j + 1))) | (hashed(x) == hashed(F.get(order, j - 1))))
-        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        same = F.filter(order, lambda x, j: equal(x, F.get(order, j + 1)) | equal(x, F.get(order, j - 1)))
         return F.sort_array(F.transform(same, lambda x: x.bitwiseAND(low)))
 
     def covered(places: Column) -> Column:
@@ -112,33 +119,47 @@ def usual_shares(rows: DataFrame) -> DataFrame:
         "usual_lang", "size", shares(F.col("classes")).alias("usual_classes"), shares(F.col("common")).alias("usual_common"))
 
 
+def _least_distance(histogram: Column, others: Column) -> Column:
+    return F.array_min(F.transform(others, lambda other: jensen_shannon(histogram, other)))
+
+
+def distances(rows: DataFrame, usual: DataFrame) -> DataFrame:
+    """``rows`` with class_distance and word_distance to their own language or, where a text is too far from that, to the
+    nearest language. Null where a text is too short to tell, or its language has too little text."""
+    seen = F.aggregate("common", F.lit(0.0), lambda a, b: a + b)
+    long_enough = {"classes": F.col("word_chars") >= LEAST_CHARACTERS, "common": (F.col("n_words") >= LEAST_WORDS) & (seen >= LEAST_WORDS / 10)}
+    rows = rows.join(usual.drop("size"), F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
+    rows = saved(rows.select(F.monotonically_increasing_id().alias("row"), *[c for c in rows.columns if not c.startswith("usual_")], *[
+        F.when(enough & F.col(f"usual_{x}").isNotNull(), jensen_shannon(shares(F.col(x)), F.col(f"usual_{x}"))).alias(f"own_{x}")
+        for x, enough in long_enough.items()]), "own_distances")
+
+    # the others in blocks, each with every text that is far from its own language
+    blocks = max(1, -(-usual.count() // BLOCK_LANGUAGES))
+    block = F.pmod(F.xxhash64("usual_lang"), F.lit(blocks))
+    others = usual.groupBy(block.alias("block")).agg(*[F.collect_list(f"usual_{x}").alias(f"all_{x}") for x in long_enough])
+    far = rows.where(~_near("own_classes", "own_common")).select("row", *long_enough)
+    far = far.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    nearest = far.join(others, "block").groupBy("row").agg(*[
+        F.min(_least_distance(shares(F.col(x)), F.col(f"all_{x}"))).alias(f"least_{x}") for x in long_enough])
+    return rows.join(nearest, "row", "left").withColumns({
+        name: F.when(F.col(f"own_{x}").isNotNull(), F.coalesce(f"least_{x}", f"own_{x}"))
+        for name, x in (("class_distance", "classes"), ("word_distance", "common"))})
+
+
+def _near(class_distance: str, word_distance: str) -> Column:
+    return (F.coalesce(class_distance, F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (F.coalesce(word_distance, F.lit(0.0)) <= MOST_WORD_DISTANCE)
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """The statistics of every row, and whether it is kept.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (under 50 words, or more than
-    half of them in recurring windows of three), kept, class_distance and word_distance. Distances are null where a text is
-    too short to tell, or its language has too little text. Both are to the nearest language, so a wrong ``lang`` does no
-    harm. Null texts count as empty, and rows without ``lang`` as one more language.
+    half of them in recurring windows of three), kept, class_distance and word_distance (see ``distances``). A wrong
+    ``lang`` does no harm, however many languages there are. Null texts count as empty, and rows without ``lang`` as one
+    more language.
     """
     rows = saved(measured(docs), "measured")
-    usual = saved(usual_shares(rows), "usual")
-    largest = usual.orderBy(F.desc("size"), "usual_lang").limit(LARGEST_LANGUAGES).collect()
-    rows = rows.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
-
-    def nearest(histogram: str) -> Column:
-        if not largest:
-            return F.lit(None).cast("double")
-        own, others = F.col(f"usual_{histogram}"), F.lit([u[f"usual_{histogram}"] for u in largest])
-        return F.when(own.isNotNull(), F.array_min(F.transform(
-            F.array_union(others, F.array(own)), lambda u: jensen_shannon(shares(F.col(histogram)), u))))
-
-    seen = F.aggregate("common", F.lit(0.0), lambda a, b: a + b)
-    class_distance = F.when(F.col("word_chars") >= LEAST_CHARACTERS, nearest("classes"))
-    word_distance = F.when((F.col("n_words") >= LEAST_WORDS) & (seen >= LEAST_WORDS / 10), nearest("common"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    near = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
-    return rows.withColumns(
-        {"class_distance": class_distance, "word_distance": word_distance, "base_failed": failed}).select(
+    return distances(rows, saved(usual_shares(rows), "usual")).withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & near).alias("kept"), "class_distance", "word_distance")
+        (~F.col("base_failed") & _near("class_distance", "word_distance")).alias("kept"), "class_distance", "word_distance")
