@@ -59,6 +59,16 @@ def _combine(kind: str, prior: Column, inblock: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
+def combined_totals(kind: str, earlier: Column, later: Column) -> Column:
+    """The total over two groups of rows, either of which may be null for none."""
+    return _combine("sum" if kind == "count" else kind, earlier, later)
+
+
+def key_totals(df: DataFrame, keys: list[str], specs: list[Running]) -> DataFrame:
+    """Each key's totals over all its rows: ``keys`` and a column for each spec, by its name."""
+    return df.groupBy(*keys).agg(*[_PARTIAL[s.kind](s.column()).alias(s.name) for s in specs])
+
+
 def block_of(order_col: str, width: int) -> Column:
     """Block number of an integer order column: consecutive ranges of ``width`` order values."""
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
@@ -87,7 +97,8 @@ def borders_passed(value: Column, borders: list[int]) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str,
-                       specs: list[Running], distinct_rows: bool = False, repartition: bool = True) -> DataFrame:
+                       specs: list[Running], distinct_rows: bool = False, repartition: bool = True,
+                       carried: DataFrame | None = None) -> DataFrame:
     """Add one column per spec holding its running aggregate per ``keys`` along ``order``.
 
     ``keys`` may be empty for a scan over the whole input (for example a global watermark); the prefix step
@@ -98,7 +109,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
     ``block`` is a block expression or the name of an existing block column (kept in the output).
     ``distinct_rows`` first collapses identical rows (replayed deliveries). ``repartition=False`` skips the
     hash partitioning when the input is already partitioned on (keys, block column), as after another scan
-    with the same keys and block column.
+    with the same keys and block column. ``carried`` has, for keys with earlier rows that are not in ``df``, the totals of
+    those: ``keys`` and a column for each spec, by its name. They are joined to the block totals, not to the rows.
     """
     inputs = {f"_ef_x{i}": s.column() for i, s in enumerate(specs)}
     blk = block if isinstance(block, str) else _BLK
@@ -118,6 +130,10 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
         Window.unboundedPreceding, -1)
     prior = partial.select(*group, *[
         _PRIOR[s.kind](F.col(f"_ef_p{i}")).over(prior_w).alias(f"_ef_q{i}") for i, s in enumerate(specs)])
+    if carried is not None:
+        had = carried.select(*keys, *[F.col(s.name).alias(f"_ef_c{i}") for i, s in enumerate(specs)])
+        prior = prior.join(had, on=keys, how="left").select(*group, *[
+            combined_totals(s.kind, F.col(f"_ef_c{i}"), F.col(f"_ef_q{i}")).alias(f"_ef_q{i}") for i, s in enumerate(specs)])
     joined = d.join(prior, on=group, how="inner")
     inclusive_w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                          Window.currentRow)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventflow.functions.tokens import lower_token_array
+from eventflow.operators import changelog
+from eventflow.operators.scan import Running
 from eventflow.plans.calls import MAX_DURATION_SQL, TUMBLE_SUM_SQL, renamed_fails
 from eventflow.schemas import CALL_FIELDS
 from eventflow.session import scratch_dir, view_name
@@ -18,6 +20,7 @@ from eventflow.streaming import bounded_delay, lateness, longest, word_count
 from eventflow.streaming.arrival import each_once, in_arrival_order
 from eventflow.streaming.queue import start_queue_ingest
 from eventflow.streaming.runner import BatchTable, ChangedGroups, await_done
+from eventflow.streaming.running import RunningTotals
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +218,21 @@ def queue_word_count_publish_stream(spark: SparkSession, data_dir: str, topic: s
                .foreachBatch(table.write).trigger(availableNow=True).start())
     return table.read_latest(spark, ["key"]).select(F.col("key").cast("string").alias("key"),
                                                     F.col("value").cast("string").alias("value"))
+
+
+def running_duration_sum_stream(spark: SparkSession, data_dir: str, max_files: int = 64) -> DataFrame:
+    """Per station, the running sum of duration up to each call, emitted for every call as it arrives."""
+    running = RunningTotals(scratch_dir(spark, "running-duration"), ["sid"], "seq", [Running("running_duration", "sum", "duration")])
+    calls = in_arrival_order(spark, data_dir, "call_logs", columns=["seq", "sid", "duration"], max_files=max_files)
+    calls.run(running.process(lambda rows: rows.select("seq", "sid", "running_duration")), scratch_dir(spark, "running-duration-ckpt"))
+    return running.output.read_all(spark).drop("batch_id")
+
+
+def station_max_changelog_stream(spark: SparkSession, data_dir: str, max_files: int = 64) -> DataFrame:
+    """A row for every successful call that is longer than all before it at its station, as the calls arrive."""
+    running = RunningTotals(scratch_dir(spark, "station-max"), ["sid"], "seq", [Running("prior_max", "max", "duration", inclusive=False)])
+    calls = in_arrival_order(spark, data_dir, "call_logs", columns=["seq", "sid", "duration"], max_files=max_files,
+                             where=F.col("call_type") == "success")
+    calls.run(running.process(lambda rows: changelog.new_maximum_rows(rows, "duration", "prior_max").select(
+        "seq", "sid", F.col("duration").alias("max_duration"))), scratch_dir(spark, "station-max-ckpt"))
+    return running.output.read_all(spark).drop("batch_id")

@@ -70,9 +70,8 @@ class ChangedGroups:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark, columns = batch.sparkSession, [*self.keys, self.value]
         groups = batch.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))).persist()
-        touched = {r["bucket"] for r in groups.select("bucket").distinct().collect()}
-        held = dict(spark.read.parquet(f"{self.holders.path}/batch_id={batch_id - 1}").select("bucket", "holder").collect()) if batch_id else {}
-        before = self._buckets(spark, {b: held[b] for b in touched if b in held}, batch.select(columns))
+        held = self._held(spark, batch_id)
+        before = self._touched(groups, held, batch.select(columns))
         before = before.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.col(self.value).alias("_before"), F.lit(True).alias("_known"))
         same = F.lit(True)
         for k in self.keys:
@@ -92,6 +91,21 @@ class ChangedGroups:
         changed.unpersist()
         groups.unpersist()
 
+    def earlier(self, groups: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before ``batch_id`` left for ``groups`` (the keys and the value, as for ``write``), among others of
+        the same buckets."""
+        bucketed = groups.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+        return self._touched(bucketed, self._held(groups.sparkSession, batch_id), groups.select(*self.keys, self.value))
+
+    def _held(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
+        if not batch_id:
+            return {}
+        return dict(spark.read.parquet(f"{self.holders.path}/batch_id={batch_id - 1}").select("bucket", "holder").collect())
+
+    def _touched(self, groups: DataFrame, held: dict[int, int], like: DataFrame) -> DataFrame:
+        touched = {r["bucket"] for r in groups.select("bucket").distinct().collect()}
+        return self._buckets(groups.sparkSession, {b: held[b] for b in touched if b in held}, like)
+
     def _buckets(self, spark: SparkSession, holders: dict[int, int], like: DataFrame) -> DataFrame:
         paths = [f"{self.latest.path}/batch_id={holder}/bucket={bucket}" for bucket, holder in holders.items()]
         return spark.read.schema(like.schema).parquet(*paths) if paths else spark.createDataFrame([], like.schema)
