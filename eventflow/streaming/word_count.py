@@ -50,13 +50,13 @@ def final_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def word_count_with_restart(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            stop_after_batches: int = 2) -> DataFrame:
-    """Run the word count one file per batch, stop it after ``stop_after_batches`` batches, restart it from
+                            stop_after_batches: int = 2, files_per_batch: int = 1) -> DataFrame:
+    """Run the word count a few files per batch, stop it after ``stop_after_batches`` batches, restart it from
     the checkpoint and run to the end; the result equals one uninterrupted run."""
-    first = start_word_count(line_stream(spark, source, max_files_per_trigger=1), output, checkpoint,
+    first = start_word_count(line_stream(spark, source, max_files_per_trigger=files_per_batch), output, checkpoint,
                              available_now=False)
     run_batches(first, stop_after_batches)
-    second = start_word_count(line_stream(spark, source, max_files_per_trigger=1), output, checkpoint,
+    second = start_word_count(line_stream(spark, source, max_files_per_trigger=files_per_batch), output, checkpoint,
                               available_now=True)
     await_done(second)
     return final_counts(spark, output)
