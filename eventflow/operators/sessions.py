@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from eventflow.operators.scan import with_blocks
+from eventflow.operators.scan import spread, with_blocks
 
 
 def assign_sessions(df: DataFrame, keys: list[str], time_col: str, order: list[str], gap: int, block: Column,
@@ -22,7 +22,7 @@ def assign_sessions(df: DataFrame, keys: list[str], time_col: str, order: list[s
     ``order`` breaks ties of equal times and must make (time, order) unique within a key. Keys and times must not be null.
     """
     group, t = [*keys, "_ef_sb"], F.col(time_col)
-    rows = with_blocks(df, block, "_ef_sb").repartition(*group)
+    rows = spread(with_blocks(df, block, "_ef_sb"), *group)
     if distinct_rows:
         rows = rows.distinct()
     along = Window.partitionBy(*group).orderBy(time_col, *order)
