@@ -6,7 +6,9 @@ All texts are made up: random words, each likely to be followed by certain other
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -105,3 +107,26 @@ def test_tokens_are_those_of_the_text():
     made = [t for _, texts in text_chunks(pa.array(["Ab c", None, " É\nx "])) for t in [likelihood.tokens(texts)]][0]
     assert [made.data[a:b].tobytes().decode() for a, b in zip(made.start, made.end)] == ["ab", "c", "", "", "É", "x", ""]
     assert made.row.tolist() == [0, 0, 0, 1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("step", ["count", "score"])
+def test_memory_does_not_hold_the_tokens_of_a_whole_batch(spark, monkeypatch, step):
+    docs, share = MagicMock(), np.full(likelihood.EVENTS, 1 / likelihood.EVENTS)
+    if step == "count":
+        likelihood.word_counts(docs)
+    else:
+        monkeypatch.setattr(likelihood, "TaskContext", MagicMock(get=lambda: MagicMock(partitionId=lambda: 0)))
+        likelihood._score_rows(docs, likelihood.LanguageModel(
+            None, np.zeros(1, np.uint64), np.zeros(1, int), np.ones(likelihood.CLASSES), 1, 1, likelihood.LogBilinear.start(share)))
+    run = docs.select.return_value.mapInArrow.call_args[0][0]
+
+    def peak(texts: int) -> int:
+        batch = pa.record_batch({"doc_id": range(texts), "text": [chained(1, 10_000)] * texts})
+        tracemalloc.start()
+        for _ in run(iter([batch])):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(400) < peak(100) + 15e6
