@@ -19,14 +19,15 @@ Batch form:
    from these follows where every part really begins. Then all parts list their alerts side by side. Only fails later than
    all before them in their stretch can arm a timer there after the first, so a clock that steps back does no harm.
 
-The numbered events are checkpointed, as several steps read them.
+The numbered events, the stretches' totals and the fails of long stretches are checkpointed, as several steps read them, and so
+that a task holds the rows of one step at a time. Events that neither fail nor follow a fail can't matter and are left out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventflow.operators.scan import Running, running_aggregates
 from eventflow.session import checkpoint_root
@@ -50,12 +51,12 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
     fail_t = F.when(F.col("is_fail"), F.col("t"))
     spans = events.groupBy(*STRETCH).agg(
         F.min_by(fail_t, F.when(F.col("is_fail"), F.col("o"))).alias("first"), F.max(fail_t).alias("last"),
-        F.max(F.when(~F.col("is_fail"), F.col("t"))).alias("close")).where(F.col("first").isNotNull())
+        F.max(F.when(~F.col("is_fail"), F.col("t"))).alias("close")).where(F.col("first").isNotNull()).checkpoint()
     one_timer = F.col("last") - F.col("first") < F.lit(timeout_us)
     deadline = F.col("first") + F.lit(timeout_us)
     single = (spans.where(one_timer & (F.col("close").isNull() | (deadline <= F.col("close"))))
                    .select("k", deadline.alias("alert")))
-    fails = events.where("is_fail").join(spans.where(~one_timer).select(*STRETCH, "close"), STRETCH)
+    fails = events.where("is_fail").join(spans.where(~one_timer).select(*STRETCH, "close"), STRETCH).checkpoint()
     fails = running_aggregates(fails, STRETCH, ["o"], "block", [Running("highest", "max", "t", inclusive=False)]).where(
         F.col("highest").isNull() | (F.col("t") > F.col("highest")))
     several = chained_alerts(fails.select(*STRETCH, "t", "close"), timeout_us)
@@ -63,14 +64,19 @@ def failure_timer_alerts(df: DataFrame, key: str, clock_us: Column, order: str,
 
 
 def numbered_stretches(events: DataFrame, timeout_us: int, distinct_rows: bool) -> DataFrame:
-    """Add ``run`` and ``stretch``; the event that closes a run has the numbers of the run's last stretch."""
+    """Add ``run`` and ``stretch``; the event that closes a run has the numbers of the run's last stretch.
+
+    Keeps fails and the events right after one; also the first event of a key in a block, as the one before it lies elsewhere.
+    """
     checkpoint_root(events.sparkSession)
     runs = running_aggregates(
         events, ["k"], ["o"], "block",
         [Running("run", "sum", F.when(F.col("is_fail"), 0).otherwise(1), inclusive=False),
          Running("latest_fail", "max", F.when(F.col("is_fail"), F.col("t")), inclusive=False)], distinct_rows)
     begins = F.col("is_fail") & (F.col("t") - F.col("latest_fail") >= F.lit(timeout_us))
+    after_fail = F.coalesce(F.lag("is_fail").over(Window.partitionBy("k", "block").orderBy("o")), F.lit(True))
     return (running_aggregates(runs, ["k"], ["o"], "block", [Running("stretch", "sum", F.when(begins, 1).otherwise(0))])
+            .withColumn("after_fail", after_fail).where(F.col("is_fail") | F.col("after_fail"))
             .select("k", "o", "t", "is_fail", "block", F.coalesce("run", F.lit(0)).alias("run"), "stretch").checkpoint())
 
 

@@ -47,3 +47,10 @@ def test_timers_soon_fall_in_step():
     times = np.unique(np.random.default_rng(1).integers(0, 720 * 5 * SECOND, 500_000))
     until, last = timers.last_timers(times, 5 * SECOND, 5 * SECOND)
     assert len(until) == len(last) < 50
+
+
+def test_only_fails_and_what_follows_them_are_kept(spark):
+    """The steps after the numbering must not hold all events: most calls neither fail nor follow a failed one."""
+    rows = spark.range(1000).selectExpr("'k' as k", "id as o", "id * 1000 as t", "id % 10 = 3 as is_fail", "id div 500 as block")
+    kept = [r.o for r in timers.numbered_stretches(rows, 5 * SECOND, False).orderBy("o").collect()]
+    assert kept == [o for o in range(1000) if o % 10 in (3, 4) or o % 500 == 0]
