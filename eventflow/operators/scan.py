Failure timers shuffle the calls of ordinary callees once

Symptom: callee_failure_timer_alert shuffled about seven times what it read.
Evidence: every callee was cut into blocks of its calls, though most have about ten, so the block totals had nearly as many rows as the calls (1.5 of 2.1 million) and were shuffled and joined back several times.
Fix: all calls of a callee go to one task in one shuffle, where runs, stretches and their totals follow in place; only callees with more calls than a block holds are still spread over blocks.
Effect: at 1 GB of input CPU 1306 -> 544 s, shuffle 3.52 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.36 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 403 -> 184 MB; at 6 GB of input CPU 5640 -> 1945 s, shuffle 21.39 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.17 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 872 -> 428 MB; with hot keys, at 1 GB of input CPU 1326 -> 597 s, shuffle 3.52 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.36 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 403 -> 184 MB.

@@ -104,6 +104,17 @@ def balanced_blocks(df: DataFrame, order_col: str, target_blocks: int | None = N
     return borders_passed(F.col(order_col), sorted(set(borders or [])))
 
 
+def frequent_values(df: DataFrame, column: str) -> list:
+    """The values of ``column`` that have too many rows for one task: more than a block of ``balanced_blocks`` holds.
+
+    One small aggregate counts the frequent values approximately. There can't be more of them than blocks.
+    """
+    blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    found = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(2 * blocks), F.lit(min(20 * blocks, 1_000_000))).alias("top"),
+                   F.count(column).alias("rows")).first()
+    return [top["item"] for top in found["top"] if top["count"] * blocks > found["rows"]]
+
+
 def borders_passed(value: Column, borders: list[int]) -> Column:
     """How many of the ascending ``borders`` are at most ``value``."""
     if not borders:
@@ -114,7 +125,7 @@ def borders_passed(value: Column, borders: list[int]) -> Column:
         F.get(table, at + step - 1) <= value, at + step).otherwise(at)).cast("long")
 
 
-def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str,
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block: Column | str | None,
                        specs: list[Running], distinct_rows: bool = False, repartition: bool = True,
                        carried: DataFrame | None = None) -> DataFrame:
     """Add one column per spec holding its running aggregate per ``keys`` along ``order``.
@@ -124,12 +135,20 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], block:
     must not be null (filter such rows first: a null block joins nothing); ``order`` must be unique within a
     key for a deterministic result.
 
-    ``block`` is a block expression or the name of an existing block column (kept in the output).
+    ``block`` is a block expression or the name of an existing block column (kept in the output). With ``None``, keys are not
+    cut into blocks: for keys that ``frequent_values`` doesn't name, which are cheaper to scan whole
+    (``carried`` needs blocks).
     ``distinct_rows`` first collapses identical rows (replayed deliveries). ``repartition=False`` skips the
     hash partitioning when the input is already partitioned on (keys, block column), as after another scan
     with the same keys and block column. ``carried`` has, for keys with earlier rows that are not in ``df``, the totals of
     those: ``keys`` and a column for each spec, by its name. They are joined to the block totals, not to the rows.
     """
+    if block is None:
+        d = spread(df, *keys) if repartition else df
+        so_far = Window.partitionBy(*keys).orderBy(*order)
+        return (d.distinct() if distinct_rows else d).withColumns({
+            s.name: _PARTIAL[s.kind](s.column()).over(so_far.rowsBetween(
+                Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)) for s in specs})
     inputs = {f"_ef_x{i}": s.column() for i, s in enumerate(specs)}
     blk = block if isinstance(block, str) else _BLK
     base = df if isinstance(block, str) else with_blocks(df, block, _BLK)

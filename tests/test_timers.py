@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import timers
-from eventflow.operators.scan import balanced_blocks
+from eventflow.operators.scan import balanced_blocks, frequent_values
 
 SECOND = 1_000_000
 
@@ -42,6 +42,24 @@ def test_endless_fails(spark, monkeypatch, gap):
     assert sorted(map(tuple, made.collect())) == by_rule(events, 5 * SECOND)
 
 
+def test_busy_and_ordinary_keys(spark):
+    """One callee has most events, the others have a few each. Some rows come twice, and some have no callee or no clock."""
+    rng, events = random.Random(3), []
+    for order in range(6000):
+        who = rng.choice(["busy", "busy", f"quiet-{rng.randrange(300)}", None if order % 10 == 0 else "busy"])
+        events.append((who, order, order * SECOND // 4 - rng.choice([0, 0, SECOND]), rng.random() < 0.6))
+    rows = spark.createDataFrame([*events, *events[::7], ("no clock", 6000, None, True)], "who string, seq long, t long, fail boolean").repartition(5)
+    assert frequent_values(rows, "who") == ["busy"]
+    made = timers.failure_timer_alerts(rows, "who", F.col("t"), "seq", F.col("fail"), 5 * SECOND, balanced_blocks(rows, "seq"), distinct_rows=True)
+    assert sorted(map(tuple, made.collect())) == by_rule([e for e in events if e[0]], 5 * SECOND)
+
+
+def test_events_of_ordinary_keys_are_shuffled_once(spark):
+    rows = spark.range(1000).selectExpr("concat('k', id % 200) as k", "id as o", "id * 1000 as t", "id % 10 = 3 as is_fail")
+    plan = timers.stretches_within_keys(rows, 5 * SECOND, True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_timers_soon_fall_in_step():
     """What a part passes on stays small, however many fails it has."""
     times = np.unique(np.random.default_rng(1).integers(0, 720 * 5 * SECOND, 500_000))
