@@ -56,13 +56,14 @@ def lateness_process(spark: SparkSession, output: str, delay_ms: int = 10_000, l
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev, prev_max = previous_state(batch_id)
-        rows = batch.select("seq", *CALL_FIELDS)
+        success = F.col("call_type") == "success"
+        # calls of other types only move the watermark: the scan shuffles no more of them than their time
+        rows = batch.select("seq", *[F.col(c) if c == "call_time" else F.when(success, F.col(c)).alias(c) for c in CALL_FIELDS])
         wm = with_watermark_before(rows, "call_time", delay_ms)
         if prev_max is not None:
             wm = wm.withColumn("wm_before", F.greatest(F.col("wm_before"), F.lit(prev_max - delay_ms)))
-        success = (wm.where(F.col("call_type") == "success")
-                     .withColumn("ws", F.col("call_time") - F.pmod(F.col("call_time"), F.lit(size_ms))))
-        routed = success.withColumn("route", lateness(F.col("ws") + F.lit(size_ms), F.col("wm_before"),
+        counted = wm.where(success).withColumn("ws", F.col("call_time") - F.pmod(F.col("call_time"), F.lit(size_ms)))
+        routed = counted.withColumn("route", lateness(F.col("ws") + F.lit(size_ms), F.col("wm_before"),
                                                       lateness_ms)).persist()
         dropped.write(routed.where(F.col("route") == "dropped").select("seq", *CALL_FIELDS), batch_id)
         kept = routed.where(F.col("route") != "dropped").select("seq", "sid", "ws", "route")

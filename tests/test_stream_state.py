@@ -77,6 +77,21 @@ def test_lateness_stream_equals_batch(spark, call_files, sf0001):
     assert updates.select("batch_id").distinct().count() > 1
 
 
+def test_only_successful_calls_fields_go_through_the_watermark_scan(spark, tmp_path, monkeypatch):
+    """Made-up calls: those of other types, or of none, move the watermark but are neither counted nor written."""
+    from eventflow.streaming import lateness
+    scanned, scan = [], lateness.with_watermark_before
+    monkeypatch.setattr(lateness, "with_watermark_before", lambda df, *a: scanned.append(df.collect()) or scan(df, *a))
+    rows = [(0, "a", "1", None, "success", 1_000, 5, None), (1, "a", "2", "3", "fail", 45_000, 0, None),
+            (2, "a", None, "3", "success", 2_000, 6, None), (3, "a", "4", "5", None, 90_000, 7, None),
+            (4, None, "6", "7", "success", 30_000, None, None), (5, "a", "8", "9", "success", 85_000, 8, None)]
+    lateness.lateness_process(spark, str(tmp_path))(spark.createDataFrame(rows, CALL_LOG), 0)
+    assert [tuple(r) for r in scanned[0] if r.seq in (1, 3)] == [(1, None, None, None, None, 45_000, None), (3, None, None, None, None, 90_000, None)]
+    counts = spark.read.parquet(f"{tmp_path}/counts").orderBy("seq").select("seq", "sid", "route", "call_count").collect()
+    assert [tuple(r) for r in counts] == [(0, "a", "on_time", 1), (2, "a", "late", 2), (5, "a", "on_time", 1)]
+    assert [tuple(r)[:7] for r in lateness.side_output(spark, str(tmp_path)).collect()] == [(4, None, "6", "7", "success", 30_000, None)]
+
+
 @pytest.mark.parametrize("slide", [None, 10])
 def test_longest_stream_equals_batch(spark, call_files, sf0001, slide):
     from eventflow.streaming.longest import results, start_longest_stream
