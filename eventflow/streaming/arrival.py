@@ -41,7 +41,9 @@ class ArrivalOrder:
 
     def wrap(self, process: Process) -> Process:
         """A function for ``foreachBatch`` that calls ``process`` with ranges of deliveries in order. It is called for every
-        micro-batch, with an empty range if nothing is due yet. A micro-batch that runs again hands on the same rows."""
+        micro-batch, with an empty range if nothing is due yet. A micro-batch that runs again hands on the same rows.
+
+        The rows aren't cached: a ``process`` that reads them several times persists what it needs of them."""
         held, files, state = (BatchTable(f"{self.path}/{name}") for name in ("held", "files", "state"))
 
         def ordered(batch: DataFrame, batch_id: int) -> None:
@@ -50,8 +52,8 @@ class ArrivalOrder:
                 F.col("batch_id") < batch_id).orderBy("batch_id").collect()
             released = past[-1]["released"] if past else None
             batch = batch.persist()
-            files.write(batch.select(_FILE).distinct(), batch_id)
-            read = files.read_all(spark, f"{_FILE} string, batch_id int").where(F.col("batch_id") <= batch_id)
+            files.write(batch.groupBy(_FILE).agg(F.max(self.order).cast("long").alias("high")), batch_id)
+            read = files.read_all(spark, f"{_FILE} string, high long, batch_id int").where(F.col("batch_id") <= batch_id)
             due = self.lows.join(read, _FILE, "left_anti").agg(F.min("low")).first()[0]
             rows, place = batch.drop(_FILE), F.col(self.order)
             new = F.lit(True) if released is None else place >= released
@@ -62,15 +64,15 @@ class ArrivalOrder:
                        and (due is None or p["low"] < due)]
             if earlier:
                 rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*[f"{held.path}/batch_id={i}" for i in earlier]))
-            ready = rows.where(new if due is None else new & (place < due)).dropDuplicates(self.keys).persist()
-            if due is None:
-                last = ready.agg(F.max(self.order)).first()[0]
-                due = released if last is None else last + 1
+            ready = rows.where(new if due is None else new & (place < due)).dropDuplicates(self.keys)
+            if due is None:  # all that was held is handed on, too
+                highs = [read.where(F.col("batch_id") == batch_id).agg(F.max("high")).first()[0],
+                         *[p["high"] for p in past if p["batch_id"] in earlier]]
+                due = max([x + 1 for x in highs if x is not None] + [released] * (released is not None), default=None)
             elif released is not None:
                 due = max(due, released)
             process(ready, batch_id)
             state.write(spark.createDataFrame([(due, low, high)], _STATE), batch_id)
-            ready.unpersist()
             batch.unpersist()
 
         return ordered

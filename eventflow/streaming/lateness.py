@@ -58,7 +58,7 @@ def lateness_process(spark: SparkSession, output: str, delay_ms: int = 10_000, l
         prev, prev_max = previous_state(batch_id)
         success = F.col("call_type") == "success"
         # calls of other types only move the watermark: the scan shuffles no more of them than their time
-        rows = batch.select("seq", *[F.col(c) if c == "call_time" else F.when(success, F.col(c)).alias(c) for c in CALL_FIELDS])
+        rows = batch.select("seq", *[F.col(c) if c == "call_time" else F.when(success, F.col(c)).alias(c) for c in CALL_FIELDS]).persist()
         wm = with_watermark_before(rows, "call_time", delay_ms)
         if prev_max is not None:
             wm = wm.withColumn("wm_before", F.greatest(F.col("wm_before"), F.lit(prev_max - delay_ms)))
@@ -88,6 +88,7 @@ def lateness_process(spark: SparkSession, output: str, delay_ms: int = 10_000, l
         (totals.withColumn("max_time", F.lit(None).cast("long")).unionByName(marker)
                .write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
         routed.unpersist()
+        rows.unpersist()
 
     return process
 

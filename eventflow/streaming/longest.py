@@ -49,7 +49,7 @@ def longest_process(spark: SparkSession, output: str, delay_ms: int = 10_000, si
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev, prev_max = previous(batch_id)
-        rows = batch.select("seq", *CALL_FIELDS)
+        rows = batch.select("seq", *CALL_FIELDS).persist()
         wm = with_watermark_before(rows, "call_time", delay_ms)
         if prev_max is not None:
             wm = wm.withColumn("wm_before", F.greatest(F.col("wm_before"), F.lit(prev_max - delay_ms)))
@@ -75,6 +75,7 @@ def longest_process(spark: SparkSession, output: str, delay_ms: int = 10_000, si
         (open_.withColumn("max_time", F.lit(None).cast("long")).unionByName(marker)
               .write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
         tops.unpersist()
+        rows.unpersist()
 
     return process
 

@@ -71,6 +71,16 @@ def test_ranges_rise_and_replays_add_nothing(spark, tmp_path):
     write("e", [0, 300, 1000], 10)
     write("f", [1100, 900], 11)
     assert run() == [1100]
+    write("g", [100, 900], 12)  # nothing but replays
+    assert run() == []
+    write("h", [1100, 1101], 13)
+    assert run() == [1101]
+
+
+def test_deliveries_are_cached_only_by_processes_that_read_them_again(spark, sf0001, tmp_path):
+    cached = []
+    in_arrival_order(spark, sf0001, "call_logs").run(lambda batch, _: cached.append(batch.storageLevel.useMemory), str(tmp_path))
+    assert cached == [False]
 
 
 def test_append_and_counting_streams_over_mixed_files(spark, mixed_files):
